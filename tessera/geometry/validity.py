@@ -281,7 +281,9 @@ def ring_area(ring: np.ndarray) -> float:
     """Signed shoelace area of a closed ring (counter-clockwise positive)."""
     if len(ring) < 3:
         return 0.0
-    x, y = ring[:, 0], ring[:, 1]
+    # shift to the first vertex: projected coordinates are large, and the
+    # cross products would otherwise lose most of their precision
+    x, y = ring[:, 0] - ring[0, 0], ring[:, 1] - ring[0, 1]
     return 0.5 * float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1]))
 
 

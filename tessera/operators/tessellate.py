@@ -184,6 +184,8 @@ def _hex_udf(resolution: int, with_wkb: bool, block: int, std_parallel: float, m
                 if measure_srid is not None:
                     cg = W.decode(cw)
                     measured = V.area(W.map_coords(cg, lambda xy: _plane_to_measure(xy, std_parallel, measure_srid)))
+                if with_wkb:
+                    cw = W.encode(W.map_coords(W.decode(cw), lambda xy: _plane_to_measure(xy, std_parallel, 4326)))
                 recs.append({"cell_id": int(G.pack_cell(resolution, cq, cr)), "chip_area": a,
                              "is_core": bool(core), "measured_area": measured,
                              "chip_wkb": cw if with_wkb else None})
@@ -213,7 +215,7 @@ def tessellate_hex(df: DataFrame, keep: list[str], resolution: int = 7, with_wkb
     ``df`` must carry the plane description from :func:`to_grid_plane` in
     ``alias``. Returns ``keep`` plus ``cell_id``, ``chip_area`` (m2 on the
     equal-area plane), ``is_core``, ``measured_area`` (m2 on
-    ``measure_srid``, when given) and ``wkb`` (plane coordinates, when
+    ``measure_srid``, when given) and ``wkb`` (the chip in lon/lat, when
     asked for).
     """
     s = G.hex_size(resolution)
