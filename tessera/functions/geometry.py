@@ -35,6 +35,25 @@ DESCRIBE_TYPE = T.StructType([
 ])
 
 
+def struct_frame(rows: list, schema: T.StructType) -> pd.DataFrame:
+    """pandas frame for a struct result with dtypes Arrow can always read,
+    also when a batch holds only nulls in some field."""
+    df = pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+    for f in schema.fields:
+        t = f.dataType
+        if isinstance(t, T.DoubleType):
+            df[f.name] = df[f.name].astype("float64")
+        elif isinstance(t, T.IntegerType):
+            df[f.name] = df[f.name].astype("Int32")
+        elif isinstance(t, T.LongType):
+            df[f.name] = df[f.name].astype("Int64")
+        elif isinstance(t, T.BooleanType):
+            df[f.name] = df[f.name].astype("boolean")
+        else:
+            df[f.name] = df[f.name].astype(object).where(df[f.name].notna(), None)
+    return df
+
+
 def _describe_one(buf, check: bool = True) -> dict:
     if buf is None:
         return {"reason": "null"}
@@ -57,7 +76,7 @@ def _describe_one(buf, check: bool = True) -> dict:
 
 @F.pandas_udf(DESCRIBE_TYPE)
 def _describe(s: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([_describe_one(b) for b in s], columns=[f.name for f in DESCRIBE_TYPE.fields])
+    return struct_frame([_describe_one(b) for b in s], DESCRIBE_TYPE)
 
 
 def st_describe(geom) -> Column:
@@ -144,7 +163,7 @@ def _measure_albers(s: pd.Series, src: pd.Series) -> pd.DataFrame:
         ar, ln = _measure_5070(g, int(a))
         areas.append(ar)
         lengths.append(ln)
-    return pd.DataFrame({"area": areas, "length": lengths})
+    return struct_frame([{"area": a, "length": b} for a, b in zip(areas, lengths)], MEASURE_TYPE)
 
 
 def st_measure_albers(geom, srid) -> Column:
@@ -165,7 +184,7 @@ def _first_vertex(s: pd.Series) -> pd.DataFrame:
         v = None if g is None else W.first_vertex(g)
         xs.append(None if v is None else float(v[0]))
         ys.append(None if v is None else float(v[1]))
-    return pd.DataFrame({"x": xs, "y": ys})
+    return struct_frame([{"x": a, "y": b} for a, b in zip(xs, ys)], FIRST_VERTEX_TYPE)
 
 
 def st_first_vertex(geom) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.geometry import DESCRIBE_TYPE
+from ..functions.geometry import DESCRIBE_TYPE, struct_frame
 from ..functions.grids import bng_reference
 from ..geometry import crs
 from ..geometry import grids as G
@@ -148,7 +148,7 @@ def _plane_udf(std_parallel: float):
     @F.pandas_udf(PLANE_TYPE)
     def to_plane(wkb: pd.Series, srid: pd.Series) -> pd.DataFrame:
         rows = [_to_plane_one(b, s, std_parallel) for b, s in zip(wkb, srid)]
-        return pd.DataFrame(rows, columns=[f.name for f in PLANE_TYPE.fields])
+        return struct_frame(rows, PLANE_TYPE)
     return to_plane
 
 

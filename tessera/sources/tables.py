@@ -17,18 +17,24 @@ def read_layer(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage folder of a named table: ``<warehouse>/<name>``."""
+    wh = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{wh}/{name}"
+
+
 def save_table(df: DataFrame, name: str, fmt: str = "parquet", mode: str = "overwrite",
                path: str | None = None, partition_by: list[str] | None = None) -> None:
     """Overwrite a named table (rows and schema).
 
-    With ``path`` the table is written there and registered by name, so it
-    lives in shared storage rather than the local warehouse.
+    The table is registered with an explicit location (``path``, or its
+    folder under the warehouse), so a rerun from a new session replaces the
+    earlier rows instead of failing on the existing folder.
     """
     w = df.write.format(fmt).mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    if path:
-        w = w.option("path", path)
+    w = w.option("path", path or table_location(df.sparkSession, name))
     w.saveAsTable(name)
 
 
