@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geometry import st_describe, st_first_vertex
-from ..functions.grids import bng_reference_xy
+from ..functions.grids import bng_reference, bng_reference_xy
+from ..operators.components import connected_components
 from ..operators.tessellate import tessellate_bng
 from ..sources.tables import read_layer, save_table
 
@@ -232,3 +233,78 @@ def approx_distinct_cells(spark: SparkSession, data_dir: str, resolution: int =
         parts.append(chips.select(F.lit(name).alias("layer"), "index_id"))
     u = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return u.groupBy("layer").agg(F.approx_count_distinct("index_id", rsd).cast("long").alias("approx_cells"))
+
+
+def _flagged_cells(spark: SparkSession, data_dir: str, resolution: int) -> DataFrame:
+    chips = layer_chips(spark, data_dir, "warning_areas", resolution, with_wkb=False)
+    return chips.select("index_id", "ix", "iy").distinct()
+
+
+def warning_zone_clusters(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """Connected zones of warning-flagged squares (edge adjacency): each
+    square with the smallest grid reference of its zone and the zone size.
+
+    Neighbour pairs come from equi-joins on shifted cell indices, and the
+    components from distributed star contraction rounds.
+    """
+    cells = _flagged_cells(spark, data_dir, resolution).checkpoint(eager=True)
+    right = cells.select(F.col("index_id").alias("v"), (F.col("ix") - 1).alias("ix"), "iy")
+    up = cells.select(F.col("index_id").alias("v"), "ix", (F.col("iy") - 1).alias("iy"))
+    base = cells.select(F.col("index_id").alias("u"), "ix", "iy")
+    edges = base.join(right, ["ix", "iy"]).select("u", "v").unionByName(base.join(up, ["ix", "iy"]).select("u", "v"))
+    comp = connected_components(cells.select(F.col("index_id").alias("id")), edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("zone_cells"))
+    return comp.join(sizes, "component").select(F.col("id").alias("index_id"), F.col("component").alias("zone"),
+                                                "zone_cells")
+
+
+def _union_area_udf():
+    import pandas as pd
+
+    from ..geometry import wkb as W
+    from ..geometry.union import union_area
+
+    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        polys = []
+        for b in pdf["wkb"]:
+            polys.extend(W.decode(b).polygons)
+        return pd.DataFrame({"ix": [pdf["ix"].iloc[0]], "iy": [pdf["iy"].iloc[0]],
+                             "layer": [pdf["layer"].iloc[0]], "area": [union_area(polys)]})
+    return per_group
+
+
+def uk_cell_flood_cover(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """Share of each square covered by the union of warning areas and by the
+    union of past-flood outlines (overlaps count once).
+
+    Shapes are cut at ten times the resolution (sub-squares), and the union
+    is taken per sub-square: a sub-square with any fully covering chip is
+    full without geometry work, one with a single chip takes its area, and
+    only the rest go through the exact slab union. Splitting a square into
+    sub-squares also spreads a square crowded with shapes over many groups.
+    """
+    sub = resolution + 1
+    parts = []
+    for layer in ("warning_areas", "historic_floods"):
+        c = layer_chips(spark, data_dir, layer, sub, with_wkb=True)
+        parts.append(c.select(F.lit(layer).alias("layer"), "ix", "iy", "chip_area", "is_core", "wkb"))
+    chips = parts[0].unionByName(parts[1])
+    w_sub = float(10 ** (6 - sub))
+    stats = chips.groupBy("layer", "ix", "iy").agg(
+        F.max(F.col("is_core").cast("int")).alias("_core"), F.count(F.lit(1)).alias("_n"),
+        F.sum("chip_area").alias("_a"))
+    simple = stats.where((F.col("_core") == 1) | (F.col("_n") == 1)).select(
+        "layer", "ix", "iy", F.when(F.col("_core") == 1, F.lit(w_sub * w_sub)).otherwise(F.col("_a")).alias("area"))
+    crowded = stats.where((F.col("_core") == 0) & (F.col("_n") > 1)).select("layer", "ix", "iy")
+    unions = (chips.join(crowded, ["layer", "ix", "iy"], "left_semi").select("layer", "ix", "iy", "wkb")
+              .groupBy("layer", "ix", "iy").applyInPandas(_union_area_udf(),
+                                                           "ix long, iy long, layer string, area double"))
+    areas = simple.unionByName(unions)
+    per = areas.select("layer", F.floor(F.col("ix") / 10).alias("cx"), F.floor(F.col("iy") / 10).alias("cy"), "area")
+    cell_area = float(10 ** (6 - resolution)) ** 2
+    out = per.groupBy("cx", "cy").agg(
+        (F.sum(F.when(F.col("layer") == "warning_areas", F.col("area")).otherwise(0.0)) / cell_area).alias("warning_share"),
+        (F.sum(F.when(F.col("layer") == "historic_floods", F.col("area")).otherwise(0.0)) / cell_area).alias("history_share"))
+    return out.select(bng_reference("cx", "cy", resolution).alias("index_id"),
+                      F.least(F.lit(1.0), "warning_share").alias("warning_share"),
+                      F.least(F.lit(1.0), "history_share").alias("history_share"))
