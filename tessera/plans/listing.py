@@ -134,3 +134,27 @@ def unloaded_road_archives(spark: SparkSession, data_dir: str, prefix: str = STA
     loaded = read_layer(spark, data_dir, "road_segments", ["source_file"]).select(F.col("source_file").alias("href"))
     per = m.groupBy("href").agg(F.countDistinct("page_id").alias("pages"))
     return per.join(loaded, "href", "left_anti")
+
+
+# Reference SQL (DuckDB dialect) for the per-page marker positions; the
+# tests compare the Spark job with it.
+LISTING_TABLE_BOUNDS_SQL = r"""
+WITH lines AS (
+  SELECT page_id, CAST(i - 1 AS INTEGER) AS line_no, parts[i] AS line
+  FROM (SELECT page_id, string_split_regex(regexp_replace(html, '(\r\n|\n|\r)$', ''), '\r\n|\n|\r') AS parts
+        FROM listing_pages) p,
+       range(1, len(parts) + 1) r(i)
+),
+opens AS (
+  SELECT page_id, min(CASE WHEN trim(line, ' ') = '<table>' THEN line_no END) AS open_line
+  FROM lines GROUP BY page_id
+),
+closes AS (
+  SELECT l.page_id, min(l.line_no) AS close_line
+  FROM lines l JOIN opens o USING (page_id)
+  WHERE trim(l.line, ' ') = '</table>' AND l.line_no > o.open_line GROUP BY l.page_id
+)
+SELECT p.page_id, o.open_line, c.close_line,
+       CAST(coalesce(c.close_line - o.open_line - 1, 0) AS INTEGER) AS inner_lines
+FROM listing_pages p LEFT JOIN opens o USING (page_id) LEFT JOIN closes c USING (page_id)
+"""

@@ -399,3 +399,51 @@ def duplicate_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
          .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("source_file").alias("files")).where("copies > 1")
          .select(F.lit("road_segments").alias("table_name"), F.col("linearid").alias("key_value"), "copies", "files"))
     return w.unionByName(m).unionByName(r)
+
+
+# Reference SQL (DuckDB dialect) stating what the relational soil jobs
+# return; the tests compare the Spark jobs with them on the same tables.
+COMPONENT_FLOOD_LABEL_SQL = """
+SELECT cokey,
+       avg(CASE flodfreqcl WHEN 'Very frequent' THEN 5 WHEN 'Frequent' THEN 4 WHEN 'Occasional' THEN 3
+                           WHEN 'Rare' THEN 2 WHEN 'Very rare' THEN 1 ELSE 0 END) AS target,
+       count(*) AS months
+FROM component_months GROUP BY cokey
+"""
+
+FLOOD_CLASS_VALUES_SQL = """
+SELECT flodfreqcl, count(*) AS rows, count(DISTINCT cokey) AS components,
+       CASE flodfreqcl WHEN 'Very frequent' THEN 5 WHEN 'Frequent' THEN 4 WHEN 'Occasional' THEN 3
+                       WHEN 'Rare' THEN 2 WHEN 'Very rare' THEN 1 ELSE 0 END AS score,
+       coalesce(flodfreqcl IN ('Very frequent', 'Frequent', 'Occasional', 'Rare', 'Very rare', 'None'), false)
+           AS canonical
+FROM component_months GROUP BY flodfreqcl
+"""
+
+PARSE_SPLIT_LISTS_SQL = """
+SELECT DISTINCT list_name, unnest(CAST(body AS BIGINT[])) AS mukey FROM split_lists
+"""
+
+LABELLED_SPLIT_COMPONENTS_SQL = """
+WITH keys AS (SELECT DISTINCT unnest(CAST(body AS BIGINT[])) AS k FROM split_lists WHERE list_name = 'sample_small'),
+labels AS (
+  SELECT cokey,
+         avg(CASE flodfreqcl WHEN 'Very frequent' THEN 5 WHEN 'Frequent' THEN 4 WHEN 'Occasional' THEN 3
+                             WHEN 'Rare' THEN 2 WHEN 'Very rare' THEN 1 ELSE 0 END) AS target
+  FROM component_months GROUP BY cokey)
+SELECT c.cokey, c.mukey, c.compname, c.comppct_r, c.slope_r, l.target
+FROM soil_components c JOIN labels l USING (cokey)
+WHERE TRY_CAST(c.mukey AS BIGINT) IN (SELECT k FROM keys)
+"""
+
+DUPLICATE_FEATURE_REPORT_SQL = """
+SELECT 'warning_areas' AS table_name, CAST(fid AS VARCHAR) AS key_value, count(*) AS copies,
+       CAST(NULL AS BIGINT) AS files
+FROM warning_areas GROUP BY fid HAVING count(*) > 1
+UNION ALL
+SELECT 'component_months', comonthkey, count(*), CAST(NULL AS BIGINT)
+FROM component_months GROUP BY comonthkey HAVING count(*) > 1
+UNION ALL
+SELECT 'road_segments', linearid, count(*), count(DISTINCT source_file)
+FROM road_segments GROUP BY linearid HAVING count(*) > 1
+"""
