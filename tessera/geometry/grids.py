@@ -202,12 +202,16 @@ def hex_chips(polys: list, s: float, block: tuple[int, int, int, int] | None = N
             strip = clip_polygon_box(rings, -math.inf, cy - s, math.inf, cy + s)
             if not strip:
                 continue
-            q0, q1 = hex_qrange_for(xmin, xmax, r, s)
+            sx0, sx1 = strip[0][:, 0].min(), strip[0][:, 0].max()
+            q0, q1 = hex_qrange_for(sx0, sx1, r, s)
             if block is not None:
                 q0, q1 = max(q0, block[0]), min(q1, block[2])
+            half = s * SQRT3 / 2.0
             for q in range(q0, q1 + 1):
                 cx = s * SQRT3 * (q + r / 2.0)
-                piece = clip_polygon_box(strip, cx - s, cy - s, cx + s, cy + s)
+                if cx + half <= sx0 or cx - half >= sx1:
+                    continue
+                piece = clip_polygon_box(strip, cx - half, cy - s, cx + half, cy + s)
                 if not piece:
                     continue
                 piece = clip_polygon_convex(piece, hex_planes(cx, cy, s))

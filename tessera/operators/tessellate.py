@@ -30,6 +30,7 @@ from ..geometry import crs
 from ..geometry import grids as G
 from ..geometry import validity as V
 from ..geometry import wkb as W
+from .partitioning import spread as spread_rows
 
 POLYGONAL = ("Polygon", "MultiPolygon")
 LINEAR = ("LineString", "MultiLineString")
@@ -94,7 +95,10 @@ def tessellate_bng(df: DataFrame, geom: str, resolution: int, keep: list[str],
     Null, malformed, empty and OGC-invalid shapes give no rows.
     """
     w = G.square_cell_size(resolution)
-    d = usable(describe(df.select(*keep, geom), geom))
+    src = df.select(*keep, geom)
+    if spread:
+        src = spread_rows(src, *keep[:1])
+    d = usable(describe(src, geom))
     span = float(w * block)
     d = (d.select(*keep, F.col("_g.norm_wkb").alias("_wkb"),
                   F.explode(F.sequence(F.floor(F.col("_g.xmin") / span).cast("long"),
@@ -104,7 +108,7 @@ def tessellate_bng(df: DataFrame, geom: str, resolution: int, keep: list[str],
                  F.explode(F.sequence(F.floor(F.col("_ymin") / span).cast("long"),
                                       F.floor(F.col("_ymax") / span).cast("long"))).alias("_by")))
     if spread:
-        d = d.repartition(*keep[:1], "_bx", "_by")
+        d = spread_rows(d, *keep[:1], "_bx", "_by")
     chips = _square_udf(with_wkb, block)(F.col("_wkb"), F.lit(w), F.col("_bx"), F.col("_by"))
     out = d.select(*keep, F.inline(chips))
     out = out.withColumn("index_id", bng_reference("ix", "iy", resolution))
@@ -160,7 +164,7 @@ def to_grid_plane(df: DataFrame, geom: str, srid, std_parallel: float = 30.0, al
     ``reason`` adds ``no_srid`` for a null or unsupported code.
     """
     s = F.col(srid) if isinstance(srid, str) else F.lit(int(srid))
-    return df.withColumn(alias, _plane_udf(std_parallel)(F.col(geom), s.cast("int")))
+    return spread_rows(df).withColumn(alias, _plane_udf(std_parallel)(F.col(geom), s.cast("int")))
 
 
 def _plane_to_measure(xy: np.ndarray, std_parallel: float, srid: int) -> np.ndarray:
@@ -227,7 +231,7 @@ def tessellate_hex(df: DataFrame, keep: list[str], resolution: int = 7, with_wkb
                   br0.alias("_br0"), br1.alias("_br1"))
          .select(*keep, "_wkb", "_bq", F.explode(F.sequence("_br0", "_br1")).alias("_br")))
     if spread:
-        d = d.repartition(*keep[:1], "_bq", "_br")
+        d = spread_rows(d, *keep[:1], "_bq", "_br")
     chips = _hex_udf(resolution, with_wkb, block, std_parallel, measure_srid)(F.col("_wkb"), F.col("_bq"), F.col("_br"))
     cols = [*keep, "cell_id", "chip_area", "is_core"]
     if measure_srid is not None:

@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 
 from ..functions.geometry import st_describe, st_measure_albers, st_transform
 from ..functions.grids import hex_neighbours
+from ..operators.partitioning import spread
 from ..operators.tessellate import tessellate_hex, to_grid_plane
 from ..sources.tables import read_layer, save_table
 
@@ -241,7 +242,7 @@ def soil_polygons_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_unit_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable polygon count and Albers (EPSG:5070) area per map unit."""
-    p = read_layer(spark, data_dir, "soil_polygons", ["mukey", "shape", "shape_srid"])
+    p = spread(read_layer(spark, data_dir, "soil_polygons", ["mukey", "shape", "shape_srid"]))
     d = p.select("mukey", st_describe("shape").alias("_g"), "shape", "shape_srid")
     ok = (F.col("_g.reason").isNull() & F.col("_g.geom_type").isin("Polygon", "MultiPolygon")
           & F.col("shape_srid").isin(5070, 4326, 4269))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import st_describe, st_first_vertex
 from ..functions.grids import bng_reference, bng_reference_xy
 from ..operators.components import connected_components
+from ..operators.partitioning import spread
 from ..operators.tessellate import tessellate_bng
 from ..sources.tables import read_layer, save_table
 
@@ -32,10 +33,14 @@ DEFAULT_RESOLUTION = 3  # 1 km squares
 
 
 def _distinct_rows(df: DataFrame, key: str, geom: str, extra: list[str]) -> DataFrame:
-    """One row per key with its copy count; copies are identical rows."""
+    """One row per key with its copy count; copies are identical rows.
+
+    The explicit hash partitioning on the key is the aggregation's only
+    exchange, and it also spreads the geometry work that follows.
+    """
     aggs = [F.count(F.lit(1)).alias("copies"), F.first(geom, ignorenulls=False).alias(geom)]
     aggs += [F.first(c, ignorenulls=False).alias(c) for c in extra]
-    return df.groupBy(key).agg(*aggs)
+    return spread(df, key).groupBy(key).agg(*aggs)
 
 
 def layer_chips(spark: SparkSession, data_dir: str, layer: str, resolution: int = DEFAULT_RESOLUTION,
@@ -50,7 +55,8 @@ def layer_chips(spark: SparkSession, data_dir: str, layer: str, resolution: int
         keep = ["fid", *extra, "copies"]
     else:
         keep = ["fid", *extra]
-    chips = tessellate_bng(src, "geom_0", resolution, keep, with_wkb=with_wkb)
+    chips = tessellate_bng(src, "geom_0", resolution, keep, with_wkb=with_wkb,
+                           spread=not (layer == "warning_areas" or with_copies))
     cols = ["fid", "index_id", "ix", "iy", "chip_area", "is_core"] + (["wkb"] if with_wkb else []) + extra
     if with_copies:
         cols.append("copies")
