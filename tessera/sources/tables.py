@@ -18,9 +18,18 @@ def read_layer(spark: SparkSession, data_dir: str, name: str, columns: list[str]
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Storage folder of a named table: ``<warehouse>/<name>``."""
+    """Storage folder of a named table: ``<warehouse>/<name>``, or
+    ``<warehouse>/<database>.db/<name>`` outside the default database."""
     wh = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{wh}/{name}"
+    db = spark.catalog.currentDatabase()
+    return f"{wh}/{name}" if db == "default" else f"{wh}/{db}.db/{name}"
+
+
+def register_table(spark: SparkSession, name: str, fmt: str = "parquet") -> None:
+    """Register an already written table from its location (after a restart
+    the catalog may no longer know it)."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=table_location(spark, name), source=fmt)
 
 
 def save_table(df: DataFrame, name: str, fmt: str = "parquet", mode: str = "overwrite",
