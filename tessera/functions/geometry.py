@@ -208,3 +208,33 @@ __all__ = [
     "st_describe", "st_normalize", "st_invalid_reason", "st_is_valid", "st_transform",
     "st_measure_albers", "st_first_vertex", "lines_valid", "DESCRIBE_TYPE",
 ]
+
+
+def geojson_geometry(g: W.Geometry | None) -> str | None:
+    """GeoJSON geometry object text of a decoded geometry."""
+    if g is None:
+        return None
+    import json
+    if g.kind == "Point":
+        coords = g.parts[0][0].tolist() if g.parts else []
+    elif g.kind == "LineString":
+        coords = g.parts[0].tolist() if g.parts else []
+    elif g.kind == "Polygon":
+        coords = [r.tolist() for r in g.parts[0]] if g.parts else []
+    elif g.kind == "MultiPoint":
+        coords = [p[0].tolist() for p in g.parts]
+    elif g.kind == "MultiLineString":
+        coords = [p.tolist() for p in g.parts]
+    else:
+        coords = [[r.tolist() for r in poly] for poly in g.parts]
+    return json.dumps({"type": g.kind, "coordinates": coords})
+
+
+@F.pandas_udf(T.StringType())
+def _as_geojson(s: pd.Series) -> pd.Series:
+    return pd.Series([geojson_geometry(W.try_decode(b)) for b in s], dtype=object)
+
+
+def st_as_geojson(geom) -> Column:
+    """GeoJSON geometry text of WKB; null for null or unparsable input."""
+    return _as_geojson(F.col(geom) if isinstance(geom, str) else geom)
