@@ -158,3 +158,23 @@ SELECT p.page_id, o.open_line, c.close_line,
        CAST(coalesce(c.close_line - o.open_line - 1, 0) AS INTEGER) AS inner_lines
 FROM listing_pages p LEFT JOIN opens o USING (page_id) LEFT JOIN closes c USING (page_id)
 """
+
+
+def fetch_road_archives(spark: SparkSession, data_dir: str, dest: str | None = None,
+                        timeout: float = 30.0) -> DataFrame:
+    """Download every manifest archive not yet stored under ``dest``
+    (default: a ``road_archives`` folder under the checkpoint folder),
+    writing under a temporary name and renaming on success; one status row
+    per URL."""
+    from ..session import checkpoint_root
+    from ..sources.files import fetch_missing
+
+    dest = dest or f"{checkpoint_root(spark)}/road_archives"
+    targets = manifest_download_targets(spark, data_dir, dest=dest.replace("file:", ""))
+    return fetch_missing(spark, targets.select("url", "path"), timeout)
+
+
+def road_file_inventory(spark: SparkSession, data_dir: str, glob: str = "*.parquet") -> DataFrame:
+    """Inventory of the layer files in ``data_dir``: path, size, modified."""
+    from ..sources.files import file_inventory
+    return file_inventory(spark, data_dir, glob)
