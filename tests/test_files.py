@@ -45,3 +45,23 @@ def test_fetch_is_idempotent_with_file_urls(spark, tmp_dir):
     assert names == ["x.zip", "y.zip"]
     inv = file_inventory(spark, dest, "*.zip").where(F.col("length") > 0).count()
     assert inv == 2
+
+
+def test_zipped_shapefiles_round_trip(spark, tmp_dir):
+    import numpy as np
+
+    from tessera.geometry import wkb as W
+    from tessera.sources.shapefile import read_zipped_shapefiles, write_zipped_shapefiles
+
+    line = W.encode(W.Geometry("LineString", [np.array([[-75.0, 42.0], [-74.9, 42.1], [-74.8, 42.05]])]))
+    multi = W.encode(W.Geometry("MultiLineString", [np.array([[-75.0, 42.0], [-74.0, 43.0]]),
+                                                   np.array([[-73.0, 41.0], [-72.5, 41.5]])]))
+    rows = [("a.zip", 1, "x1", "Main St", line), ("a.zip", 2, "x2", None, None), ("b.zip", 3, "x3", "Elm Rd", multi)]
+    df = spark.createDataFrame(rows, "source_file string, fid long, linearid string, fullname string, geom binary")
+    cols = [("fid", "N", 18), ("linearid", "C", 22), ("fullname", "C", 100)]
+    out = f"{tmp_dir}/shp"
+    assert write_zipped_shapefiles(df, out, "source_file", "geom", cols).count() == 2
+    back = {r.fid: r for r in read_zipped_shapefiles(spark, out, "fid long, linearid string, fullname string").collect()}
+    assert set(back) == {1, 2, 3}
+    assert back[1].geom == line and back[2].geom is None and back[3].geom == multi
+    assert back[3].source_file == "b.zip" and back[2].fullname is None
