@@ -79,11 +79,19 @@ def _describe(s: pd.Series) -> pd.DataFrame:
     return struct_frame([_describe_one(b) for b in s], DESCRIBE_TYPE)
 
 
+_describe_once = _describe.asNondeterministic()
+
+
 def st_describe(geom) -> Column:
     """Struct of norm_wkb (normalised WKB), geom_type, num_points, reason (null when
     valid; else null, malformed, empty, unclosed or invalid), bounds, area
-    and length, from one decode of ``geom``."""
-    return _describe(F.col(geom) if isinstance(geom, str) else geom)
+    and length, from one decode of ``geom``.
+
+    The function is marked non-deterministic only so the optimizer keeps it
+    in one place: filters on its fields are then not pushed below it, which
+    would otherwise evaluate it twice per row.
+    """
+    return _describe_once(F.col(geom) if isinstance(geom, str) else geom)
 
 
 @F.pandas_udf(T.BinaryType())

@@ -153,7 +153,8 @@ def _plane_udf(std_parallel: float):
     def to_plane(wkb: pd.Series, srid: pd.Series) -> pd.DataFrame:
         rows = [_to_plane_one(b, s, std_parallel) for b, s in zip(wkb, srid)]
         return struct_frame(rows, PLANE_TYPE)
-    return to_plane
+    # kept in one place by the optimizer, so it runs once per row
+    return to_plane.asNondeterministic()
 
 
 def to_grid_plane(df: DataFrame, geom: str, srid, std_parallel: float = 30.0, alias: str = "_g") -> DataFrame:
