@@ -139,3 +139,31 @@ def fetch_missing(spark: SparkSession, targets: DataFrame, timeout: float = 30.0
         todo = todo.join(present, "path", "left_anti")
     fetched = spread(todo, "url").mapInPandas(_fetch(timeout), FETCH_SCHEMA)
     return fetched if stored is None else fetched.unionByName(stored)
+
+
+def _extract_to(out_dir: str):
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as z:
+                    for info in z.infolist():
+                        if info.is_dir():
+                            continue
+                        target = os.path.join(out_dir, os.path.basename(info.filename))
+                        tmp = f"{target}.{uuid.uuid4().hex}.part"
+                        os.makedirs(out_dir, exist_ok=True)
+                        with open(tmp, "wb") as f:
+                            f.write(z.read(info))
+                        os.replace(tmp, target)
+                        rows.append((path, info.filename, target, int(info.file_size)))
+            yield pd.DataFrame(rows, columns=["archive", "member", "path", "size"])
+    return run
+
+
+def extract_archives(spark: SparkSession, path: str, out_dir: str, glob: str = "*.zip") -> DataFrame:
+    """Unpack every zip archive under ``path`` into ``out_dir`` (members
+    written under a temporary name, then renamed); one row per member."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+    return spread(files, "path").mapInPandas(_extract_to(out_dir.replace("file:", "")),
+                                             "archive string, member string, path string, size long")
