@@ -65,3 +65,59 @@ def test_zipped_shapefiles_round_trip(spark, tmp_dir):
     assert set(back) == {1, 2, 3}
     assert back[1].geom == line and back[2].geom is None and back[3].geom == multi
     assert back[3].source_file == "b.zip" and back[2].fullname is None
+
+
+def test_netcdf_round_trip_by_windows(spark, tmp_dir):
+    import numpy as np
+    import pandas as pd
+
+    from tessera.sources.netcdf import read_netcdf, window_pixels, write_netcdf
+
+    fill = -9.96921e36
+    rows = []
+    for band in (1, 2, 3):
+        for r0 in (0, 2):
+            px = (np.arange(6, dtype=np.float32) + 10 * band + r0).tolist()
+            if band == 2 and r0 == 0:
+                px[1], px[4] = float("nan"), fill  # a missing and a fill pixel, made up for the test
+            rows.append({"path": "/in/a.nc", "variable": "precip", "band": band, "row_off": r0, "col_off": 0,
+                         "width": 3, "height": 2, "raster_width": 3, "raster_height": 4, "lon0": 280.0,
+                         "lat0": 40.0, "dlon": 0.25, "dlat": -0.25, "fill_value": fill, "scale_factor": 0.1,
+                         "add_offset": 0.0, "pixels": px})
+    tiles = spark.createDataFrame(pd.DataFrame(rows))
+    write_netcdf(tiles, f"{tmp_dir}/nc").count()
+    got = {(r.band, r.row, r.col): r.raw for r in window_pixels(read_netcdf(spark, f"{tmp_dir}/nc", rows_per_partition=1)).collect()}
+    assert len(got) == 3 * 4 * 3
+    for t in rows:
+        for i, v in enumerate(t["pixels"]):
+            g = got[(t["band"], t["row_off"] + i // 3, i % 3)]
+            assert (np.isnan(g) and np.isnan(v)) or g == float(np.float32(v))
+
+
+def test_soil_archive_layers_round_trip(spark, tmp_dir):
+    import numpy as np
+
+    from tessera.geometry import wkb as W
+    from tessera.sources.soil_archive import read_soil_archive, write_soil_archives
+
+    shell = np.array([[0, 0], [10, 0], [10, 10], [0, 10], [0, 0]], float)
+    hole = np.array([[2, 2], [2, 4], [4, 4], [4, 2], [2, 2]], float)
+    holed = W.encode(W.Geometry("Polygon", [[shell, hole]]))
+    multi = W.encode(W.Geometry("MultiPolygon", [[shell], [shell + 20]]))
+    polys = spark.createDataFrame([(1, "NY001", "10", holed, 5070), (2, "NY002", "10", multi, 4326),
+                                   (3, "NY002", "11", None, None)],
+                                  "poly_id long, areasymbol string, mukey string, shape binary, shape_srid int")
+    comps = spark.createDataFrame([("c1", "10", "No ", 1.25), ("c2", "99", "Yes", None)],
+                                  "cokey string, mukey string, majcompflag string, slope_r double")
+    months = spark.createDataFrame([("m1", "c1", "Rare"), ("m1", "c1", "Rare"), ("m2", "cx", None)],
+                                   "comonthkey string, cokey string, flodfreqcl string")
+    out = f"{tmp_dir}/soil"
+    write_soil_archives(polys, comps, months, out).count()
+    got = read_soil_archive(spark, out, "component", comps.schema).collect()
+    assert sorted((r.archive, r.cokey, r.majcompflag, r.slope_r) for r in got) == [
+        ("NY001.zip", "c1", "No ", 1.25), ("unassigned.zip", "c2", "Yes", None)]
+    m = read_soil_archive(spark, out, "comonth", months.schema).collect()
+    assert sorted(r.row_key for r in m) == ["m1", "m1", "m2"]
+    p = {r.poly_id: r.Shape for r in read_soil_archive(
+        spark, out, "mupolygon", polys.drop("shape").schema).collect()}
+    assert p[1] == holed and p[2] == multi and p[3] is None
