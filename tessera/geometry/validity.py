@@ -221,6 +221,11 @@ def _point_in_polygon(px, py, rings) -> np.ndarray:
 
 
 def multipolygon_reason(polys: list) -> str | None:
+    # an unclosed ring anywhere outranks every other rule
+    for rings in polys:
+        for ring in rings:
+            if len(ring) < 2 or np.any(ring[0] != ring[-1]):
+                return "unclosed"
     for rings in polys:
         r = polygon_reason(rings)
         if r:

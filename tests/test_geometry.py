@@ -135,3 +135,10 @@ def test_albers_control_points():
 def test_union_area_counts_overlaps_once():
     assert abs(union_area([[box(0, 0, 2, 2)], [box(1, 1, 3, 3)]]) - 7.0) < 1e-12
     assert abs(union_area([[box(0, 0, 4, 4), box(1, 1, 3, 3)], [box(2, 2, 5, 5)]]) - 18.0) < 1e-12
+
+
+def test_unclosed_outranks_invalid_across_parts():
+    bow = np.array([[0, 0], [10, 10], [10, 0], [0, 10], [0, 0]], float)
+    open_ring = box(20, 20, 30, 30)[:-1]
+    mp = W.encode(W.Geometry("MultiPolygon", [[bow], [open_ring]]))
+    assert V.wkb_reason(mp) == "unclosed"
