@@ -11,6 +11,8 @@ Each half-plane pass is vectorised over the ring's edges with numpy.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from .validity import ring_area
@@ -51,10 +53,15 @@ def clip_ring_halfplane(ring: np.ndarray, a: float, b: float, c: float) -> np.nd
 
 
 def clip_ring_box(ring: np.ndarray, x0: float, y0: float, x1: float, y1: float) -> np.ndarray:
-    r = clip_ring_halfplane(ring, -1.0, 0.0, -x0)
-    r = clip_ring_halfplane(r, 1.0, 0.0, x1)
-    r = clip_ring_halfplane(r, 0.0, -1.0, -y0)
-    return clip_ring_halfplane(r, 0.0, 1.0, y1)
+    """Clip to a box; infinite sides are skipped."""
+    r = ring
+    for a, b, c in ((-1.0, 0.0, -x0), (1.0, 0.0, x1), (0.0, -1.0, -y0), (0.0, 1.0, y1)):
+        if math.isinf(c):
+            continue
+        r = clip_ring_halfplane(r, a, b, c)
+        if len(r) < 4:
+            return r
+    return r
 
 
 def clip_polygon_box(rings: list, x0, y0, x1, y1) -> list:

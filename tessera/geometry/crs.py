@@ -37,6 +37,7 @@ class Albers:
         self.n = (m1 * m1 - m2 * m2) / (q2 - q1)
         self.C = m1 * m1 + self.n * q1
         self.rho0 = a * math.sqrt(self.C - self.n * q0) / self.n
+        self.qp = float(self._q(math.pi / 2))
 
     def _m(self, phi):
         s = np.sin(phi)
@@ -61,8 +62,13 @@ class Albers:
         rho = np.hypot(x, dy)
         theta = np.arctan2(x, dy)
         q = (self.C - (rho * self.n / self.a) ** 2) / self.n
-        phi = np.arcsin(np.clip(q / 2.0, -1.0, 1.0))
         e, e2 = self.e, self.e2
+        # start from the authalic-latitude series (Snyder eq. 3-18), then
+        # refine with Newton steps (eq. 14-19) until below 1e-14 rad
+        beta = np.arcsin(np.clip(q / self.qp, -1.0, 1.0))
+        e4, e6 = e2 * e2, e2 * e2 * e2
+        phi = (beta + (e2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040) * np.sin(2 * beta)
+               + (23 * e4 / 360 + 251 * e6 / 3780) * np.sin(4 * beta) + (761 * e6 / 45360) * np.sin(6 * beta))
         for _ in range(15):
             s = np.sin(phi)
             one = 1.0 - e2 * s * s

@@ -21,6 +21,7 @@ import math
 import numpy as np
 
 from .clip import clip_polygon_box, clip_polygon_convex, rings_area
+from .validity import point_in_ring
 from .wkb import polygons_to_wkb
 
 EARTH_AREA_M2 = 510_065_622.0e6
@@ -56,6 +57,12 @@ def square_chips(polys: list, w: float, block: tuple[int, int, int, int] | None
         xmax, ymax = sh[:, 0].max(), sh[:, 1].max()
         cx0, cx1 = int(math.floor(xmin / w)), int(math.floor(xmax / w))
         cy0, cy1 = int(math.floor(ymin / w)), int(math.floor(ymax / w))
+        if cx0 == cx1 and cy0 == cy1 and (block is None or (block[0] <= cx0 <= block[2] and block[1] <= cy0 <= block[3])):
+            # the whole part lies in one cell: it is its own chip
+            a = rings_area(rings)
+            if a > min_area:
+                cells.setdefault((cx0, cy0), []).append((a, list(rings)))
+            continue
         if block is not None:
             cx0, cy0 = max(cx0, block[0]), max(cy0, block[1])
             cx1, cy1 = min(cx1, block[2]), min(cy1, block[3])
@@ -70,7 +77,10 @@ def square_chips(polys: list, w: float, block: tuple[int, int, int, int] | None
             strip = clip_polygon_box(part, ix * w, -math.inf, (ix + 1) * w, math.inf) if cx0 != cx1 else part
             if not strip:
                 continue
-            for iy in range(cy0, cy1 + 1):
+            edge_rows, inside_rows = _strip_rows(strip, ix * w, (ix + 1) * w, w, cy0, cy1)
+            for iy in inside_rows:
+                cells.setdefault((ix, iy), []).append((w * w, [_square(ix * w, iy * w, w)]))
+            for iy in edge_rows:
                 piece = clip_polygon_box(strip, ix * w, iy * w, (ix + 1) * w, (iy + 1) * w)
                 if not piece:
                     continue
@@ -87,6 +97,42 @@ def square_chips(polys: list, w: float, block: tuple[int, int, int, int] | None
     return out
 
 
+def _square(x0: float, y0: float, w: float) -> np.ndarray:
+    return np.array([[x0, y0], [x0 + w, y0], [x0 + w, y0 + w], [x0, y0 + w], [x0, y0]], dtype=float)
+
+
+def _strip_rows(strip: list, x0: float, x1: float, w: float, cy0: int, cy1: int) -> tuple[list, list]:
+    """Split a column strip's rows into rows crossed by an edge (to clip)
+    and rows wholly inside the polygon (full cells, no clipping).
+
+    Edges lying on the strip's own sides come from the column cut and do
+    not count. A row no other edge reaches is uniformly inside or outside,
+    which one even-odd test of its cell centre decides.
+    """
+    marked = np.zeros(cy1 - cy0 + 1, dtype=bool)
+    for ring in strip:
+        a, b = ring[:-1], ring[1:]
+        on_side = ((a[:, 0] == x0) & (b[:, 0] == x0)) | ((a[:, 0] == x1) & (b[:, 0] == x1))
+        lo = np.minimum(a[:, 1], b[:, 1])[~on_side]
+        hi = np.maximum(a[:, 1], b[:, 1])[~on_side]
+        r0 = np.clip(np.floor(lo / w).astype(np.int64) - cy0, 0, len(marked) - 1)
+        r1 = np.clip(np.floor(hi / w).astype(np.int64) - cy0, 0, len(marked) - 1)
+        for s, e in zip(r0, r1):
+            marked[s:e + 1] = True
+    rest = np.nonzero(~marked)[0]
+    inside_rows = []
+    if len(rest):
+        cx = np.full(len(rest), (x0 + x1) / 2.0)
+        cy = (rest + cy0 + 0.5) * w
+        parity = np.zeros(len(rest), dtype=bool)
+        for ring in strip:
+            inside, on = point_in_ring(cx, cy, ring)
+            parity ^= inside | on
+        inside_rows = [int(r + cy0) for r in rest[parity]]
+    edge_rows = [int(r + cy0) for r in np.nonzero(marked)[0]]
+    return edge_rows, inside_rows
+
+
 # ------------------------------------------------------------- hexagonal grid
 
 def hex_cell_area(resolution: int) -> float:
@@ -192,6 +238,16 @@ def hex_chips(polys: list, s: float, block: tuple[int, int, int, int] | None = N
         if not rings or len(rings[0]) < 4:
             continue
         sh = rings[0]
+        # a part whose vertices all fall in one hexagon lies inside it (the
+        # cell is convex): the chip is the part itself, no clipping needed
+        vq, vr = plane_to_axial(sh[:, 0], sh[:, 1], s)
+        if (vq == vq[0]).all() and (vr == vr[0]).all():
+            cq, cr = int(vq[0]), int(vr[0])
+            if block is None or (block[0] <= cq <= block[2] and block[1] <= cr <= block[3]):
+                a = rings_area(rings)
+                if a > min_area:
+                    cells.setdefault((cq, cr), []).append((a, list(rings)))
+            continue
         xmin, ymin = sh[:, 0].min(), sh[:, 1].min()
         xmax, ymax = sh[:, 0].max(), sh[:, 1].max()
         r0, r1 = hex_rows_for(ymin, ymax, s)

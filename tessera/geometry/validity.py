@@ -40,6 +40,24 @@ def _orient(ax, ay, bx, by, cx, cy):
     return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 
 
+SMALL_PAIRS = 4096
+
+
+def _all_pairs(sa: np.ndarray, sb: np.ndarray, same: bool):
+    """Bounding-box-overlapping pairs from one broadcast comparison (small
+    inputs): only close pairs are returned, not every pair."""
+    axmin, axmax = np.minimum(sa[:, 0], sa[:, 2]), np.maximum(sa[:, 0], sa[:, 2])
+    aymin, aymax = np.minimum(sa[:, 1], sa[:, 3]), np.maximum(sa[:, 1], sa[:, 3])
+    bxmin, bxmax = np.minimum(sb[:, 0], sb[:, 2]), np.maximum(sb[:, 0], sb[:, 2])
+    bymin, bymax = np.minimum(sb[:, 1], sb[:, 3]), np.maximum(sb[:, 1], sb[:, 3])
+    m = ((axmax[:, None] >= bxmin[None, :]) & (bxmax[None, :] >= axmin[:, None])
+         & (aymax[:, None] >= bymin[None, :]) & (bymax[None, :] >= aymin[:, None]))
+    if same:
+        m &= np.triu(np.ones(m.shape, dtype=bool), 1)
+    ii, jj = np.nonzero(m)
+    return ii, jj
+
+
 def _candidate_pairs(sa: np.ndarray, sb: np.ndarray | None):
     """Index pairs (i, j) of segments whose bounding boxes overlap.
 
@@ -48,6 +66,8 @@ def _candidate_pairs(sa: np.ndarray, sb: np.ndarray | None):
     same = sb is None
     if same:
         sb = sa
+    if len(sa) * len(sb) <= SMALL_PAIRS:
+        return _all_pairs(sa, sb, same)
     axmin = np.minimum(sa[:, 0], sa[:, 2])
     axmax = np.maximum(sa[:, 0], sa[:, 2])
     bxmin = np.minimum(sb[:, 0], sb[:, 2])
