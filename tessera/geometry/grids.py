@@ -262,8 +262,13 @@ def hex_chips(polys: list, s: float, block: tuple[int, int, int, int] | None = N
             q0, q1 = hex_qrange_for(sx0, sx1, r, s)
             if block is not None:
                 q0, q1 = max(q0, block[0]), min(q1, block[2])
+            if q1 < q0:
+                continue
             half = s * SQRT3 / 2.0
-            for q in range(q0, q1 + 1):
+            edge_q, inside_q = _hex_row_cells(strip, r, cy, s, q0, q1)
+            for q in inside_q:
+                cells.setdefault((q, r), []).append((full, [hex_vertices(s * SQRT3 * (q + r / 2.0), cy, s)]))
+            for q in edge_q:
                 cx = s * SQRT3 * (q + r / 2.0)
                 if cx + half <= sx0 or cx - half >= sx1:
                     continue
@@ -285,6 +290,41 @@ def hex_chips(polys: list, s: float, block: tuple[int, int, int, int] | None = N
     return out
 
 
+def _hex_row_cells(strip: list, r: int, cy: float, s: float, q0: int, q1: int) -> tuple[list, list]:
+    """Split a hexagon row's candidate cells into cells an edge may cross
+    (to clip) and cells wholly inside the polygon (full, no clipping).
+
+    Within the row's strip, an edge whose x-range misses a hexagon's
+    x-range cannot enter it; edges lying on the strip's own top and bottom
+    come from the row cut and touch a hexagon at most in a vertex. A cell
+    no edge reaches is uniformly inside or outside, which one even-odd test
+    of its centre decides.
+    """
+    step, half = s * SQRT3, s * SQRT3 / 2.0
+    marked = np.zeros(q1 - q0 + 1, dtype=bool)
+    top, bottom = cy + s, cy - s
+    for ring in strip:
+        a, b = ring[:-1], ring[1:]
+        on_side = ((a[:, 1] == top) & (b[:, 1] == top)) | ((a[:, 1] == bottom) & (b[:, 1] == bottom))
+        lo = np.minimum(a[:, 0], b[:, 0])[~on_side]
+        hi = np.maximum(a[:, 0], b[:, 0])[~on_side]
+        k0 = np.clip(np.ceil((lo - half) / step - r / 2.0).astype(np.int64) - 1 - q0, 0, len(marked) - 1)
+        k1 = np.clip(np.floor((hi + half) / step - r / 2.0).astype(np.int64) + 1 - q0, 0, len(marked) - 1)
+        for i, j in zip(k0, k1):
+            marked[i:j + 1] = True
+    rest = np.nonzero(~marked)[0]
+    inside_q = []
+    if len(rest):
+        cx = (rest + q0 + r / 2.0) * step
+        cyy = np.full(len(rest), cy)
+        parity = np.zeros(len(rest), dtype=bool)
+        for ring in strip:
+            inside, on = point_in_ring(cx, cyy, ring)
+            parity ^= inside | on
+        inside_q = [int(q + q0) for q in rest[parity]]
+    return [int(q + q0) for q in np.nonzero(marked)[0]], inside_q
+
+
 def hex_line_pieces(line: np.ndarray, s: float) -> list:
     """Split a plane-coordinate polyline at hexagon borders.
 

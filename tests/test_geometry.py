@@ -142,3 +142,17 @@ def test_unclosed_outranks_invalid_across_parts():
     open_ring = box(20, 20, 30, 30)[:-1]
     mp = W.encode(W.Geometry("MultiPolygon", [[bow], [open_ring]]))
     assert V.wkb_reason(mp) == "unclosed"
+
+
+def test_large_polygons_use_full_cells_and_conserve_area():
+    s = G.hex_size(7)
+    x, y = G.lonlat_to_plane(np.array([-76.0, -74.0]), np.array([42.0, 43.5]))
+    big = box(x[0], y[0], x[1], y[1])
+    lake = box(x[0] + 20000, y[0] + 20000, x[0] + 60000, y[0] + 50000)
+    chips = G.hex_chips([[big, lake]], s)
+    total = V.polygon_area([big, lake])
+    assert abs(sum(c[2] for c in chips) - total) <= 1e-6 * total
+    assert sum(1 for c in chips if c[3]) > 0.8 * len(chips)
+    sq = G.square_chips([[box(0, 0, 40000, 30000), box(5000, 5000, 9000, 9000)]], 1000.0)
+    assert abs(sum(c[2] for c in sq) - (40000 * 30000 - 16e6)) < 1e-3
+    assert len(sq) == 40 * 30 - 16
