@@ -270,15 +270,39 @@ def _hex_line_udf(resolution: int, std_parallel: float, measure_srid: int):
     return chips
 
 
+LINE_CHUNK = 64
+
+
+@F.pandas_udf(T.ArrayType(T.BinaryType()))
+def _line_chunks(s: pd.Series) -> pd.Series:
+    """Split line parts into LineStrings of at most LINE_CHUNK segments."""
+    out = []
+    for b in s:
+        g = W.decode(b)
+        pieces = []
+        for part in g.lines:
+            for i in range(0, max(len(part) - 1, 1), LINE_CHUNK):
+                seg = part[i:i + LINE_CHUNK + 1]
+                if len(seg) >= 2:
+                    pieces.append(W.encode(W.Geometry("LineString", [seg])))
+        out.append(pieces)
+    return pd.Series(out, dtype=object)
+
+
 def tessellate_hex_lines(df: DataFrame, keep: list[str], resolution: int = 7, measure_srid: int = 5070,
                          std_parallel: float = 30.0, alias: str = "_g") -> DataFrame:
-    """Length of usable lines per hexagonal cell (one row per line and cell).
-
-    Lines are cut at hexagon borders on the plane; each piece belongs to
-    the cell holding its midpoint. ``measured_length`` is in metres on
-    ``measure_srid`` with straight segments between the transformed cut
-    points.
+    """Length of usable lines per hexagonal cell.
+
+    Lines are split into chunks of at most 64 segments, spread over tasks
+    (a long river is not one task), then cut at hexagon borders on the
+    plane; each piece belongs to the cell holding its midpoint, so
+    splitting at vertices changes no length. ``measured_length`` is in
+    metres on ``measure_srid`` with straight segments between the
+    transformed cut points. A line can give several rows for one cell (one
+    per chunk); sums and distinct counts over cells are unaffected.
     """
     d = usable(df, alias, LINEAR)
-    chips = _hex_line_udf(resolution, std_parallel, measure_srid)(F.col(f"{alias}.norm_wkb"))
+    d = d.select(*keep, F.explode(_line_chunks(F.col(f"{alias}.norm_wkb"))).alias("_chunk"))
+    d = spread_rows(d, *keep[:1], F.xxhash64("_chunk"))
+    chips = _hex_line_udf(resolution, std_parallel, measure_srid)(F.col("_chunk"))
     return d.select(*keep, F.inline(chips))
