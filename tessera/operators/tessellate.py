@@ -93,11 +93,13 @@ def tessellate_bng(df: DataFrame, geom: str, resolution: int, keep: list[str],
     ``index_id`` (grid reference), ``ix``, ``iy``, ``chip_area`` (m2),
     ``is_core`` (cell fully covered) and ``wkb`` (the chip, when asked for).
     Null, malformed, empty and OGC-invalid shapes give no rows.
+    ``spread=False`` skips redistributing the input rows (for inputs that
+    were just hash-partitioned by an aggregation); blocks are always spread.
     """
     w = G.square_cell_size(resolution)
     src = df.select(*keep, geom)
     if spread:
-        src = spread_rows(src, *keep[:1])
+        src = spread_rows(src, *keep)
     d = usable(describe(src, geom))
     span = float(w * block)
     d = (d.select(*keep, F.col("_g.norm_wkb").alias("_wkb"),
@@ -107,8 +109,8 @@ def tessellate_bng(df: DataFrame, geom: str, resolution: int, keep: list[str],
          .select(*keep, "_wkb", "_bx",
                  F.explode(F.sequence(F.floor(F.col("_ymin") / span).cast("long"),
                                       F.floor(F.col("_ymax") / span).cast("long"))).alias("_by")))
-    if spread:
-        d = spread_rows(d, *keep[:1], "_bx", "_by")
+    # always: a shape's blocks go to different tasks
+    d = spread_rows(d, *keep, "_bx", "_by")
     chips = _square_udf(with_wkb, block)(F.col("_wkb"), F.lit(w), F.col("_bx"), F.col("_by"))
     out = d.select(*keep, F.inline(chips))
     out = out.withColumn("index_id", bng_reference("ix", "iy", resolution))
@@ -232,7 +234,7 @@ def tessellate_hex(df: DataFrame, keep: list[str], resolution: int = 7, with_wkb
                   br0.alias("_br0"), br1.alias("_br1"))
          .select(*keep, "_wkb", "_bq", F.explode(F.sequence("_br0", "_br1")).alias("_br")))
     if spread:
-        d = spread_rows(d, *keep[:1], "_bq", "_br")
+        d = spread_rows(d, *keep, "_bq", "_br")
     chips = _hex_udf(resolution, with_wkb, block, std_parallel, measure_srid)(F.col("_wkb"), F.col("_bq"), F.col("_br"))
     cols = [*keep, "cell_id", "chip_area", "is_core"]
     if measure_srid is not None:
@@ -303,6 +305,6 @@ def tessellate_hex_lines(df: DataFrame, keep: list[str], resolution: int = 7, me
     """
     d = usable(df, alias, LINEAR)
     d = d.select(*keep, F.explode(_line_chunks(F.col(f"{alias}.norm_wkb"))).alias("_chunk"))
-    d = spread_rows(d, *keep[:1], F.xxhash64("_chunk"))
+    d = spread_rows(d, *keep, F.xxhash64("_chunk"))
     chips = _hex_line_udf(resolution, std_parallel, measure_srid)(F.col("_chunk"))
     return d.select(*keep, F.inline(chips))

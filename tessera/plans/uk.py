@@ -98,27 +98,33 @@ def grade_columns(grades: list) -> list[tuple[object, str]]:
 
 
 def cell_layer_counts(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
-    """Long per-cell table: ``index_id, warn_chips, hist_chips, alc_grade, land_rows``.
+    """Long per-cell table: ``index_id, is_land, alc_grade, warn_chips,
+    hist_chips, land_rows``.
 
-    Warning and history chips are counted with input multiplicity (copies);
-    land rows are counted per grade. One row per (cell, grade) for land and
-    one row per cell for the flood layers, combined by a single aggregation.
+    The three layers are unioned before any geometry work, so one
+    copy-counting aggregation, one decode and one clipping pass serve all
+    of them. Warning and history chips count with input multiplicity
+    (copies); land rows are counted per grade.
     """
-    warn = layer_chips(spark, data_dir, "warning_areas", resolution, with_wkb=False, with_copies=True)
-    hist = layer_chips(spark, data_dir, "historic_floods", resolution, with_wkb=False, with_copies=True)
-    land = layer_chips(spark, data_dir, "land_grades", resolution, with_wkb=False)
-    w = warn.select("index_id", F.col("copies").alias("warn_chips"), F.lit(0).cast("long").alias("hist_chips"),
-                    F.lit(None).cast("string").alias("alc_grade"), F.lit(0).cast("long").alias("land_rows"),
-                    F.lit(False).alias("is_land"))
-    h = hist.select("index_id", F.lit(0).cast("long").alias("warn_chips"), F.col("copies").alias("hist_chips"),
-                    F.lit(None).cast("string").alias("alc_grade"), F.lit(0).cast("long").alias("land_rows"),
-                    F.lit(False).alias("is_land"))
-    g = land.select("index_id", F.lit(0).cast("long").alias("warn_chips"), F.lit(0).cast("long").alias("hist_chips"),
-                    "alc_grade", F.lit(1).cast("long").alias("land_rows"), F.lit(True).alias("is_land"))
-    return (w.unionByName(h).unionByName(g)
-            .groupBy("index_id", "is_land", "alc_grade")
-            .agg(F.sum("warn_chips").alias("warn_chips"), F.sum("hist_chips").alias("hist_chips"),
-                 F.sum("land_rows").alias("land_rows")))
+    def layer(name, tag, grade):
+        df = read_layer(spark, data_dir, name, ["fid", "geom_0", *(["alc_grade"] if grade else [])])
+        return df.select(F.lit(tag).alias("_layer"), "fid", "geom_0",
+                         (F.col("alc_grade") if grade else F.lit(None).cast("string")).alias("alc_grade"))
+    raw = (layer("warning_areas", "w", False).unionByName(layer("historic_floods", "h", False))
+           .unionByName(layer("land_grades", "g", True)))
+    rows = spread(raw, "_layer", "fid").groupBy("_layer", "fid").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("geom_0").alias("geom_0"), F.first("alc_grade").alias("alc_grade"))
+    chips = tessellate_bng(rows, "geom_0", resolution, ["_layer", "fid", "alc_grade", "copies"],
+                           with_wkb=False, spread=False)
+    lay = F.col("_layer")
+    return (chips.select(
+        "index_id", (lay == "g").alias("is_land"), F.when(lay == "g", F.col("alc_grade")).alias("alc_grade"),
+        F.when(lay == "w", F.col("copies")).otherwise(F.lit(0)).cast("long").alias("warn_chips"),
+        F.when(lay == "h", F.col("copies")).otherwise(F.lit(0)).cast("long").alias("hist_chips"),
+        F.when(lay == "g", F.col("copies")).otherwise(F.lit(0)).cast("long").alias("land_rows"))
+        .groupBy("index_id", "is_land", "alc_grade")
+        .agg(F.sum("warn_chips").alias("warn_chips"), F.sum("hist_chips").alias("hist_chips"),
+             F.sum("land_rows").alias("land_rows")))
 
 
 def features_from_counts(counts: DataFrame, grades: list | None = None, binary: bool = False,
