@@ -74,9 +74,10 @@ def stages(splits: list[str] | None = None) -> list[tuple[str, object, list[str]
 
 
 def flood_dataset_build(spark: SparkSession, data_dir: str, schema: str | None = None,
-                        splits: list[str] | None = None) -> DataFrame:
+                        splits: list[str] | None = None, stop_after: int | None = None) -> DataFrame:
     """Run every stage not yet complete; one row per written table with its
-    row count."""
+    row count. ``stop_after`` ends the run after that many stages (a later
+    run resumes from there)."""
     if schema:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
         spark.catalog.setCurrentDatabase(schema)
@@ -85,7 +86,10 @@ def flood_dataset_build(spark: SparkSession, data_dir: str, schema: str | None =
     split_names = splits or sorted(r[0] for r in soil.parse_split_lists(spark, data_dir)
                                    .select("list_name").distinct().collect())
     written: list[str] = []
-    for name, run, tables in stages(splits):
+    plan = stages(splits)
+    if stop_after is not None:
+        plan = plan[:stop_after]
+    for name, run, tables in plan:
         tables = tables if tables is not None else [f"targets_{n}" for n in split_names]
         marker = f"{root}/{name}.done"
         if _marker_exists(spark, marker):
@@ -108,11 +112,12 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--data-dir", required=True, help="folder holding the input layers as <name>.parquet")
     ap.add_argument("--schema", default=None, help="database for the output tables")
     ap.add_argument("--splits", default=None, help="comma-separated split names (default: all present)")
+    ap.add_argument("--stop-after", type=int, default=None, help="run only the first N stages")
     ap.add_argument("--master", default=None)
     a = ap.parse_args(argv)
     spark = get_spark(a.master, "tessera-flood-dataset-build")
     splits = [s for s in a.splits.split(",") if s] if a.splits else None
-    flood_dataset_build(spark, a.data_dir, a.schema, splits).show(truncate=False)
+    flood_dataset_build(spark, a.data_dir, a.schema, splits, a.stop_after).show(truncate=False)
 
 
 if __name__ == "__main__":
