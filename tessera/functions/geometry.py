@@ -206,12 +206,6 @@ def lines_valid(geom) -> Column:
     return F.when(d.norm_wkb.isNull(), F.lit(None).cast("boolean")).otherwise(d.reason.isNull())
 
 
-def wkb_polygon_area(b: bytes) -> float:
-    """Plain-Python area of polygonal WKB, for tests and small helpers."""
-    g = W.decode(b)
-    return V.area(g)
-
-
 __all__ = [
     "st_describe", "st_normalize", "st_invalid_reason", "st_is_valid", "st_transform",
     "st_measure_albers", "st_first_vertex", "lines_valid", "DESCRIBE_TYPE",

@@ -369,28 +369,3 @@ def hex_line_pieces(line: np.ndarray, s: float) -> list:
         for k in range(len(a)):
             out.append((int(qq[k]), int(rr[k]), a[k, 0], a[k, 1], b[k, 0], b[k, 1]))
     return out
-
-
-def square_line_pieces(line: np.ndarray, w: float) -> list:
-    """Split a polyline at square cell borders; ``(ix, iy, x0, y0, x1, y1)``."""
-    out = []
-    for i in range(len(line) - 1):
-        p, q_ = line[i], line[i + 1]
-        d = q_ - p
-        if not np.any(d):
-            continue
-        ts = [0.0, 1.0]
-        for axis in (0, 1):
-            if d[axis] != 0:
-                lo, hi = sorted((p[axis], q_[axis]))
-                ks = np.arange(math.ceil(lo / w), math.floor(hi / w) + 1) * w
-                ts.extend(((ks - p[axis]) / d[axis]).tolist())
-        ts = np.unique(np.clip(ts, 0.0, 1.0))
-        a = p[None, :] + ts[:-1, None] * d[None, :]
-        b = p[None, :] + ts[1:, None] * d[None, :]
-        for k in range(len(a)):
-            if np.all(a[k] == b[k]):
-                continue
-            m = (a[k] + b[k]) / 2.0
-            out.append((int(math.floor(m[0] / w)), int(math.floor(m[1] / w)), a[k, 0], a[k, 1], b[k, 0], b[k, 1]))
-    return out

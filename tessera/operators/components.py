@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     e = edges.select("u", "v").where(F.col("u") != F.col("v"))
@@ -52,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     prev = None
     for _ in range(max_rounds):
         e = _large_star(_undirected(e))
-        e = _small_star(e).checkpoint(eager=True)
+        e = cut_lineage(_small_star(e))
         fp = _fingerprint(e)
         if fp == prev:
             break

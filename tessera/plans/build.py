@@ -7,7 +7,8 @@ a stage's tables are written a completion marker is stored under the
 shared checkpoint folder; a rerun skips marked stages (re-registering their
 tables from storage) and redoes only the rest. Every stage overwrites its
 tables whole, so a stage stopped half way leaves nothing that the rerun
-does not replace.
+does not replace. A stage counts as complete only when its marker exists
+and every table it writes is present in storage.
 
 Command line::
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, get_spark
-from ..sources.tables import register_table, save_table
+from ..sources.tables import register_table, save_table, table_location
 from . import features, layers, listing, raster, soil
 
 
@@ -81,7 +82,8 @@ def flood_dataset_build(spark: SparkSession, data_dir: str, schema: str | None =
     if schema:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
         spark.catalog.setCurrentDatabase(schema)
-    tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{schema}|{splits}".encode()).hexdigest()[:12]
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{warehouse}|{schema}|{splits}".encode()).hexdigest()[:12]
     root = f"{checkpoint_root(spark)}/builds/{tag}"
     split_names = splits or sorted(r[0] for r in soil.parse_split_lists(spark, data_dir)
                                    .select("list_name").distinct().collect())
@@ -92,7 +94,9 @@ def flood_dataset_build(spark: SparkSession, data_dir: str, schema: str | None =
     for name, run, tables in plan:
         tables = tables if tables is not None else [f"targets_{n}" for n in split_names]
         marker = f"{root}/{name}.done"
-        if _marker_exists(spark, marker):
+        complete = _marker_exists(spark, marker) and all(
+            _marker_exists(spark, f"{table_location(spark, t)}/_SUCCESS") for t in tables)
+        if complete:
             for t in tables:
                 register_table(spark, t)
         else:

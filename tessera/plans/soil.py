@@ -25,6 +25,7 @@ from ..functions.geometry import st_describe, st_measure_albers, st_transform
 from ..functions.grids import hex_neighbours
 from ..operators.partitioning import spread
 from ..operators.tessellate import tessellate_hex, to_grid_plane
+from ..session import cut_lineage
 from ..sources.tables import read_layer, save_table
 
 # ordinal score of each flood frequency class; any other text, or null, is 0
@@ -344,7 +345,7 @@ def soil_targets_all_splits(spark: SparkSession, data_dir: str, resolution: int
     names = sorted(r[0] for r in keys.select("list_name").distinct().collect())
     all_keys = keys.select("mukey").distinct()
     chips = soil_chips(spark, data_dir, all_keys, resolution, with_wkb=True).select("mukey", "cell_id", "wkb")
-    chips = chips.withColumn("_mk", mukey_as_int("mukey")).checkpoint(eager=True)
+    chips = cut_lineage(chips.withColumn("_mk", mukey_as_int("mukey")))
     comps_all = labelled_components(spark, data_dir, all_keys).withColumn("_mk", mukey_as_int("mukey"))
     parts = []
     for name in names:

@@ -26,6 +26,7 @@ from ..functions.grids import bng_reference, bng_reference_xy
 from ..operators.components import connected_components
 from ..operators.partitioning import spread
 from ..operators.tessellate import tessellate_bng
+from ..session import cut_lineage
 from ..sources.tables import read_layer, save_table
 
 UK_LAYERS = ("warning_areas", "historic_floods", "land_grades")
@@ -259,7 +260,7 @@ def warning_zone_clusters(spark: SparkSession, data_dir: str, resolution: int =
     Neighbour pairs come from equi-joins on shifted cell indices, and the
     components from distributed star contraction rounds.
     """
-    cells = _flagged_cells(spark, data_dir, resolution).checkpoint(eager=True)
+    cells = cut_lineage(_flagged_cells(spark, data_dir, resolution))
     right = cells.select(F.col("index_id").alias("v"), (F.col("ix") - 1).alias("ix"), "iy")
     up = cells.select(F.col("index_id").alias("v"), "ix", (F.col("iy") - 1).alias("iy"))
     base = cells.select(F.col("index_id").alias("u"), "ix", "iy")

@@ -45,7 +45,3 @@ def save_table(df: DataFrame, name: str, fmt: str = "parquet", mode: str = "over
         w = w.partitionBy(*partition_by)
     w = w.option("path", path or table_location(df.sparkSession, name))
     w.saveAsTable(name)
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
