@@ -7,8 +7,11 @@ and the dBASE III file format. Lines (shape type 3) and polygons (type 5)
 are supported; null shapes are written and read as null geometry. Deleted
 dBASE records are skipped on read.
 
-Reading is one task per archive (``binaryFile`` + ``mapInPandas``); the
-archives' rows are unioned, so the result does not depend on partitioning.
+Zipped archives are read one task per archive (``binaryFile`` +
+``mapInPandas``): compressed members cannot be seeked. Loose shapefiles are
+read through a data source whose partitions are record ranges taken from
+the ``.shx`` index, so one large file spreads over many tasks. Either way
+the result does not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ import zipfile
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from ..geometry import wkb as W
 
@@ -190,4 +195,98 @@ def read_zipped_shapefiles(spark: SparkSession, path: str, schema: str, glob: st
         .mapInPandas(_read_archives, f"source_file string, {schema}, geom binary")
 
 
-__all__ = ["write_zipped_shapefiles", "read_zipped_shapefiles", "shapefile_bytes", "NAD83_PRJ"]
+
+
+# ----------------------------------------------------------- loose shapefiles
+
+class _RecordRange(InputPartition):
+    def __init__(self, shp: str, start: int, stop: int):
+        super().__init__((shp, start, stop))
+        self.shp, self.start, self.stop = shp, start, stop
+
+
+def _shx_offsets(path: str) -> np.ndarray:
+    with open(path, "rb") as f:
+        raw = f.read()
+    return np.frombuffer(raw[100:], ">i4").reshape(-1, 2)
+
+
+def _dbf_layout(f) -> tuple[int, int, int, list]:
+    head = f.read(32)
+    n, head_len, rec_len = struct.unpack("<IHH", head[4:12])
+    rest = f.read(head_len - 32)
+    fields, pos = [], 0
+    while rest[pos] != 0x0D:
+        name = rest[pos:pos + 11].split(b"\x00")[0].decode()
+        fields.append((name, chr(rest[pos + 11]), rest[pos + 16]))
+        pos += 32
+    return n, head_len, rec_len, fields
+
+
+class _ShapefileReader(DataSourceReader):
+    def __init__(self, options, schema):
+        self.paths = [p for p in options["paths"].split("\n") if p]
+        self.per = int(options.get("recordsPerPartition", "100000"))
+        self.names = [f.name for f in schema.fields][1:-1]
+
+    def partitions(self):
+        parts = []
+        for shp in self.paths:
+            n = len(_shx_offsets(shp[:-4] + ".shx"))
+            parts.extend(_RecordRange(shp, a, min(n, a + self.per)) for a in range(0, n, self.per))
+        return parts or [_RecordRange("", 0, 0)]
+
+    def read(self, part):
+        if not part.shp:
+            return
+        stem = part.shp[:-4]
+        idx = _shx_offsets(stem + ".shx")[part.start:part.stop]
+        with open(stem + ".dbf", "rb") as d:
+            _, head_len, rec_len, fields = _dbf_layout(d)
+            d.seek(head_len + part.start * rec_len)
+            recs = d.read((part.stop - part.start) * rec_len)
+        with open(part.shp, "rb") as f:
+            for k, (off, words) in enumerate(idx):
+                rec = recs[k * rec_len:(k + 1) * rec_len]
+                if rec[:1] == b"*":
+                    continue
+                vals, p = {}, 1
+                for name, typ, width in fields:
+                    text = rec[p:p + width].decode("utf-8", "replace").strip()
+                    p += width
+                    vals[name] = text or None
+                f.seek(2 * int(off) + 8)
+                geom = _read_shp(b"\x00" * 100 + struct.pack(">2i", 0, int(words)) + f.read(2 * int(words)))[0]
+                yield (os.path.basename(stem), *[vals.get(n[:10]) for n in self.names], geom)
+
+
+class ShapefileDataSource(DataSource):
+    """``spark.read.format("shapefile")``: loose shapefiles, one partition
+    per range of records (``recordsPerPartition``)."""
+
+    @classmethod
+    def name(cls):
+        return "shapefile"
+
+    def schema(self):
+        return self.options["schema"]
+
+    def reader(self, schema):
+        return _ShapefileReader(self.options, schema)
+
+
+def read_shapefiles(spark: SparkSession, path: str, schema: str, records_per_partition: int = 100_000) -> DataFrame:
+    """Rows of every loose ``.shp`` (with its ``.shx`` and ``.dbf``) under
+    ``path``: ``stem``, the attributes in ``schema`` order (typed by
+    Spark) and ``geom`` WKB. Large files are split into record ranges."""
+    spark.dataSource.register(ShapefileDataSource)
+    files = sorted(r[0].replace("file:", "") for r in spark.read.format("binaryFile")
+                   .option("pathGlobFilter", "*.shp").load(path).select("path").collect())
+    fields = [f.strip() for f in schema.split(",")]
+    text = "stem string, " + ", ".join(f"{f.split()[0]} string" for f in fields) + ", geom binary"
+    raw = (spark.read.format("shapefile").option("paths", "\n".join(files)).option("schema", text)
+           .option("recordsPerPartition", str(records_per_partition)).load())
+    return raw.select("stem", *[F.col(f.split()[0]).cast(f.split()[1]).alias(f.split()[0]) for f in fields], "geom")
+
+
+__all__ = ["write_zipped_shapefiles", "read_zipped_shapefiles", "read_shapefiles", "shapefile_bytes", "NAD83_PRJ"]

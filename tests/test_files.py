@@ -121,3 +121,24 @@ def test_soil_archive_layers_round_trip(spark, tmp_dir):
     p = {r.poly_id: r.Shape for r in read_soil_archive(
         spark, out, "mupolygon", polys.drop("shape").schema).collect()}
     assert p[1] == holed and p[2] == multi and p[3] is None
+
+
+def test_loose_shapefile_record_ranges(spark, tmp_dir):
+    import numpy as np
+
+    from tessera.geometry import wkb as W
+    from tessera.sources.shapefile import read_shapefiles, shapefile_bytes
+
+    geoms = [W.Geometry("LineString", [np.array([[i, 0.0], [i + 0.5, 1.0]])]) for i in range(25)]
+    geoms[3] = None
+    files = shapefile_bytes(geoms, [("fid", "N", 10), ("name", "C", 12)],
+                            [[i, f"road {i}" if i % 4 else None] for i in range(25)])
+    for ext, data in files.items():
+        with open(f"{tmp_dir}/roads.{ext}", "wb") as f:
+            f.write(data)
+    df = read_shapefiles(spark, tmp_dir, "fid long, name string", records_per_partition=4)
+    assert df.rdd.getNumPartitions() == 7
+    rows = {r.fid: r for r in df.collect()}
+    assert sorted(rows) == list(range(25))
+    assert rows[3].geom is None and rows[4].name is None and rows[5].name == "road 5"
+    assert rows[7].geom == W.encode(geoms[7])
