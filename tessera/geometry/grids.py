@@ -328,44 +328,52 @@ def _hex_row_cells(strip: list, r: int, cy: float, s: float, q0: int, q1: int) -
 def hex_line_pieces(line: np.ndarray, s: float) -> list:
     """Split a plane-coordinate polyline at hexagon borders.
 
-    Returns ``(q, r, x0, y0, x1, y1)`` per piece of positive length; a piece
-    lying on a border belongs to the cell holding its midpoint, so every
-    piece is counted once.
+    Returns ``(q, r, x0, y0, x1, y1)`` per piece of positive length.
+
+    Every hexagon edge lies on a line of one of three families (normals at
+    0, 60 and 120 degrees) spaced ``s * sqrt(3) / 2`` apart; together the
+    families cut the plane into triangles that each lie in one hexagon. So
+    each segment is cut wherever it crosses any line of the families, all
+    segments at once, and each piece goes to the cell holding its midpoint;
+    a piece on a border belongs to exactly one cell.
     """
-    out = []
-    apothem = s * SQRT3 / 2.0
-    normals = np.array([[math.cos(math.radians(60.0 * k)), math.sin(math.radians(60.0 * k))] for k in range(6)])
-    for i in range(len(line) - 1):
-        p, q_ = line[i], line[i + 1]
-        d = q_ - p
-        if not np.any(d):
-            continue
-        xmin, xmax = min(p[0], q_[0]), max(p[0], q_[0])
-        ymin, ymax = min(p[1], q_[1]), max(p[1], q_[1])
-        r0, r1 = hex_rows_for(ymin, ymax, s)
-        centres = []
-        for r in range(r0, r1 + 1):
-            qa, qb = hex_qrange_for(xmin, xmax, r, s)
-            for qq in range(qa, qb + 1):
-                centres.append(((qq + r / 2.0) * s * SQRT3, 1.5 * s * r))
-        c = np.asarray(centres)
-        # every hexagon edge lies on a line n.x = n.c + apothem; collect the
-        # parameters where the segment crosses any such line
-        nd = normals @ d
-        npv = normals @ p
-        with np.errstate(divide="ignore", invalid="ignore"):
-            t = ((c @ normals.T) + apothem - npv[None, :]) / nd[None, :]
-        t = t[np.isfinite(t)]
-        t = t[(t > 0.0) & (t < 1.0)]
-        ts = np.unique(np.concatenate([[0.0, 1.0], t]))
-        a = p[None, :] + ts[:-1, None] * d[None, :]
-        b = p[None, :] + ts[1:, None] * d[None, :]
-        keep = np.any(b != a, axis=1)
-        a, b = a[keep], b[keep]
-        if not len(a):
+    if len(line) < 2:
+        return []
+    p, q = line[:-1], line[1:]
+    keep = np.any(q != p, axis=1)
+    p, q = p[keep], q[keep]
+    if not len(p):
+        return []
+    d = s * SQRT3 / 2.0
+    seg_ids, ts = [np.arange(len(p)), np.arange(len(p))], [np.zeros(len(p)), np.ones(len(p))]
+    for ang in (0.0, 60.0, 120.0):
+        n = np.array([math.cos(math.radians(ang)), math.sin(math.radians(ang))])
+        v0, v1 = p @ n / d, q @ n / d
+        lo, hi = np.minimum(v0, v1), np.maximum(v0, v1)
+        k0 = np.floor(lo).astype(np.int64) + 1
+        k1 = np.ceil(hi).astype(np.int64) - 1
+        count = np.maximum(k1 - k0 + 1, 0)
+        if not count.sum():
             continue
-        mid = (a + b) / 2.0
-        qq, rr = plane_to_axial(mid[:, 0], mid[:, 1], s)
-        for k in range(len(a)):
-            out.append((int(qq[k]), int(rr[k]), a[k, 0], a[k, 1], b[k, 0], b[k, 1]))
-    return out
+        seg = np.repeat(np.arange(len(p)), count)
+        first = np.repeat(k0, count)
+        offset = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+        k = first + offset
+        seg_ids.append(seg)
+        ts.append((k - v0[seg]) / (v1[seg] - v0[seg]))
+    seg = np.concatenate(seg_ids)
+    t = np.clip(np.concatenate(ts), 0.0, 1.0)
+    order = np.lexsort((t, seg))
+    seg, t = seg[order], t[order]
+    same = seg[1:] == seg[:-1]
+    a_seg, a_t, b_t = seg[:-1][same], t[:-1][same], t[1:][same]
+    dvec = q - p
+    a = p[a_seg] + a_t[:, None] * dvec[a_seg]
+    b = p[a_seg] + b_t[:, None] * dvec[a_seg]
+    pos = np.any(b != a, axis=1)
+    a, b = a[pos], b[pos]
+    if not len(a):
+        return []
+    mid = (a + b) / 2.0
+    cq, cr = plane_to_axial(mid[:, 0], mid[:, 1], s)
+    return list(zip(cq.tolist(), cr.tolist(), a[:, 0].tolist(), a[:, 1].tolist(), b[:, 0].tolist(), b[:, 1].tolist()))
