@@ -292,13 +292,17 @@ def _component_stats(comps: DataFrame, modes: list[str], means: list[str]) -> tu
     return num, txt
 
 
-def targets_from_parts(comps: DataFrame, chips: DataFrame) -> DataFrame:
+def targets_from_parts(comps: DataFrame, chips: DataFrame, only: list[str] | None = None) -> DataFrame:
     """Per-cell target roll-up from labelled components and hex chips.
 
     ``comps``: labelled components (``mukey``, ``target`` and attributes).
-    ``chips``: ``mukey, cell_id, wkb`` of kept polygons.
+    ``chips``: ``mukey, cell_id, wkb`` of kept polygons. ``only`` limits
+    the attribute roll-ups to those columns (the target is always made).
     """
     modes, means = component_columns(comps.drop("target"))
+    if only is not None:
+        modes = [c for c in modes if c in only]
+        means = [c for c in means if c in only]
     num, txt = _component_stats(comps, modes, means)
     cell_unit = chips.groupBy("cell_id", "mukey").agg(F.count(F.lit(1)).alias("_k"), F.min("wkb").alias("_w"))
     joined = cell_unit.join(num, "mukey", "inner")
