@@ -86,7 +86,8 @@ def _square_udf(with_wkb: bool, block: int):
 
 
 def tessellate_bng(df: DataFrame, geom: str, resolution: int, keep: list[str],
-                   with_wkb: bool = True, block: int = DEFAULT_BLOCK, spread: bool = True) -> DataFrame:
+                   with_wkb: bool = True, block: int = DEFAULT_BLOCK, spread: bool = True,
+                   validate: bool = True) -> DataFrame:
     """Chips of usable polygons on British National Grid squares.
 
     ``df[geom]`` is WKB in EPSG:27700 metres. Returns ``keep`` columns plus
@@ -95,12 +96,18 @@ def tessellate_bng(df: DataFrame, geom: str, resolution: int, keep: list[str],
     Null, malformed, empty and OGC-invalid shapes give no rows.
     ``spread=False`` skips redistributing the input rows (for inputs that
     were just hash-partitioned by an aggregation); blocks are always spread.
+    ``validate=False`` cuts any parsable, non-empty polygonal input (for
+    re-cutting chips, whose border slivers are not OGC-valid).
     """
     w = G.square_cell_size(resolution)
     src = df.select(*keep, geom)
     if spread:
         src = spread_rows(src, *keep)
-    d = usable(describe(src, geom))
+    if validate:
+        d = usable(describe(src, geom))
+    else:
+        d = describe(src, geom).where(F.col("_g.norm_wkb").isNotNull() & F.col("_g.xmin").isNotNull()
+                                      & F.col("_g.geom_type").isin(*POLYGONAL))
     span = float(w * block)
     d = (d.select(*keep, F.col("_g.norm_wkb").alias("_wkb"),
                   F.explode(F.sequence(F.floor(F.col("_g.xmin") / span).cast("long"),

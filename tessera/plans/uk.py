@@ -286,35 +286,50 @@ def _union_area_udf():
     return per_group
 
 
+def _cover_areas(chips: DataFrame, cell_w: float) -> tuple[DataFrame, DataFrame]:
+    """Per (layer, ix, iy): covered area where it needs no geometry work (a
+    fully covering chip, or a single chip), and the keys of crowded cells."""
+    stats = chips.groupBy("layer", "ix", "iy").agg(
+        F.max(F.col("is_core").cast("int")).alias("_core"), F.count(F.lit(1)).alias("_n"),
+        F.sum("chip_area").alias("_a"))
+    simple = stats.where((F.col("_core") == 1) | (F.col("_n") == 1)).select(
+        "layer", "ix", "iy", F.when(F.col("_core") == 1, F.lit(cell_w * cell_w)).otherwise(F.col("_a")).alias("area"))
+    crowded = stats.where((F.col("_core") == 0) & (F.col("_n") > 1)).select("layer", "ix", "iy")
+    return simple, crowded
+
+
 def uk_cell_flood_cover(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
     """Share of each square covered by the union of warning areas and by the
     union of past-flood outlines (overlaps count once).
 
-    Shapes are cut at ten times the resolution (sub-squares), and the union
-    is taken per sub-square: a sub-square with any fully covering chip is
-    full without geometry work, one with a single chip takes its area, and
-    only the rest go through the exact slab union. Splitting a square into
-    sub-squares also spreads a square crowded with shapes over many groups.
+    A square with a fully covering chip is full and one with a single chip
+    takes that chip's area, with no geometry work. Only crowded squares
+    (several partial chips) are cut again into ten-times-finer sub-squares,
+    where the same two shortcuts apply and the remaining crowded
+    sub-squares go through the exact slab union. The finer cut also spreads
+    a square crowded with shapes over many groups.
     """
-    sub = resolution + 1
+    w = float(10 ** (6 - resolution))
+    w_sub = w / 10.0
     parts = []
     for layer in ("warning_areas", "historic_floods"):
-        c = layer_chips(spark, data_dir, layer, sub, with_wkb=True)
-        parts.append(c.select(F.lit(layer).alias("layer"), "ix", "iy", "chip_area", "is_core", "wkb"))
+        c = layer_chips(spark, data_dir, layer, resolution, with_wkb=True)
+        parts.append(c.select(F.lit(layer).alias("layer"), "fid", "ix", "iy", "chip_area", "is_core", "wkb"))
     chips = parts[0].unionByName(parts[1])
-    w_sub = float(10 ** (6 - sub))
-    stats = chips.groupBy("layer", "ix", "iy").agg(
-        F.max(F.col("is_core").cast("int")).alias("_core"), F.count(F.lit(1)).alias("_n"),
-        F.sum("chip_area").alias("_a"))
-    simple = stats.where((F.col("_core") == 1) | (F.col("_n") == 1)).select(
-        "layer", "ix", "iy", F.when(F.col("_core") == 1, F.lit(w_sub * w_sub)).otherwise(F.col("_a")).alias("area"))
-    crowded = stats.where((F.col("_core") == 0) & (F.col("_n") > 1)).select("layer", "ix", "iy")
-    unions = (chips.join(crowded, ["layer", "ix", "iy"], "left_semi").select("layer", "ix", "iy", "wkb")
+    simple, crowded = _cover_areas(chips, w)
+    again = (chips.join(crowded, ["layer", "ix", "iy"], "left_semi")
+             .select("layer", "fid", F.col("ix").alias("_pix"), F.col("iy").alias("_piy"), "wkb"))
+    sub = tessellate_bng(again, "wkb", resolution + 1, ["layer", "fid", "_pix", "_piy"],
+                         with_wkb=True, validate=False).drop("_pix", "_piy")
+    sub_simple, sub_crowded = _cover_areas(sub, w_sub)
+    unions = (sub.join(sub_crowded, ["layer", "ix", "iy"], "left_semi").select("layer", "ix", "iy", "wkb")
               .groupBy("layer", "ix", "iy").applyInPandas(_union_area_udf(),
                                                            "ix long, iy long, layer string, area double"))
-    areas = simple.unionByName(unions)
-    per = areas.select("layer", F.floor(F.col("ix") / 10).alias("cx"), F.floor(F.col("iy") / 10).alias("cy"), "area")
-    cell_area = float(10 ** (6 - resolution)) ** 2
+    fine = sub_simple.unionByName(unions).select(
+        "layer", F.floor(F.col("ix") / 10).alias("cx"), F.floor(F.col("iy") / 10).alias("cy"), "area")
+    coarse = simple.select("layer", F.col("ix").alias("cx"), F.col("iy").alias("cy"), "area")
+    per = coarse.unionByName(fine)
+    cell_area = w * w
     out = per.groupBy("cx", "cy").agg(
         (F.sum(F.when(F.col("layer") == "warning_areas", F.col("area")).otherwise(0.0)) / cell_area).alias("warning_share"),
         (F.sum(F.when(F.col("layer") == "historic_floods", F.col("area")).otherwise(0.0)) / cell_area).alias("history_share"))
