@@ -311,11 +311,13 @@ def uk_cell_flood_cover(spark: SparkSession, data_dir: str, resolution: int = DE
     """
     w = float(10 ** (6 - resolution))
     w_sub = w / 10.0
-    parts = []
+    raw = None
     for layer in ("warning_areas", "historic_floods"):
-        c = layer_chips(spark, data_dir, layer, resolution, with_wkb=True)
-        parts.append(c.select(F.lit(layer).alias("layer"), "fid", "ix", "iy", "chip_area", "is_core", "wkb"))
-    chips = parts[0].unionByName(parts[1])
+        df = read_layer(spark, data_dir, layer, ["fid", "geom_0"]).withColumn("layer", F.lit(layer))
+        raw = df if raw is None else raw.unionByName(df)
+    # one copy-removing aggregation and one cut for both layers
+    rows = spread(raw, "layer", "fid").groupBy("layer", "fid").agg(F.first("geom_0").alias("geom_0"))
+    chips = tessellate_bng(rows, "geom_0", resolution, ["layer", "fid"], with_wkb=True, spread=False)
     simple, crowded = _cover_areas(chips, w)
     again = (chips.join(crowded, ["layer", "ix", "iy"], "left_semi")
              .select("layer", "fid", F.col("ix").alias("_pix"), F.col("iy").alias("_piy"), "wkb"))
