@@ -98,6 +98,26 @@ def grade_columns(grades: list) -> list[tuple[object, str]]:
     return [(g, n) for n, g in names.items()]
 
 
+def union_layer_chips(spark: SparkSession, data_dir: str, layers: dict, resolution: int = DEFAULT_RESOLUTION,
+                      with_wkb: bool = False) -> DataFrame:
+    """Chips of several UK layers from one pass: the layers are unioned
+    (tagged by ``layers[name]`` in column ``_layer``), exact copies are
+    collapsed per (layer, fid) with their count in ``copies``, then all
+    shapes are decoded and cut together. ``alc_grade`` is carried (null for
+    layers without it)."""
+    raw = None
+    for name, tag in layers.items():
+        cols = ["fid", "geom_0"] + (["alc_grade"] if name == "land_grades" else [])
+        df = read_layer(spark, data_dir, name, cols)
+        grade = F.col("alc_grade") if name == "land_grades" else F.lit(None).cast("string")
+        df = df.select(F.lit(tag).alias("_layer"), "fid", "geom_0", grade.alias("alc_grade"))
+        raw = df if raw is None else raw.unionByName(df)
+    rows = spread(raw, "_layer", "fid").groupBy("_layer", "fid").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("geom_0").alias("geom_0"), F.first("alc_grade").alias("alc_grade"))
+    return tessellate_bng(rows, "geom_0", resolution, ["_layer", "fid", "alc_grade", "copies"],
+                          with_wkb=with_wkb, spread=False)
+
+
 def cell_layer_counts(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
     """Long per-cell table: ``index_id, is_land, alc_grade, warn_chips,
     hist_chips, land_rows``.
@@ -107,16 +127,8 @@ def cell_layer_counts(spark: SparkSession, data_dir: str, resolution: int = DEFA
     of them. Warning and history chips count with input multiplicity
     (copies); land rows are counted per grade.
     """
-    def layer(name, tag, grade):
-        df = read_layer(spark, data_dir, name, ["fid", "geom_0", *(["alc_grade"] if grade else [])])
-        return df.select(F.lit(tag).alias("_layer"), "fid", "geom_0",
-                         (F.col("alc_grade") if grade else F.lit(None).cast("string")).alias("alc_grade"))
-    raw = (layer("warning_areas", "w", False).unionByName(layer("historic_floods", "h", False))
-           .unionByName(layer("land_grades", "g", True)))
-    rows = spread(raw, "_layer", "fid").groupBy("_layer", "fid").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("geom_0").alias("geom_0"), F.first("alc_grade").alias("alc_grade"))
-    chips = tessellate_bng(rows, "geom_0", resolution, ["_layer", "fid", "alc_grade", "copies"],
-                           with_wkb=False, spread=False)
+    chips = union_layer_chips(spark, data_dir, {"warning_areas": "w", "historic_floods": "h", "land_grades": "g"},
+                              resolution)
     lay = F.col("_layer")
     return (chips.select(
         "index_id", (lay == "g").alias("is_land"), F.when(lay == "g", F.col("alc_grade")).alias("alc_grade"),
@@ -237,15 +249,18 @@ def bng_cell_of_first_vertex(spark: SparkSession, data_dir: str, resolution: int
 
 
 def approx_distinct_cells(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION,
-                          rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct squares touched per layer (HyperLogLog++, no
-    shuffle of the cell ids themselves)."""
-    parts = []
-    for name in UK_LAYERS:
-        chips = layer_chips(spark, data_dir, name, resolution, with_wkb=False)
-        parts.append(chips.select(F.lit(name).alias("layer"), "index_id"))
-    u = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return u.groupBy("layer").agg(F.approx_count_distinct("index_id", rsd).cast("long").alias("approx_cells"))
+                          rsd: float | None = None) -> DataFrame:
+    """Distinct squares touched per layer; one cut serves all three layers.
+
+    By default the count is exact: the distinct (layer, square) pairs are
+    bounded by the grid itself, are de-duplicated map-side before the
+    shuffle, and cost less than a fine sketch. With ``rsd`` a
+    HyperLogLog++ sketch of that relative standard deviation is used
+    instead (its registers grow as 1/rsd^2 per group and partition).
+    """
+    chips = union_layer_chips(spark, data_dir, {name: name for name in UK_LAYERS}, resolution)
+    count = F.countDistinct("index_id") if rsd is None else F.approx_count_distinct("index_id", rsd)
+    return chips.groupBy(F.col("_layer").alias("layer")).agg(count.cast("long").alias("approx_cells"))
 
 
 def _flagged_cells(spark: SparkSession, data_dir: str, resolution: int) -> DataFrame:
@@ -311,13 +326,10 @@ def uk_cell_flood_cover(spark: SparkSession, data_dir: str, resolution: int = DE
     """
     w = float(10 ** (6 - resolution))
     w_sub = w / 10.0
-    raw = None
-    for layer in ("warning_areas", "historic_floods"):
-        df = read_layer(spark, data_dir, layer, ["fid", "geom_0"]).withColumn("layer", F.lit(layer))
-        raw = df if raw is None else raw.unionByName(df)
     # one copy-removing aggregation and one cut for both layers
-    rows = spread(raw, "layer", "fid").groupBy("layer", "fid").agg(F.first("geom_0").alias("geom_0"))
-    chips = tessellate_bng(rows, "geom_0", resolution, ["layer", "fid"], with_wkb=True, spread=False)
+    chips = (union_layer_chips(spark, data_dir, {"warning_areas": "warning_areas", "historic_floods": "historic_floods"},
+                               resolution, with_wkb=True)
+             .select(F.col("_layer").alias("layer"), "fid", "ix", "iy", "chip_area", "is_core", "wkb"))
     simple, crowded = _cover_areas(chips, w)
     again = (chips.join(crowded, ["layer", "ix", "iy"], "left_semi")
              .select("layer", "fid", F.col("ix").alias("_pix"), F.col("iy").alias("_piy"), "wkb"))
