@@ -5,7 +5,9 @@ Two layouts are read:
 * newline-delimited features (one Feature per line), split across tasks by
   Spark's text reader like any line-oriented file;
 * FeatureCollection files, read whole and exploded into one row per feature,
-  then redistributed so parsing and WKB encoding run on every core.
+  then redistributed so parsing and WKB encoding run on every core; or,
+  with :func:`read_geojson_collections`, split by feature byte ranges so no
+  task holds a whole large file as one row.
 
 Each feature's ``geometry`` is kept as raw JSON text while properties are
 parsed with an inferred schema, so Polygon and MultiPolygon features (whose
@@ -16,6 +18,7 @@ little-endian 2-D WKB in Arrow batches; a null geometry stays null.
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pandas as pd
@@ -74,10 +77,73 @@ def feature_texts(spark: SparkSession, path: str, line_delimited: bool) -> DataF
 def read_geojson(spark: SparkSession, path: str, line_delimited: bool = False,
                  geometry_col: str = "geom_0") -> DataFrame:
     """Read GeoJSON features: property columns plus ``geometry_col`` (WKB)."""
-    feats = spread(feature_texts(spark, path, line_delimited))
+    return _parse_features(spark, spread(feature_texts(spark, path, line_delimited)), geometry_col)
+
+
+def _parse_features(spark: SparkSession, feats: DataFrame, geometry_col: str) -> DataFrame:
     inferred = spark.read.json(feats.rdd.map(lambda r: r[0])).schema
     props = inferred["properties"].dataType if "properties" in inferred.names else T.StructType([])
     schema = T.StructType([T.StructField("properties", props), T.StructField("geometry", T.StringType())])
     parsed = feats.select(F.from_json("value", schema).alias("_f"))
     cols = [F.col(f"_f.properties.{f.name}").alias(f.name) for f in props.fields]
     return parsed.select(*cols, _to_wkb(F.col("_f.geometry")).alias(geometry_col))
+
+
+# ------------------------------------------------- split FeatureCollections
+
+_TOKEN = re.compile(rb'"(?:[^"\\]|\\.)*"|[\[\]{}]')
+
+
+def feature_spans(data: bytes) -> list[tuple[int, int]]:
+    """Byte ranges of the objects directly inside the collection's top-level
+    array member (the features), found by tracking brackets outside
+    strings. Other top-level members (``bbox``, ``crs``) are skipped."""
+    spans, stack, start = [], [], None
+    for m in _TOKEN.finditer(data):
+        tok = m.group()
+        c = tok[:1]
+        if c == b'"':
+            continue
+        if c in (b"{", b"["):
+            if c == b"{" and len(stack) == 2 and stack[1] == b"[" and stack[0] == b"{":
+                start = m.start()
+            stack.append(c)
+        else:
+            stack.pop()
+            if c == b"}" and len(stack) == 2 and stack[1] == b"[" and start is not None:
+                spans.append((start, m.end()))
+                start = None
+    return spans
+
+
+def _spans(batches):
+    for pdf in batches:
+        rows = []
+        for path in pdf["path"]:
+            local = path.replace("file:", "")
+            with open(local, "rb") as f:
+                data = f.read()
+            rows.extend((local, a, b - a) for a, b in feature_spans(data))
+        yield pd.DataFrame(rows, columns=["file", "offset", "length"])
+
+
+def _features(batches):
+    for pdf in batches:
+        out = []
+        for file, grp in pdf.groupby("file", sort=False):
+            with open(file, "rb") as f:
+                for off, ln in zip(grp["offset"], grp["length"]):
+                    f.seek(int(off))
+                    out.append(f.read(int(ln)).decode("utf-8"))
+        yield pd.DataFrame({"value": out})
+
+
+def read_geojson_collections(spark: SparkSession, path: str, geometry_col: str = "geom_0",
+                             glob: str = "*") -> DataFrame:
+    """FeatureCollection files read in parallel: one light task per file
+    finds each feature's byte range, the ranges are redistributed, and the
+    features are read by seeking and parsed on every core."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path")
+    spans = spread(files, "path").mapInPandas(_spans, "file string, offset long, length long")
+    feats = spread(spans, "file", "offset").mapInPandas(_features, "value string")
+    return _parse_features(spark, feats, geometry_col)

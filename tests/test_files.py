@@ -142,3 +142,26 @@ def test_loose_shapefile_record_ranges(spark, tmp_dir):
     assert sorted(rows) == list(range(25))
     assert rows[3].geom is None and rows[4].name is None and rows[5].name == "road 5"
     assert rows[7].geom == W.encode(geoms[7])
+
+
+def test_feature_collection_split_by_byte_ranges(spark, tmp_dir):
+    import json
+
+    from tessera.sources.geojson import feature_spans, read_geojson, read_geojson_collections
+
+    feats = []
+    for i in range(30):
+        poly = [[[i, 0], [i + 1, 0], [i + 1, 1], [i, 0]]]
+        geom = {"type": "Polygon", "coordinates": poly} if i % 7 else {"type": "MultiPolygon", "coordinates": [poly]}
+        # a property holding brackets and quotes inside a string, made up for the test
+        feats.append({"type": "Feature", "properties": {"fid": i, "note": 'odd "{[" text' if i == 3 else None},
+                      "geometry": None if i == 5 else geom})
+    doc = {"type": "FeatureCollection", "crs": {"type": "name", "properties": {"name": "EPSG:27700"}},
+           "bbox": [0, 0, 31, 1], "features": feats}
+    text = json.dumps(doc, indent=1)
+    with open(f"{tmp_dir}/layer.geojson", "w") as f:
+        f.write(text)
+    assert len(feature_spans(text.encode())) == 30
+    a = sorted(map(tuple, read_geojson(spark, f"{tmp_dir}/layer.geojson").select("fid", "geom_0").collect()))
+    b = sorted(map(tuple, read_geojson_collections(spark, tmp_dir).select("fid", "geom_0").collect()))
+    assert a == b and len(b) == 30
