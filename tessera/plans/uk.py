@@ -313,9 +313,10 @@ def _cover_areas(chips: DataFrame, cell_w: float) -> tuple[DataFrame, DataFrame]
     return simple, crowded
 
 
-def uk_cell_flood_cover(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
-    """Share of each square covered by the union of warning areas and by the
-    union of past-flood outlines (overlaps count once).
+def union_cover(chips: DataFrame, resolution: int) -> DataFrame:
+    """Covered area per (``layer``, ``ix``, ``iy``) square, overlaps counted
+    once, from chips carrying ``layer, fid, ix, iy, chip_area, is_core,
+    wkb``.
 
     A square with a fully covering chip is full and one with a single chip
     takes that chip's area, with no geometry work. Only crowded squares
@@ -325,28 +326,45 @@ def uk_cell_flood_cover(spark: SparkSession, data_dir: str, resolution: int = DE
     a square crowded with shapes over many groups.
     """
     w = float(10 ** (6 - resolution))
-    w_sub = w / 10.0
-    # one copy-removing aggregation and one cut for both layers
-    chips = (union_layer_chips(spark, data_dir, {"warning_areas": "warning_areas", "historic_floods": "historic_floods"},
-                               resolution, with_wkb=True)
-             .select(F.col("_layer").alias("layer"), "fid", "ix", "iy", "chip_area", "is_core", "wkb"))
     simple, crowded = _cover_areas(chips, w)
     again = (chips.join(crowded, ["layer", "ix", "iy"], "left_semi")
              .select("layer", "fid", F.col("ix").alias("_pix"), F.col("iy").alias("_piy"), "wkb"))
     sub = tessellate_bng(again, "wkb", resolution + 1, ["layer", "fid", "_pix", "_piy"],
                          with_wkb=True, validate=False).drop("_pix", "_piy")
-    sub_simple, sub_crowded = _cover_areas(sub, w_sub)
+    sub_simple, sub_crowded = _cover_areas(sub, w / 10.0)
     unions = (sub.join(sub_crowded, ["layer", "ix", "iy"], "left_semi").select("layer", "ix", "iy", "wkb")
               .groupBy("layer", "ix", "iy").applyInPandas(_union_area_udf(),
                                                            "ix long, iy long, layer string, area double"))
     fine = sub_simple.unionByName(unions).select(
-        "layer", F.floor(F.col("ix") / 10).alias("cx"), F.floor(F.col("iy") / 10).alias("cy"), "area")
-    coarse = simple.select("layer", F.col("ix").alias("cx"), F.col("iy").alias("cy"), "area")
-    per = coarse.unionByName(fine)
-    cell_area = w * w
-    out = per.groupBy("cx", "cy").agg(
+        "layer", F.floor(F.col("ix") / 10).alias("ix"), F.floor(F.col("iy") / 10).alias("iy"), "area")
+    return simple.unionByName(fine).groupBy("layer", "ix", "iy").agg(F.sum("area").alias("area"))
+
+
+def uk_cell_flood_cover(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """Share of each square covered by the union of warning areas and by the
+    union of past-flood outlines (overlaps count once)."""
+    chips = (union_layer_chips(spark, data_dir, {"warning_areas": "warning_areas", "historic_floods": "historic_floods"},
+                               resolution, with_wkb=True)
+             .select(F.col("_layer").alias("layer"), "fid", "ix", "iy", "chip_area", "is_core", "wkb"))
+    cover = union_cover(chips, resolution)
+    cell_area = float(10 ** (6 - resolution)) ** 2
+    out = cover.groupBy("ix", "iy").agg(
         (F.sum(F.when(F.col("layer") == "warning_areas", F.col("area")).otherwise(0.0)) / cell_area).alias("warning_share"),
         (F.sum(F.when(F.col("layer") == "historic_floods", F.col("area")).otherwise(0.0)) / cell_area).alias("history_share"))
-    return out.select(bng_reference("cx", "cy", resolution).alias("index_id"),
+    return out.select(bng_reference("ix", "iy", resolution).alias("index_id"),
                       F.least(F.lit(1.0), "warning_share").alias("warning_share"),
                       F.least(F.lit(1.0), "history_share").alias("history_share"))
+
+
+def uk_cell_grade_cover(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """Share of each square covered by each land grade, overlapping parcels
+    of one grade counted once (the area-true companion of the grade chip
+    counts). The null grade is its own group."""
+    chips = union_layer_chips(spark, data_dir, {"land_grades": "g"}, resolution, with_wkb=True)
+    key = F.coalesce(F.concat(F.lit("="), F.col("alc_grade")), F.lit("null"))
+    chips = chips.select(key.alias("layer"), "fid", "ix", "iy", "chip_area", "is_core", "wkb")
+    cover = union_cover(chips, resolution)
+    grade = F.when(F.col("layer") == "null", F.lit(None).cast("string")).otherwise(F.substring("layer", 2, 1 << 20))
+    cell_area = float(10 ** (6 - resolution)) ** 2
+    return cover.select(bng_reference("ix", "iy", resolution).alias("index_id"), grade.alias("alc_grade"),
+                        F.least(F.lit(1.0), F.col("area") / cell_area).alias("share"))
