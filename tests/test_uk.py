@@ -97,3 +97,23 @@ def test_zone_clusters_by_edge_adjacency(spark, tmp_dir):
     write_table(tmp_dir, "warning_areas", {"fid": pa.array([1, 2, 3, 4], pa.int64()), "geom_0": pa.array(shapes)})
     got = {r.index_id: (r.zone, r.zone_cells) for r in uk.warning_zone_clusters(spark, tmp_dir).collect()}
     assert got == {"SK0000": ("SK0000", 3), "SK0100": ("SK0000", 3), "SK0101": ("SK0000", 3), "SK0202": ("SK0202", 1)}
+
+
+def test_distinct_cells_exact_and_sketch(spark, small_dir):
+    exact = {r.layer: r.approx_cells for r in uk.approx_distinct_cells(spark, small_dir).collect()}
+    chips = uk.land_grade_chips(spark, small_dir).select("index_id").distinct().count()
+    assert exact["land_grades"] == chips
+    sketch = {r.layer: r.approx_cells for r in uk.approx_distinct_cells(spark, small_dir, rsd=0.01).collect()}
+    for layer, n in exact.items():
+        assert abs(sketch[layer] - n) <= max(1, 0.05 * n)
+
+
+def test_first_vertex_reference_and_off_grid(spark, tmp_dir):
+    shapes = [polygon(_b(0, 0, 10, 10)), polygon(box(-500, 100, 10, 200))]
+    write_table(tmp_dir, "warning_areas", {"fid": pa.array([1, 2], pa.int64()), "geom_0": pa.array(shapes)})
+    write_table(tmp_dir, "historic_floods", {"fid": pa.array([], pa.int64()), "geom_0": pa.array([], pa.binary())})
+    write_table(tmp_dir, "land_grades", {"fid": pa.array([], pa.int64()), "geom_0": pa.array([], pa.binary())})
+    got = {r.fid: r.index_id for r in uk.bng_cell_of_first_vertex(spark, tmp_dir).collect()}
+    assert got == {1: "SK0000", 2: None}
+    got6 = {r.fid: r.index_id for r in uk.bng_cell_of_first_vertex(spark, tmp_dir, resolution=6).collect()}
+    assert got6[1] == "SK0000000000"
