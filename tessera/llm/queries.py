@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_layer
-from . import byte_bpe, mixing, quality, secrets
+from . import byte_bpe, embedding_dedup, jaccard_join, mixing, neural_lm, quality, secrets, token_files
 from . import toxicity as toxic
 
 
@@ -43,3 +43,23 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its lines."""
     return quality.quality_report(read_layer(spark, data_dir, "documents"))
+
+
+def language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a neural language model learnt from the others."""
+    return neural_lm.language_model_scores(read_layer(spark, data_dir, "documents"))
+
+
+def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose three-word shingles overlap by 90 %."""
+    return jaccard_join.similar_documents(read_layer(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to Arrow stream files and read them back."""
+    return token_files.token_file_round_trip(read_layer(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group vectors that are linked by a cosine of 0.9 or more."""
+    return embedding_dedup.linked_vectors(read_layer(spark, data_dir, "embeddings"))
