@@ -8,13 +8,14 @@ a query only if the query's overlap with that union could still suffice.
 1. One scan hashes every text's distinct word n-grams. Texts with equal sets
    become one class, so copies cost nothing later. Groups are formed by the
    smallest hash, which similar sets tend to share; large groups are split.
-2. Sets that are similar enough share a token among the few that come first in
-   any fixed order of tokens. The second scan emits just those, with tokens
-   that are frequent in the corpus last, so common passages bring no
-   candidates. They are the matrix: tokens by groups.
-3. Groups that share such a token are opened for each other. Whole sets meet in
-   tasks of two groups; queries below the overlap bound are left out, and the
-   others are compared exactly. Only links that connect something new go out.
+2. Sets that are similar enough share several tokens among the few that come
+   first in any fixed order of tokens. The second scan emits just those, with
+   the n-grams of common passages last and those of rare words first, so texts
+   that differ hardly ever meet. They are the matrix: tokens by groups.
+3. Groups whose unions share enough of these tokens are opened for each other.
+   Whole sets meet in tasks of two groups; queries below the overlap bound are
+   left out, and the others are compared exactly. Only links that connect
+   something new go out.
 4. Connected components over the classes give every document its group.
 
 A text with fewer words than an n-gram has its whole sequence as its only one.
@@ -26,6 +27,7 @@ null ids are ignored there, and a component without ids has a null label.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,36 +39,26 @@ from ..operators.components import connected_components
 from .common import slices, staged, texts
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Token frequencies are counted in this many slots.
+#: Words and n-grams are counted in this many slots each, by hash.
 SLOTS = 1 << 18
+SLOT = np.uint64(SLOTS - 1)
 GROUP_MEMBERS = 256
-CACHED_WORDS = 1 << 19
-
-
-class Shingler:
-    """Hashes texts' distinct word n-grams; keeps the hashes of recent words."""
-
-    def __init__(self, words: int) -> None:
-        self.words, self.known = words, {}
-
-    def __call__(self, text: str) -> np.ndarray:
-        parts, known = text.encode().lower().split(), self.known
-        try:
-            hashes = np.array([known[p] for p in parts], np.uint64)
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for p in set(parts):
-                known[p] = xxhash.xxh3_64_intdigest(p)
-            hashes = np.array([known[p] for p in parts], np.uint64)
-        if not parts:
-            return hashes
-        size = min(len(parts), self.words)
-        mixed = np.full(len(parts) - size + 1, size, np.uint64)
-        for i in range(size):
-            mixed = mixed * MIX + hashes[i:len(parts) - size + 1 + i]
-        mixed ^= mixed >> np.uint64(31)
-        return np.unique(mixed * MIX)
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """Hashes of the words, with A-Z lower-cased. Bytes are split at ASCII blanks only."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, text.encode().lower().split())), np.uint64)
+
+
+def shingles(hashes: np.ndarray, words: int) -> np.ndarray:
+    """Hashes of all n-grams in a row; of the whole text if it has fewer words."""
+    if not len(hashes):
+        return hashes
+    size = min(len(hashes), words)
+    mixed = np.full(len(hashes) - size + 1, size, np.uint64)
+    for i in range(size):
+        mixed = mixed * MIX + hashes[i:len(hashes) - size + 1 + i]
+    return (mixed ^ (mixed >> np.uint64(31))) * MIX
 
 
 def least_overlap(size, percent: int):
@@ -74,13 +66,43 @@ def least_overlap(size, percent: int):
     return -(-size * percent // 100)
 
 
-def first_tokens(tokens: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
-    """The tokens of which similar sets share one: rare ones, then by hash.
+def least_shared(size: int, percent: int) -> int:
+    """How many of their first tokens similar sets share at least: more for
+    large sets, which have more in common by chance."""
+    return min(least_overlap(size, percent), 4 + size // 32)
+
+
+def first_tokens(tokens: np.ndarray, order: np.ndarray, percent: int) -> np.ndarray:
+    """The tokens that come first: by ``order`` (0 to 255), then by hash.
+
+    With sets of at least ``least_overlap`` in common, let x be the k-th common
+    token in the order. All later common tokens follow x in either set, so x is
+    among the first ``size - overlap + k`` tokens of both."""
+    placed = order.astype(np.uint64) << np.uint64(56) | tokens >> np.uint64(8)
+    count = len(tokens) - least_overlap(len(tokens), percent) + least_shared(len(tokens), percent)
+    return placed if count >= len(placed) else np.partition(placed, count - 1)[:count]
+
+
+@dataclass
+class Frequencies:
+    """How far n-gram slots exceed what chance piles up, and how common words are."""
+
+    passages: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, grams: np.ndarray) -> Frequencies:
+        usual = grams.mean() + 4 * np.sqrt(grams.mean()) + 4
+        above = np.ceil(np.log2(np.maximum(grams / usual, 1)))
+        return cls(np.clip(above, 0, 7).astype(np.uint8), np.log2(np.maximum(words, 1) / max(words.sum(), 1)).astype(np.float32))
 
-    ``rank`` orders the slots by frequency in six bits, which lead the result."""
-    order = rank[tokens & np.uint64(SLOTS - 1)] << np.uint64(58) | tokens >> np.uint64(6)
-    count = len(tokens) - least_overlap(len(tokens), percent) + 1
-    return order if count >= len(order) else np.partition(order, count - 1)[:count]
+    def order(self, tokens: np.ndarray, hashes: np.ndarray, first: np.ndarray, words: int) -> np.ndarray:
+        """Each token's place: its passage's frequency in three bits, then its words' in five.
+        ``first`` tells where the token's first word is."""
+        common, size = self.words[hashes & SLOT], min(len(hashes), words)
+        total = sum(common[first + i] for i in range(size)) / size
+        rate = np.clip(np.floor(2 * (total + 19)), 0, 31).astype(np.uint8)
+        return self.passages[tokens & SLOT] << np.uint8(5) | rate
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -89,14 +111,16 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     names = ["doc_id", "text_hash", "size", "digest", "least", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, counts = Shingler(words), np.zeros(SLOTS, np.int32)
+        counts = np.zeros((2, SLOTS), np.int32)
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary()]
         make = lambda columns: pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], names)
         for batch in slices(batches):
             size, digest, least = [], [], []
             for text in texts(batch):
-                tokens = shingles(text)
-                np.add.at(counts, tokens & np.uint64(SLOTS - 1), 1)
+                hashes = word_hashes(text)
+                tokens = np.unique(shingles(hashes, words))
+                np.add.at(counts[0], hashes & SLOT, 1)
+                np.add.at(counts[1], tokens & SLOT, 1)
                 size.append(len(tokens))
                 digest.append(xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None)
                 least.append(int(tokens[0] >> np.uint64(1)) if len(tokens) else None)
@@ -107,8 +131,8 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return staged(source.mapInArrow(run, "doc_id long, text_hash long, size long, digest binary, least long, counts binary"), "shingle-sets")
 
 
-def slot_ranks(sets: DataFrame) -> np.ndarray:
-    """Per slot 0, or more the further its tokens are above the mean frequency."""
+def frequencies(sets: DataFrame) -> Frequencies:
+    """The slots' counts over all texts: a table of fixed size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for value in batch.column("counts"):
@@ -117,12 +141,10 @@ def slot_ranks(sets: DataFrame) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(counts[at], pa.int64())], ["slot", "n"])
 
     summed = (sets.where("counts IS NOT NULL").select("counts").mapInArrow(run, "slot int, n long")
-              .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())  # a row for each slot at most
-    counts = np.zeros(SLOTS)
+              .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(2 * SLOTS)
     counts[summed.column("slot").to_numpy()] = summed.column("n").to_numpy()
-    mean = counts.mean()
-    usual = mean + 4 * np.sqrt(mean) + 4  # what chance piles up in a slot
-    return np.clip(np.ceil(2 * np.log2(np.maximum(counts / usual, 1))), 0, 63).astype(np.uint64)
+    return Frequencies.of(*counts.reshape(2, SLOTS))
 
 
 def _group(large: DataFrame, rows: DataFrame) -> DataFrame:
@@ -131,22 +153,23 @@ def _group(large: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(large, "least", "left").withColumn("group", F.xxhash64("least", part)).drop("parts")
 
 
-def matrix(docs: DataFrame, large: DataFrame, ranks: np.ndarray, words: int, percent: int) -> DataFrame:
+def matrix(docs: DataFrame, large: DataFrame, common: Frequencies, words: int, percent: int) -> DataFrame:
     """(token, group, size) for the first tokens of every set."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, seen = Shingler(words), set()
+        seen: set[bytes] = set()
         for batch in slices(batches, 256):
             digests, least, sizes, first = [], [], [], []
             for text in texts(batch):
-                tokens = shingles(text)
+                hashes = word_hashes(text)
+                tokens, at = np.unique(shingles(hashes, words), return_index=True)
                 digest = xxhash.xxh3_128_digest(tokens.tobytes())
                 if not len(tokens) or digest in seen:
                     continue  # a copy adds nothing
-                if len(seen) < CACHED_WORDS:
+                if len(seen) < SLOTS:
                     seen.add(digest)
-                chosen = first_tokens(tokens, shared.value, percent)
+                chosen = first_tokens(tokens, shared.value.order(tokens, hashes, at, words), percent)
                 first.append(chosen)
                 digests.append(digest)
                 least.append(int(tokens[0] >> np.uint64(1)))
@@ -162,14 +185,21 @@ def matrix(docs: DataFrame, large: DataFrame, ranks: np.ndarray, words: int, per
 
 
 def open_groups(cells: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of groups that share a first token, a before b, and could hold sets of similar size."""
+    """Pairs (a, b) of groups, a before b, whose unions share as many first
+    tokens as similar sets of theirs would, and that could hold sets of similar size."""
     shared = cells.groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("token")
     hits = staged(cells.join(staged(shared, "shared-tokens"), "token", "left_semi")
                   .groupBy("token", "group").agg(F.min("size").alias("low"), F.max("size").alias("high")), "group-tokens")
+    enough = lambda n, size: n >= F.least(F.ceil(size * percent / 100), 4 + F.floor(size / 32))
+    # most groups share too few tokens with all others together
+    able = hits.groupBy("group").agg(F.count("*").alias("n"), F.min("low").alias("least")).where(enough(F.col("n"), F.col("least"))).select("group")
+    hits = hits.join(staged(able, "sharing-groups"), "group", "left_semi")
     a, b = (hits.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "low", "high"))) for side in "ab")
-    return (a.join(b, "token").where("group_a < group_b")
+    return (a.join(b, "token").where("group_a < group_b").groupBy(F.col("group_a").alias("a"), F.col("group_b").alias("b")).agg(
+                F.count("*").alias("n"), *(F.min(f"low_{x}").alias(f"low_{x}") for x in "ab"), *(F.max(f"high_{x}").alias(f"high_{x}") for x in "ab"))
+            .where(enough(F.col("n"), F.least("low_a", "low_b")))
             .where((100 * F.col("high_a") >= percent * F.col("low_b")) & (100 * F.col("high_b") >= percent * F.col("low_a")))
-            .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct())
+            .select("a", "b"))
 
 
 def compare_groups(sets: list[np.ndarray], first: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -210,9 +240,8 @@ def similar_classes(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words
     names = ["digest", "group", "tokens"]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingler(words)
         for batch in slices(batches):
-            tokens = [shingles(text).tobytes() for text in texts(batch)]
+            tokens = [np.unique(shingles(word_hashes(text), words)).tobytes() for text in texts(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("group"), pa.array(tokens, pa.binary())], names)
 
     members = staged(docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"), F.xxhash64("text").alias("text_hash"), "text")
@@ -238,7 +267,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     classes = staged(each.select("digest", "least", "copies", "one.doc_id", "one.text_hash"), "set-classes")
     large = staged(classes.groupBy("least").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("parts")).where("parts > 1"), "large-groups")
     classes = _group(large, classes)
-    between = open_groups(matrix(docs, large, slot_ranks(sets), words, percent), percent)
+    between = open_groups(matrix(docs, large, frequencies(sets), words, percent), percent)
     within = classes.groupBy(F.col("group").alias("a")).agg(F.count("*").alias("n")).where("n > 1").select("a", F.col("a").alias("b"))
     links = staged(similar_classes(docs, classes, staged(between.unionByName(within), "opened-groups"), words, percent), "set-links")
     nodes = links.select(F.col("u").alias("id")).unionByName(links.select(F.col("v").alias("id"))).distinct()

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_layer
-from . import byte_bpe, embedding_dedup, jaccard_join, mixing, neural_lm, quality, secrets, token_files
+from . import byte_bpe, embedding_dedup, jaccard_join, main_text, mixing, neural_lm, quality, secrets, token_files
 from . import toxicity as toxic
 
 
@@ -63,3 +63,8 @@ def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group vectors that are linked by a cosine of 0.9 or more."""
     return embedding_dedup.linked_vectors(read_layer(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return main_text.extract_main_text(read_layer(spark, data_dir, "pages"))

@@ -49,11 +49,13 @@ def test_components_equal_brute_force(spark, n, percent, monkeypatch):
 
 def test_first_tokens_of_similar_sets_meet():
     rnd = np.random.default_rng(2)
-    rank = rnd.integers(0, 3, jaccard_join.SLOTS).astype(np.uint64)
     for size in (1, 5, 9, 10, 11, 200):
         a = np.unique(rnd.integers(0, 1 << 63, size).astype(np.uint64))
-        b = np.unique(np.concatenate([a[len(a) - jaccard_join.least_overlap(len(a), 90):]]))
-        assert len(np.intersect1d(*(jaccard_join.first_tokens(x, rank, 90) for x in (a, b))))
+        need = jaccard_join.least_overlap(size, 90)
+        b = np.concatenate([a[size - need:], rnd.integers(0, 1 << 63, size // 20).astype(np.uint64)])
+        order = {t: rnd.integers(0, 3) for t in [*a, *b]}
+        first = [jaccard_join.first_tokens(x, np.array([order[t] for t in x]), 90) for x in (a, b)]
+        assert len(np.intersect1d(*first)) >= min(jaccard_join.least_shared(len(x), 90) for x in (a, b))
 
 
 def test_one_document_of_each_group_stays(spark):
