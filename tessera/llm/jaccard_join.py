@@ -245,7 +245,7 @@ def similar_classes(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words
             yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("group"), pa.array(tokens, pa.binary())], names)
 
     members = staged(docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"), F.xxhash64("text").alias("text_hash"), "text")
-                     .join(wanted, ["text_hash", "_id"]).select("digest", "group", "text")
+                     .join(wanted.hint("merge"), ["text_hash", "_id"]).select("digest", "group", "text")
                      .mapInArrow(hashed, "digest binary, group long, tokens binary"), "opened-sets")
 
     def compare(table: pa.Table) -> pa.Table:
