@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import argparse
 import hashlib
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, get_spark
-from ..sources.tables import register_table, save_table, table_location
+from ..sources.tables import point_table, save_table, table_folder
 from . import features, layers, listing, raster, soil
 
 
@@ -40,9 +41,20 @@ def _marker_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _write_marker(spark: SparkSession, path: str) -> None:
+def _write_marker(spark: SparkSession, path: str, folders: dict[str, str]) -> None:
+    """Note which folders hold the stage's tables."""
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    out = fs.create(p, True)
+    out.write(bytearray(json.dumps(folders).encode()))
+    out.close()
+
+
+def _read_marker(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folders of a stage that was completed; empty if any is missing."""
+    if not _marker_exists(spark, path):
+        return {}
+    folders = json.loads("".join(r[0] for r in spark.read.text(path, wholetext=True).collect()) or "{}")
+    return folders if all(_marker_exists(spark, f"{f}/_SUCCESS") for f in folders.values()) else {}
 
 
 def _stage_manifest(spark, data_dir):
@@ -87,24 +99,24 @@ def flood_dataset_build(spark: SparkSession, data_dir: str, schema: str | None =
     root = f"{checkpoint_root(spark)}/builds/{tag}"
     split_names = splits or sorted(r[0] for r in soil.parse_split_lists(spark, data_dir)
                                    .select("list_name").distinct().collect())
-    written: list[str] = []
+    written: dict[str, str] = {}
     plan = stages(splits)
     if stop_after is not None:
         plan = plan[:stop_after]
     for name, run, tables in plan:
         tables = tables if tables is not None else [f"targets_{n}" for n in split_names]
         marker = f"{root}/{name}.done"
-        complete = _marker_exists(spark, marker) and all(
-            _marker_exists(spark, f"{table_location(spark, t)}/_SUCCESS") for t in tables)
-        if complete:
-            for t in tables:
-                register_table(spark, t)
+        folders = _read_marker(spark, marker)
+        if folders.keys() == set(tables):
+            for t, folder in folders.items():
+                point_table(spark, t, folder)  # another build may have saved tables of these names since
         else:
             run(spark, data_dir)
-            _write_marker(spark, marker)
-        written.extend(tables)
-    parts = [spark.read.table(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
-             for t in written]
+            folders = {t: table_folder(spark, t) for t in tables}
+            _write_marker(spark, marker, folders)
+        written |= folders
+    parts = [spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+             for t, folder in written.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -224,8 +224,7 @@ def stratified_holdout(spark: SparkSession, data_dir: str, test_fraction: float
            .select("mukey", "stratum",
                    F.when(F.col("_r") <= F.col("_take"), F.lit("test")).otherwise(F.lit("train")).alias("split")))
     if table:
-        save_table(out, table)
-        out = spark.read.table(table)
+        out = save_table(out, table)
         save_table(out.where("split = 'train'").select("mukey"), f"{table}_train")
         save_table(out.where("split = 'test'").select("mukey"), f"{table}_test")
     return out
@@ -335,8 +334,7 @@ def soil_flood_targets(spark: SparkSession, data_dir: str, split: str = DEFAULT_
     out = targets_from_parts(comps, chips)
     name = f"targets_{split}" if table == "default" else table
     if name:
-        save_table(out, name)
-        out = spark.read.table(name)
+        out = save_table(out, name)
     return out
 
 
@@ -358,8 +356,7 @@ def soil_targets_all_splits(spark: SparkSession, data_dir: str, resolution: int
         ch = chips.join(k, "_mk", "left_semi").drop("_mk")
         t = targets_from_parts(c, ch)
         if save:
-            save_table(t, f"targets_{name}")
-            t = spark.read.table(f"targets_{name}")
+            t = save_table(t, f"targets_{name}")
         parts.append(t.select(F.lit(name).alias("split"), *t.columns))
     out = parts[0]
     for p in parts[1:]:

@@ -183,9 +183,8 @@ def uk_flood_features(spark: SparkSession, data_dir: str, resolution: int = DEFA
     counts = cell_layer_counts(spark, data_dir, resolution).persist()
     out = features_from_counts(counts, grades, binary, keep_duplicates)
     if table:
-        save_table(out, table)
+        out = save_table(out, table)
         counts.unpersist()
-        out = spark.read.table(table)
     return out
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,23 +27,43 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{wh}/{name}" if db == "default" else f"{wh}/{db}.db/{name}"
 
 
-def register_table(spark: SparkSession, name: str, fmt: str = "parquet") -> None:
-    """Register an already written table from its location (after a restart
-    the catalog may no longer know it)."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=table_location(spark, name), source=fmt)
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder that a registered table reads now."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_qualified(spark, name)}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
 
 
-def save_table(df: DataFrame, name: str, fmt: str = "parquet", mode: str = "overwrite",
-               path: str | None = None, partition_by: list[str] | None = None) -> None:
-    """Overwrite a named table (rows and schema).
+def _qualified(spark: SparkSession, name: str) -> str:
+    """With its database, so that a temporary view of the same name is not meant."""
+    return f"`{spark.catalog.currentDatabase()}`.`{name}`"
 
-    The table is registered with an explicit location (``path``, or its
-    folder under the warehouse), so a rerun from a new session replaces the
-    earlier rows instead of failing on the existing folder.
-    """
-    w = df.write.format(fmt).mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w = w.option("path", path or table_location(df.sparkSession, name))
-    w.saveAsTable(name)
+
+def point_table(spark: SparkSession, name: str, folder: str, fmt: str = "parquet") -> None:
+    """Let the table's name stand for the files in ``folder``.
+
+    Earlier folders stay, as frames and other sessions may still read them.
+    When jobs write one table at the same time, each keeps its own rows and
+    the last to finish gives the name its meaning."""
+    table = _qualified(spark, name)
+    for attempt in range(20):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        try:
+            spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{folder}'")
+            return
+        except AnalysisException as e:  # another job was faster
+            if "ALREADY_EXISTS" not in str(e) or attempt == 19:
+                raise
+
+
+def save_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
+    """Write a named table's new rows and schema; returns a frame over them.
+
+    Every call writes to a new folder below ``path`` (the table's folder in the
+    warehouse by default) and then points the name at it. So nothing that is
+    still being read or written is overwritten, and the returned frame keeps
+    its rows whatever is saved later."""
+    spark = df.sparkSession
+    folder = f"{path or table_location(spark, name)}/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(folder)
+    point_table(spark, name, folder, fmt)
+    return spark.read.format(fmt).schema(df.schema).load(folder)
