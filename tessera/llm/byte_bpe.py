@@ -19,6 +19,7 @@ import base64
 import heapq
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WORD_BITS = 256
 #: Pieces kept with their ids per Python worker; the cache starts anew when full.
 CACHED_PIECES = 1 << 19
+#: The rank of a pair that does not merge: above all others.
+NEVER = 1 << 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -75,34 +78,39 @@ class RankQueue:
 def merge_piece(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> tuple[int, ...]:
     """Token ids of one piece: always merge the lowest rank, leftmost first.
 
-    ``queue`` comes empty and is left empty."""
+    Only pairs that come before both neighbours wait in the queue: the lowest
+    is always among them. ``queue`` comes empty and is left empty."""
     if piece in ranks:
         return (ranks[piece],)
-    size, rank_of, push, pop = len(piece), ranks.get, queue.push, queue.pop
-    end = list(range(1, size + 1))  # where the token that starts here ends
-    before = list(range(-1, size))  # where the token before it starts
-    pair = [rank_of(piece[i:i + 2]) for i in range(size - 1)] + [None]  # rank of merging it with the next
-    for i, rank in enumerate(pair):
-        if rank is not None:
-            push(rank, i)
+    rank_of, push, pop = ranks.get, queue.push, queue.pop
+    last = len(piece) + 2
+    piece = b"  " + piece + b" "  # places 0, 1 and the last one are margins without pairs
+    end = list(range(1, last + 3))  # where the token that starts here ends
+    before = [0, *range(last + 1)]  # where the token before it starts
+    pair = [NEVER, NEVER, *(rank_of(piece[i:i + 2], NEVER) for i in range(2, last - 1)), NEVER, NEVER, NEVER]  # rank of merging it with the next
+    for i in range(2, last - 1):
+        if pair[i - 1] > pair[i] <= pair[i + 1]:
+            push(pair[i], i)
     while queue.top:
         rank, i = pop()
         if pair[i] != rank:
             continue  # a merge has changed this pair since
-        middle = end[i]
-        stop = end[i] = end[middle]
-        pair[middle] = None
-        before[stop] = i
-        pair[i] = after = rank_of(piece[i:end[stop]]) if stop < size else None
-        if after is not None:
-            push(after, i)
-        if i:
-            left = before[i]
-            pair[left] = joined = rank_of(piece[left:stop])
-            if joined is not None:
-                push(joined, left)
-    out, i = [], 0
-    while i < size:
+        middle, left = end[i], before[i]
+        stop, first = end[middle], before[left]
+        old_right, old_left, far, after = pair[middle], pair[left], pair[first], pair[stop]
+        end[i], before[stop], pair[middle] = stop, i, NEVER
+        pair[i] = own = rank_of(piece[i:end[stop]], NEVER) if stop < last else NEVER
+        pair[left] = joined = rank_of(piece[left:stop], NEVER) if left > 1 else NEVER
+        if joined > own <= after:
+            push(own, i)
+        if far > joined <= own:
+            push(joined, left)
+        if old_left < far <= joined and pair[before[first]] > far:
+            push(far, first)
+        if old_right <= after < own and after <= pair[end[stop]]:
+            push(after, stop)
+    out, i = [], 2
+    while i < last:
         out.append(ranks[piece[i:end[i]]])
         i = end[i]
     return tuple(out)
@@ -118,17 +126,20 @@ class Codec:
         self.known: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        known, extend = self.known, ids.extend
-        for piece in self.find(text):
-            found = known.get(piece)
-            if found is None:
-                if len(known) >= CACHED_PIECES:
-                    known.clear()
-                found = merge_piece(piece.encode(), self.ranks, self.queue)
-                if len(piece) <= 64:
-                    known[piece] = found
-            extend(found)
+        pieces = self.find(text)
+        found = list(map(self.known.get, pieces))
+        if None in found:
+            found = [ids or self.merge(piece) for piece, ids in zip(pieces, found)]
+        return list(chain.from_iterable(found))
+
+    def merge(self, piece: str) -> tuple[int, ...]:
+        ids = self.known.get(piece)
+        if ids is None:
+            ids = merge_piece(piece.encode(), self.ranks, self.queue)
+            if len(self.known) >= CACHED_PIECES:
+                self.known.clear()
+            if len(piece) <= 64:
+                self.known[piece] = ids
         return ids
 
     def decode(self, ids: list[int]) -> bytes:
