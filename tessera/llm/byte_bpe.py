@@ -33,7 +33,7 @@ from .common import slices, texts
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_BITS = 256
 #: Pieces kept with their ids per Python worker; the cache starts anew when full.
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 20
 #: The rank of a pair that does not merge: above all others.
 NEVER = 1 << 40
 
