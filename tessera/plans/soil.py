@@ -95,9 +95,9 @@ def split_key_audit(spark: SparkSession, data_dir: str, test_name: str = "test")
     independent 64-bit hash sums), so lists are never paired key by key.
     """
     s = read_layer(spark, data_dir, "split_lists", ["list_name", "body"])
-    allkeys = s.select("list_name", F.explode(F.from_json("body", T.ArrayType(T.LongType()))).alias("mukey"))
-    sizes = allkeys.groupBy("list_name").agg(F.count(F.lit(1)).alias("keys"))
-    dk = allkeys.dropDuplicates(["list_name", "mukey"])
+    bodies = s.select("list_name", F.from_json("body", T.ArrayType(T.LongType())).alias("_keys"))
+    sizes = bodies.groupBy("list_name").agg(F.sum(F.coalesce(F.array_size("_keys"), F.lit(0))).alias("keys"))
+    dk = bodies.select("list_name", F.explode("_keys").alias("mukey")).dropDuplicates(["list_name", "mukey"])
     known = (read_layer(spark, data_dir, "soil_polygons", ["mukey"])
              .unionByName(read_layer(spark, data_dir, "soil_components", ["mukey"]))
              .select(mukey_as_int("mukey").alias("mukey")).where(F.col("mukey").isNotNull()).distinct())
@@ -106,8 +106,9 @@ def split_key_audit(spark: SparkSession, data_dir: str, test_name: str = "test")
     shared = dk.join(test, "mukey", "left_semi").groupBy("list_name").agg(F.count(F.lit(1)).alias("shared_with_test"))
     fp = dk.groupBy("list_name").agg(
         F.count(F.lit(1)).alias("distinct_keys"),
-        F.sum(F.xxhash64("mukey").cast("decimal(38,0)")).alias("_h1"),
-        F.sum(F.hash(F.col("mukey"), F.lit("tessera")).cast("decimal(38,0)")).alias("_h2"))
+        F.sum(F.xxhash64("mukey").cast("decimal(28,0)")).alias("_h1"),
+        F.sum(F.hash(F.col("mukey"), F.lit("tessera")).cast("decimal(28,0)")).alias("_h2"))
+    fp = sizes.select("list_name").join(fp, "list_name", "left").na.fill(0)  # lists without keys equal each other
     groups = fp.groupBy("distinct_keys", "_h1", "_h2").agg(F.collect_list("list_name").alias("_names"))
     out = (fp.join(groups, ["distinct_keys", "_h1", "_h2"])
            .withColumn("identical_to", F.array_sort(F.array_remove("_names", F.col("list_name")))))
@@ -344,7 +345,7 @@ def soil_targets_all_splits(spark: SparkSession, data_dir: str, resolution: int
     union with a ``split`` column. Polygons are tessellated once for the
     union of all split keys and reused by every split."""
     keys = parse_split_lists(spark, data_dir)
-    names = sorted(r[0] for r in keys.select("list_name").distinct().collect())
+    names = sorted(r[0] for r in read_layer(spark, data_dir, "split_lists", ["list_name"]).distinct().collect())
     all_keys = keys.select("mukey").distinct()
     chips = soil_chips(spark, data_dir, all_keys, resolution, with_wkb=True).select("mukey", "cell_id", "wkb")
     chips = cut_lineage(chips.withColumn("_mk", mukey_as_int("mukey")))

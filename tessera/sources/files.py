@@ -96,6 +96,9 @@ def _fetch(timeout: float):
         for pdf in batches:
             out = []
             for url, path in zip(pdf["url"], pdf["path"]):
+                if os.path.isfile(path):
+                    out.append((url, path, None, "stored"))
+                    continue
                 tmp = f"{path}.{uuid.uuid4().hex}.part"
                 try:
                     os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
@@ -116,7 +119,7 @@ def _fetch(timeout: float):
                     if os.path.exists(tmp):
                         os.remove(tmp)
                     out.append((url, path, None, f"failed: {type(e).__name__}"))
-            yield pd.DataFrame(out, columns=["url", "path", "bytes", "status"])
+            yield pd.DataFrame(out, columns=["url", "path", "bytes", "status"]).astype({"bytes": "Int64"})
     return run
 
 
@@ -124,21 +127,7 @@ def fetch_missing(spark: SparkSession, targets: DataFrame, timeout: float = 30.0
     """Fetch ``targets(url, path)`` whose path is not stored yet; one status
     row per URL (``fetched``, ``stored`` when already present, or
     ``failed: <reason>``)."""
-    dirs = sorted({os.path.dirname(r[0]) for r in targets.select("path").distinct().limit(1).collect()})
-    present = None
-    for d in dirs:
-        if os.path.isdir(d):
-            inv = file_inventory(spark, d, recursive=False).select(
-                F.regexp_replace("path", "^file:", "").alias("path"))
-            present = inv if present is None else present.unionByName(inv)
-    todo = targets.select("url", "path")
-    stored = None
-    if present is not None:
-        stored = todo.join(present, "path", "left_semi").select(
-            "url", "path", F.lit(None).cast("long").alias("bytes"), F.lit("stored").alias("status"))
-        todo = todo.join(present, "path", "left_anti")
-    fetched = spread(todo, "url").mapInPandas(_fetch(timeout), FETCH_SCHEMA)
-    return fetched if stored is None else fetched.unionByName(stored)
+    return spread(targets.select("url", "path"), "url").mapInPandas(_fetch(timeout), FETCH_SCHEMA)
 
 
 def _extract_to(out_dir: str):

@@ -4,7 +4,7 @@ An archive holds ``<stem>.shp`` (geometry records), ``<stem>.shx`` (record
 offsets), ``<stem>.dbf`` (attributes) and ``<stem>.prj`` (coordinate
 system), as laid out in the ESRI Shapefile Technical Description (1998)
 and the dBASE III file format. Lines (shape type 3) and polygons (type 5)
-are supported; null shapes are written and read as null geometry. Deleted
+are supported, their Z and M forms read without heights and measures; null shapes are written and read as null geometry. Deleted
 dBASE records are skipped on read.
 
 Zipped archives are read one task per archive (``binaryFile`` +
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from ..geometry import wkb as W
+from ..geometry.validity import point_in_ring
 
 # WKT of EPSG:4269 (NAD83 geographic) as written in .prj files
 NAD83_PRJ = ('GEOGCS["GCS_North_American_1983",DATUM["D_North_American_1983",'
@@ -54,17 +55,22 @@ def _record(g: W.Geometry | None) -> bytes:
 
 
 def _dbf(columns: list[tuple[str, str, int]], rows: list[list]) -> bytes:
+    short = [name.encode()[:10] for name, _, _ in columns]
+    if len(set(short)) < len(short):
+        raise ValueError("column names must differ in their first 10 bytes, all that dBASE keeps")
     rec_len = 1 + sum(w for _, _, w in columns)
     head_len = 32 + 32 * len(columns) + 1
     out = [struct.pack("<B3BIHH20x", 3, 95, 7, 26, len(rows), head_len, rec_len)]
-    for name, typ, width in columns:
-        out.append(struct.pack("<11sc4xBB14x", name.encode()[:11], typ.encode(), width, 0))
+    for name, (_, typ, width) in zip(short, columns):
+        out.append(struct.pack("<11sc4xBB14x", name, typ.encode(), width, 0))
     out.append(b"\r")
     for r in rows:
         buf = [b" "]
         for (name, typ, width), v in zip(columns, r):
             text = "" if v is None else str(v)
-            cell = text.encode("utf-8")[:width]
+            cell = text.encode("utf-8")
+            if len(cell) > width:
+                raise ValueError(f"{name}: {len(cell)} bytes do not fit its {width}")
             buf.append(cell.rjust(width) if typ == "N" else cell.ljust(width))
         out.append(b"".join(buf))
     out.append(b"\x1a")
@@ -120,6 +126,30 @@ def write_zipped_shapefiles(df: DataFrame, out_dir: str, group: str, geom: str,
     return df.groupBy(group).applyInPandas(write, f"{group} string, archive string, records long")
 
 
+def _field_text(raw: bytes, typ: str) -> str:
+    """A field's text; character fields are padded at the end only."""
+    text = raw.decode("utf-8", "replace")
+    return text.rstrip(" \x00") if typ == "C" else text.strip(" \x00")
+
+
+def polygons_of_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
+    """Rings grouped as polygons: a ring inside an outer ring is its hole, one
+    inside a hole is an outer ring again. The order of the rings is free."""
+    def area(r):
+        return abs(np.dot(r[:-1, 0], r[1:, 1]) - np.dot(r[1:, 0], r[:-1, 1]))
+
+    def within(r, outer):
+        return ((r.min(0) >= outer.min(0)).all() and (r.max(0) <= outer.max(0)).all()
+                and point_in_ring(r[:, 0], r[:, 1], outer)[0].any())
+    placed, holes = [], {}  # large rings first; a hole has its outer ring's number
+    for i in sorted(range(len(rings)), key=lambda k: -area(rings[k])):
+        around = next((j for j in reversed(placed) if within(rings[i], rings[j])), None)
+        if around is not None and around not in holes:
+            holes[i] = around
+        placed.append(i)
+    return [[rings[i], *(rings[h] for h in sorted(holes) if holes[h] == i)] for i in range(len(rings)) if i not in holes]
+
+
 def _read_dbf(b: bytes) -> tuple[list[str], list[list]]:
     n, head_len, rec_len = struct.unpack("<IHH", b[4:12])
     fields, pos = [], 32
@@ -137,7 +167,7 @@ def _read_dbf(b: bytes) -> tuple[list[str], list[list]]:
             continue
         vals, p = [], 1
         for name, typ, width in fields:
-            text = rec[p:p + width].decode("utf-8", "replace").strip()
+            text = _field_text(rec[p:p + width], typ)
             p += width
             if typ == "N":
                 vals.append(int(text) if text and text.lstrip("-").isdigit() else (float(text) if text else None))
@@ -157,14 +187,17 @@ def _read_shp(b: bytes) -> list:
         if kind == NULL_SHAPE:
             out.append(None)
             continue
+        if kind % 10 not in (LINE, POLYGON):
+            raise ValueError(f"shape type {kind} is neither a line nor a polygon")
         nparts, npts = struct.unpack("<2i", rec[36:44])
         starts = list(np.frombuffer(rec[44:44 + 4 * nparts], "<i4")) + [npts]
         pts = np.frombuffer(rec[44 + 4 * nparts: 44 + 4 * nparts + 16 * npts], "<f8").reshape(npts, 2)
         parts = [pts[starts[k]:starts[k + 1]].copy() for k in range(nparts)]
-        if kind == LINE:
+        if kind % 10 == LINE:  # 13 and 23 carry heights and measures after the points
             g = W.Geometry("LineString" if nparts == 1 else "MultiLineString", parts)
         else:
-            g = W.Geometry("Polygon", [parts])
+            polys = polygons_of_rings([p for p in parts if len(p)])
+            g = W.Geometry("MultiPolygon" if len(polys) > 1 else "Polygon", polys)
         out.append(W.encode(g))
     return out
 
@@ -252,7 +285,7 @@ class _ShapefileReader(DataSourceReader):
                     continue
                 vals, p = {}, 1
                 for name, typ, width in fields:
-                    text = rec[p:p + width].decode("utf-8", "replace").strip()
+                    text = _field_text(rec[p:p + width], typ)
                     p += width
                     vals[name] = text or None
                 f.seek(2 * int(off) + 8)

@@ -70,7 +70,9 @@ def _shp(records: list[bytes]) -> tuple[bytes, bytes]:
 def _text_table(rows: list[dict], columns: list[str]) -> bytes:
     vals = [[None if r.get(c) is None else json.dumps(str(r[c])) for c in columns] for r in rows]
     widths = [max([1] + [len(v[i].encode("utf-8")) for v in vals if v[i] is not None]) for i in range(len(columns))]
-    fields = [(c[:10], "C", min(254, w)) for c, w in zip(columns, widths)]
+    if max(widths, default=0) > 254:
+        raise ValueError("a dBASE text field holds 254 bytes at most")
+    fields = [(c, "C", w) for c, w in zip(columns, widths)]
     return _dbf(fields, vals)
 
 
