@@ -6,8 +6,10 @@ with the same tags, ids and classes from the root down become one. A node is
 important if pages lay it out in many ways (presentation) or fill it with text
 of their own (content); both are entropies over the host's pages. Page parts
 whose tag or class names them as furniture, such as menus and adverts, have no
-importance to begin with. Branches of low importance are cut from each page,
-and what is left is its text.
+importance to begin with. Such a name may also tell how a whole page looks, as
+in ``<body class="right-sidebar">``, so it does not count on elements that hold
+the page's article or most of its text. Branches of low importance are cut from
+each page, and what is left is its text.
 
 The merged trees are aggregates that Spark computes from one scan; hosts may
 have any number of pages. Each host's unimportant nodes make one row, and a
@@ -43,6 +45,7 @@ FURNITURE_NAMES = frozenset("""
     share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets
 """.split())
 MAIN = frozenset(("article", "main"))
+WHOLE = frozenset(("html", "body"))
 #: An open element of these kinds ends where the next of its kind starts.
 SIBLINGS = {"li": ("li",), "p": ("p",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -55,8 +58,9 @@ class Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [("", 0, False, False, [])]  # tag, node, furniture, main, children
-        self.blocks: list[tuple[int, bool, bool, str]] = []
+        self.open = [("", 0, False, 0, 0, [])]  # tag, node, furniture, innermost main element, innermost named one, children
+        self.mains, self.named = [0], [0]  # the named element around each main and each named one; 0 is none
+        self.found: list[tuple[int, bool, int, int, str]] = []
         self.layouts: Counter[tuple[int, int]] = Counter()
         self.text: list[str] = []
         self.feed(html)
@@ -64,16 +68,40 @@ class Page(HTMLParser):
         while len(self.open) > 1:
             self._end()
         self._flush()
+        cut = self._cut_names()
+        self.blocks = [(node, furniture or cut[named], main > 0, text) for node, furniture, main, named, text in self.found]
+
+    def _cut_names(self) -> list[bool]:
+        """By named element, whether it or one around it is furniture: all but
+        those that hold the page's article or most of its text."""
+        held, own = [0] * len(self.named), [0] * len(self.mains)
+        for _, furniture, main, named, text in self.found:
+            if not furniture:
+                held[named] += len(text)
+                if named == self.mains[main]:
+                    own[main] += len(text)
+        for at in range(len(held) - 1, 0, -1):
+            held[self.named[at]] += held[at]
+        whole = {at for at, n in enumerate(held) if 2 * n > held[0]}
+        own[0] = 0
+        around = self.mains[own.index(max(own))]  # teasers and comments can be articles too, but shorter ones
+        while around:
+            whole.add(around)
+            around = self.named[around]
+        cut = [False]
+        for at in range(1, len(held)):
+            cut.append(cut[self.named[at]] or at not in whole)
+        return cut
 
     def _flush(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            _, node, furniture, main, _ = next(x for x in reversed(self.open) if x[0] not in INLINE)
-            self.blocks.append((node, furniture, main, text))
+            _, node, furniture, main, named, _ = next(x for x in reversed(self.open) if x[0] not in INLINE)
+            self.found.append((node, furniture, main, named, text))
 
     def _end(self) -> None:
-        tag, node, _, _, children = self.open[-1]
+        tag, node, *_, children = self.open[-1]
         if tag not in INLINE:
             self._flush()
             self.layouts[node, xxhash.xxh3_64_intdigest(" ".join(children)) >> 1] += 1
@@ -93,16 +121,21 @@ class Page(HTMLParser):
                     break
                 if self.open[at][0] not in INLINE:
                     break
-        self.open[-1][4].append(tag)
+        self.open[-1][-1].append(tag)
         if tag in VOID:
             return
-        _, above, furniture, main, _ = self.open[-1]
+        _, above, furniture, main, named, _ = self.open[-1]
         values = {name: value or "" for name, value in attributes if name in ("id", "class", "role")}
         names = f"{values.get('id', '')} {values.get('class', '')}"
         node = above if tag in INLINE else xxhash.xxh3_64_intdigest(f"{above} {tag} {names}", 1) >> 1
-        furniture = (furniture or tag in FURNITURE and not (main and tag == "header") or values.get("role") in FURNITURE_ROLES
-                     or tag not in MAIN and any(x.lower() in FURNITURE_NAMES for x in NAME.findall(names)))
-        self.open.append((tag, node, furniture, main or tag in MAIN, []))
+        furniture = furniture or tag in FURNITURE and not (main and tag == "header") or values.get("role") in FURNITURE_ROLES
+        if tag in MAIN:
+            self.mains.append(named)
+            main = len(self.mains) - 1
+        elif tag not in WHOLE and any(x.lower() in FURNITURE_NAMES for x in NAME.findall(names)):
+            self.named.append(named)
+            named = len(self.named) - 1
+        self.open.append((tag, node, furniture, main, named, []))
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)  # a slash does not close an element in HTML

@@ -34,3 +34,15 @@ def test_site_template_is_removed(spark):
 def test_marked_article_is_taken_alone():
     page = main_text.Page("<body><p>outside</p><article><header><h1>Head</h1></header><p>in &lt;side&gt;</p><aside>no</aside></article><p>after")
     assert main_text.main_blocks(page, frozenset()) == ["Head", "in <side>"]
+
+
+def test_names_on_wrappers_do_not_hide_the_page():
+    story = "<p>A long story about the river and its floods.</p>"
+    found = lambda html: main_text.main_blocks(main_text.Page(html), frozenset())
+    want = ["A long story about the river and its floods."]
+    for page in (f"<html class='cookies-not-set'><body class='right-sidebar'><article>{story}</article><div class='sidebar'>Links</div>",
+                 f"<body class='social'>{story}<div id='comments'>Nice</div>",
+                 f"<body><div class='with-sidebar'><div>{story}</div><div class='sidebar'>Links</div></div>",
+                 f"<div class='has-comments'><main>{story}</main></div>" + "<div class='links'>Other pages of this site</div>" * 9,
+                 f"<main>{story}<div class='related'><article>Teaser</article></div></main>"):
+        assert found(page) == want, page
