@@ -12,7 +12,8 @@ the page's article or most of its text. Branches of low importance are cut from
 each page, and what is left is its text.
 
 The merged trees are aggregates that Spark computes from one scan; hosts may
-have any number of pages. Each host's unimportant nodes make one row, and a
+have any number of pages. Copies of a page count once, or else text that only
+they have would look like a part of the site. Each host's unimportant nodes make one row, and a
 join by host brings them to the pages for the second scan.
 
 Null pages count as empty and have an empty text. Pages without a usable url
@@ -164,28 +165,31 @@ def with_hosts(pages: DataFrame) -> DataFrame:
 
 def unimportant_nodes(pages: DataFrame, threshold: float = 0.2, least_pages: int = 5) -> DataFrame:
     """(_host, nodes): the merged tree's nodes below the threshold, a row for each host that has any."""
-    names = ["_host", "node", "kind", "feature", "n"]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("node", pa.int64()), ("layout", pa.bool_()), ("feature", pa.int64()), ("n", pa.int64())]))
         for batch in slices(batches):
-            counts: Counter[tuple] = Counter()
+            found = {}
             for host, html in zip(batch.column("_host").to_pylist(), texts(batch, "html")):
                 page = Page(html)
-                content = {(node, xxhash.xxh3_64_intdigest(text) >> 1) for node, furniture, _, text in page.blocks if not furniture}
-                counts.update((host, node, "content", feature) for node, feature in content)
-                counts.update((host, node, "layout", feature) for node, feature in page.layouts)
-                counts[host, 0, "page", xxhash.xxh3_64_intdigest(repr(sorted(content))) >> 1] += 1
-            if counts:
-                yield pa.RecordBatch.from_pydict(dict(zip(names, [*map(list, zip(*counts)), list(counts.values())])))
-
-    tree = (with_hosts(pages).where("_host <> ''").select("_host", "html").mapInArrow(run, "_host string, node long, kind string, feature long, n long")
-            .groupBy("_host", "node", "kind", "feature").agg(F.sum("n").alias("n")))
-    layout, content, page = (F.col("kind") == kind for kind in ("layout", "content", "page"))
-    nodes = staged(tree.groupBy("_host", "node").agg(
+                content = sorted({(node, xxhash.xxh3_64_intdigest(text) >> 1) for node, furniture, _, text in page.blocks if not furniture})
+                features = [(node, False, feature, 1) for node, feature in content]
+                features += [(node, True, feature, n) for (node, feature), n in sorted(page.layouts.items())]
+                key = host, xxhash.xxh3_128_digest(repr(content))
+                found[key] = min(found.get(key, features), features)
+            if found:
+                features = [[dict(zip(("node", "layout", "feature", "n"), x)) for x in page] for page in found.values()]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found)), pa.array(features, kind)], ["_host", "page", "features"])
+
+    # a row for each different page; of copies that are laid out in different ways, the least
+    different = staged(with_hosts(pages).where("_host <> ''").select("_host", "html")
+                       .mapInArrow(run, "_host string, page binary, features array<struct<node:long,layout:boolean,feature:long,n:long>>")
+                       .groupBy("_host", "page").agg(F.min("features").alias("features")), "different-pages")
+    tree = different.select("_host", F.explode("features").alias("f")).groupBy("_host", "f.node", "f.layout", "f.feature").agg(F.sum("f.n").alias("n"))
+    layout = F.col("layout")
+    nodes = tree.groupBy("_host", "node").agg(
         F.sum(F.when(layout, F.col("n"))).alias("seen"), F.count(F.when(layout, 1)).alias("layouts"),
-        F.sum(F.when(layout, F.col("n") * F.ln("n"))).alias("same"), F.avg(F.when(content, F.ln("n"))).alias("spread"),
-        F.sum(F.when(page, F.col("n"))).alias("pages"), F.count(F.when(page, 1)).alias("different")), "style-tree")
-    hosts = nodes.where((F.col("node") == 0) & (F.col("different") >= least_pages)).select("_host", F.ln("pages").alias("all"))
+        F.sum(F.when(layout, F.col("n") * F.ln("n"))).alias("same"), F.avg(F.when(~layout, F.ln("n"))).alias("spread"))
+    hosts = different.groupBy("_host").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages).select("_host", F.ln("pages").alias("all"))
     # entropies in units of the number of pages: 0 for one way on all pages, 1 for a different one on each
     presentation = F.coalesce((F.ln("seen") - F.col("same") / F.col("seen")) / F.nullif(F.ln("seen"), F.lit(0.0)), F.lit(1.0))
     own_text = 1 - F.col("spread") / F.col("all")

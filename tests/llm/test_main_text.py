@@ -46,3 +46,10 @@ def test_names_on_wrappers_do_not_hide_the_page():
                  f"<div class='has-comments'><main>{story}</main></div>" + "<div class='links'>Other pages of this site</div>" * 9,
                  f"<main>{story}<div class='related'><article>Teaser</article></div></main>"):
         assert found(page) == want, page
+
+
+def test_copies_of_a_page_keep_its_own_text(spark):
+    page = lambda i: f"<body><div>The best site in town</div><div id='post-{i}'><p>Story {i} of the site</div>"
+    rows = [(i, "http://example.com/", page(min(i, 200))) for i in range(300)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()
+    assert len(got) == 300 and all(r.text == f"Story {min(r.page_id, 200)} of the site" for r in got)
