@@ -4,14 +4,15 @@ Three patterns report keys and passwords whose surroundings or prefix give them
 away. Their values are labelled examples of how credentials look, and from
 them the scan learns a probabilistic automaton per kind: the examples' prefix
 tree, in which states with statistically compatible futures are merged until
-only the format is left (Carrasco and Oncina's ALERGIA, 1994). Every other
-long token is a candidate and is scored by how likely the automata make it;
-those as likely as true credentials are reported as ``learned``.
+only the format is left (Carrasco and Oncina's ALERGIA, 1994). Every other token
+with letters and digits that could be such a value is a candidate and is scored
+by how likely the automata make it; those as likely as true credentials are
+reported as ``learned``.
 
 One pass over the whole texts finds spans and candidates and writes them to
 the shared folder; they are a small part of the text. The automata are fitted
-on the driver to a bounded sample, ``examples`` values per kind with the
-smallest hashes, and then score all candidates of all documents.
+on the driver to a bounded number of whole values, ``examples`` per kind with
+the smallest hashes, and then score all candidates of all documents.
 
 Positions count code points, ends are exclusive. Null texts count as empty and
 have no spans; repeated rows are reported alike; without examples of a kind,
@@ -22,9 +23,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +42,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: A run of 16 or more starts where the run starts, as when all runs are matched and short ones dropped.
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: The characters and the least length of assigned values, the widest of the three kinds.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}")
+PIECE = re.compile(r"[^.]{12,}")
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
@@ -55,10 +60,19 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def candidate_spans(text: str, known: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
-    """Long tokens with both letters and digits outside the known spans."""
-    return [("", *m.span(), m[0]) for m in CANDIDATE.finditer(text)
-            if any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-            and not any(start < m.end() and m.start() < end for _, start, end, _ in known)]
+    """Long tokens with both letters and digits outside the known spans.
+
+    Dots can belong to a credential or stand around it, so a token with dots
+    comes without its outer dots, whole, and in pieces between dots."""
+    found = []
+    for m in CANDIDATE.finditer(text):
+        spans = [m.span()]
+        if "." in m[0]:
+            start, end = m.end() - len(m[0].lstrip(".")), m.start() + len(m[0].rstrip("."))
+            spans = dict.fromkeys([(start, end), *spans, *(p.span() for p in PIECE.finditer(text, *m.span()))])
+        found += [("", start, end, text[start:end]) for start, end in spans if end - start >= 12]
+    return [s for s in found if any(c.isdigit() for c in s[3]) and any(c.isalpha() for c in s[3])
+            and not any(start < s[2] and s[1] < end for _, start, end, _ in known)]
 
 
 class Automaton:
@@ -156,6 +170,16 @@ class Automaton:
         return self.lengths[0] <= len(string) <= self.lengths[1] and self.score(string) >= self.least
 
 
+def like_examples(starts: Iterable[int], values: Iterable[str], models: dict[str, Automaton]) -> list[bool]:
+    """Which of a text's candidates have a learnt format; of overlapping ones the first."""
+    taken, done = [], 0
+    for start, value in zip(starts, values):
+        taken.append(bool(start >= done and any(m.accepts(value) for m in models.values())))
+        if taken[-1]:
+            done = start + len(value)
+    return taken
+
+
 def found_spans(docs: DataFrame) -> DataFrame:
     """``docs`` without texts, with ``known`` and ``candidates``: pattern spans and long tokens."""
     kept = [c for c in docs.columns if c not in ("text", "known", "candidates")]
@@ -177,7 +201,7 @@ def found_spans(docs: DataFrame) -> DataFrame:
 
 def learn_formats(found: DataFrame, examples: int = 300) -> dict[str, Automaton]:
     """An automaton per kind with at least 20 different labelled credentials."""
-    values = found.select(F.explode("known").alias("s")).select("s.kind", F.substring("s.value", 1, 200).alias("value")).distinct()
+    values = found.select(F.explode("known").alias("s")).select("s.kind", "s.value").distinct()
     models = {}
     for kind in KINDS:
         rows = values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect()
@@ -192,10 +216,10 @@ def secret_spans(docs: DataFrame, examples: int = 300) -> DataFrame:
     models = found.sparkSession.sparkContext.broadcast(learn_formats(found, examples))
 
     @F.pandas_udf("array<boolean>")
-    def like_credentials(values):
-        return values.map(lambda row: np.array([any(m.accepts(v) for m in models.value.values()) for v in row], bool))
+    def like_credentials(starts, values):
+        return pd.Series([np.array(like_examples(*row, models.value), bool) for row in zip(starts, values)], dtype=object)
 
-    more = F.filter(F.arrays_zip(F.col("candidates").alias("span"), like_credentials("candidates.value").alias("like")), lambda x: x["like"])
+    more = F.filter(F.arrays_zip(F.col("candidates").alias("span"), like_credentials("candidates.start", "candidates.value").alias("like")), lambda x: x["like"])
     learned = F.transform(more, lambda x: F.struct(
         F.lit(LEARNED).alias("kind"), x["span"]["start"].alias("start"), x["span"]["end"].alias("end"), x["span"]["value"].alias("value")))
     # a learnt span overlaps no other, so only pattern spans can start together
@@ -231,7 +255,8 @@ def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             for value in batch.column("text"):
                 text = value.as_py()
                 spans = pattern_spans(text or "")
-                spans += [s for s in candidate_spans(text or "", spans) if any(m.accepts(s[3]) for m in models.value.values())]
+                more = candidate_spans(text or "", spans)
+                spans += compress(more, like_examples([s[1] for s in more], [s[3] for s in more], models.value))
                 done, pieces = 0, []
                 for _, start, end, value in sorted(spans, key=lambda s: (s[1], -s[2])):
                     start = max(start, end - len(value))  # keep the name that a value is assigned to

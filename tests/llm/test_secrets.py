@@ -50,3 +50,17 @@ def test_learned_spans_and_redaction(spark):
     clean = {r.doc_id: r.text for r in secrets.redacted(docs).collect()}
     assert clean[900] == "the key [secret] alone" and clean[5] == "prose é token = '[secret]' and more" and clean[901] is None
     assert secrets.secret_report(docs.limit(0)).count() == 0 and secrets.redacted(docs.limit(0)).columns == docs.columns
+
+
+def test_long_short_and_dotted_formats_are_learned(spark):
+    rnd = random.Random(8)
+    some = lambda n: "".join(rnd.choice("ABCDEFGHJKMNPQRS23456789") for _ in range(n))
+    for made in (lambda: "pk_" + some(260), lambda: "q7" + some(10), lambda: f"v1.{some(9)}.{some(20)}"):
+        rows = [(i, f"token = '{made()}' and more") for i in range(150)]
+        bare = made()
+        rows += [(900, f"the key {bare} alone"), (901, f"It is {bare}."), (902, f"www.{bare}" if "." not in bare else bare)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        got = {r.doc_id: r.spans for r in secrets.secret_report(docs.where("doc_id < 100 OR doc_id >= 900")).collect()}
+        clean = {r.doc_id: r.text for r in secrets.redacted(docs).collect()}
+        assert got[900] == f"learned:8:{8 + len(bare)}" and got[901] == f"learned:6:{6 + len(bare)}" and "learned" in got[902]
+        assert clean[900] == "the key [secret] alone" and clean[901] == "It is [secret]." and clean[902] in ("www.[secret]", "[secret]")
