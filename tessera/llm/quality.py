@@ -25,8 +25,20 @@ from .common import WORD, slices, texts
 
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+#: Code points of Unicode's sentence terminals, and of the Khmer and Tibetan ones.
+TERMINALS = """
+    21 2E 3F 589 61D-61F 6D4 700-702 7F9 837 839 83D-83E 964-965 F0D-F0E 104A-104B 1362 1367-1368 166E 1735-1736 17D4-17D5 1803
+    1809 1944-1945 1AA8-1AAB 1B5A-1B5B 1B5E-1B5F 1B7D-1B7E 1C3B-1C3C 1C7E-1C7F 203C-203D 2047-2049 2E2E 2E3C 2E53-2E54 3002 A4FF
+    A60E-A60F A6F3 A6F7 A876-A877 A8CE-A8CF A92F A9C8-A9C9 AA5D-AA5F AAF0-AAF1 ABEB FE52 FE56-FE57 FF01 FF0E FF1F FF61
+    10A56-10A57 10F55-10F59 10F86-10F89 11047-11048 110BE-110C1 11141-11143 111C5-111C6 111CD 111DE-111DF 11238-11239 1123B-1123C
+    112A9 1144B-1144C 115C2-115C3 115C9-115D7 11641-11642 1173C-1173E 11944 11946 11A42-11A43 11A9B-11A9C 11C41-11C42 11EF7-11EF8
+    16A6E-16A6F 16AF5 16B37-16B38 16B44 16E98 1BC9F 1DA88
+"""
 #: Characters that may end a sentence, closing quotes and brackets included.
-SENTENCE_ENDS = tuple(".!?…:;。！？\"'”’»)]")
+SENTENCE_ENDS = frozenset("…:;\"'”’»)]").union(
+    chr(c) for ends in (x.split("-") for x in TERMINALS.split()) for c in range(int(ends[0], 16), int(ends[-1], 16) + 1))
+#: Thai, Lao, Tai Le, New Tai Lue and Tai Viet end sentences with a blank only.
+UNPUNCTUATED = re.compile("[\u0e00-\u0eff\u1950-\u19df\uaa80-\uaadf]")
 #: Phrases of page furniture, lower case.
 BOILERPLATE = (
     "all rights reserved", "cookie policy", "enable javascript", "forgot your password", "log in", "privacy policy",
@@ -72,7 +84,7 @@ def line_fault(line: str, words: list[str]) -> str | None:
         return "repetition"
     if n <= 30 and any(phrase in line.lower() for phrase in BOILERPLATE):
         return "boilerplate"
-    if n >= 5 and not any(word.endswith(SENTENCE_ENDS) for word in words):
+    if n >= 5 and not any(word[-1] in SENTENCE_ENDS for word in words) and 2 * sum(map(bool, map(UNPUNCTUATED.search, words))) <= n:
         return "punctuation"
     return None
 

@@ -42,3 +42,10 @@ def test_verdicts(spark):
     assert {r.doc_id: r.kept for r in got} == {i: want for i, (_, want) in rows.items()}
     assert next(r for r in got if r.doc_id == 2).cleaned == text
     assert quality.quality_report(docs.limit(0)).count() == 0
+
+
+def test_sentences_of_other_scripts_are_punctuated():
+    fault = lambda line: quality.line_fault(line, line.split())
+    for line in ("नदी का पानी आज बहुत ऊँचा है।", "کیا آج دریا کا پانی اونچا ہے؟", "آج دریا کا پانی بہت اونچا ہے۔", "วันนี้ น้ำ ใน แม่น้ำ สูง มาก"):
+        assert fault(line) is None, line
+    assert fault("नदी का पानी आज बहुत ऊँचा है") == fault("the water is high today") == "punctuation"
