@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_layer
-from . import byte_bpe, embedding_dedup, jaccard_join, main_text, mixing, neural_lm, quality, secrets, token_files
+from . import byte_bpe, embedding_dedup, jaccard_join, main_text, mixing, neural_lm, quality, secrets, token_files, url_reputation
 from . import toxicity as toxic
 
 
@@ -68,3 +68,15 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     return main_text.extract_main_text(read_layer(spark, data_dir, "pages"))
+
+
+#: Verdicts that are settled by hand: a host with all below it, and the start of the path.
+URL_RULES = (
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url: by the rules, else by its host's reputation."""
+    pages = read_layer(spark, data_dir, "pages", ["page_id", "url"])
+    return url_reputation.judged_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "risk", "risk_bound")
