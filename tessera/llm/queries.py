@@ -10,9 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_layer
-from . import byte_bpe, embedding_dedup, jaccard_join, main_text, mixing, neural_lm, quality, secrets, token_files, url_reputation
+from . import byte_bpe, embedding_dedup, jaccard_join, main_text, merkle_manifest, mixing, neural_lm, quality, secrets, token_files, url_reputation
 from . import toxicity as toxic
 
 
@@ -80,3 +81,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its url: by the rules, else by its host's reputation."""
     pages = read_layer(spark, data_dir, "pages", ["page_id", "url"])
     return url_reputation.judged_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "risk", "risk_bound")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, held against a copy in which every seventh id's length is off by one."""
+    docs = read_layer(spark, data_dir, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    off = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0).cast("long")
+    found = {"n_chars": F.col("n_chars").cast("long") + F.coalesce(off, F.lit(0))}
+    return merkle_manifest.merkle_manifest(docs, docs.columns, key="doc_id", group="lang", found=found)
