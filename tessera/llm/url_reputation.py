@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import staged
+
 #: The least and greatest correlation of outcomes within a group: a prior then
 #: weighs as much as 999 pages at most, and as much as 0.001 at least.
 CORRELATION = (0.001, 0.999)
@@ -67,8 +69,8 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return rule, verdict
 
 
-def _correlation(members: DataFrame, group: str) -> Column:
-    """How alike the outcomes of one member are, beyond its group's share; a scalar.
+def _correlation(members: DataFrame, group: str) -> float:
+    """How alike the outcomes of one member are, beyond its group's share.
 
     With correlation c, a member's bad pages vary by n p (1 - p) (1 + (n - 1) c);
     c solves this for the sum over all members of all groups. As p comes from
@@ -77,10 +79,9 @@ def _correlation(members: DataFrame, group: str) -> Column:
     members = members.where("known > 0")
     shares = members.groupBy(group).agg(((F.sum("bad") + 0.5) / (F.sum("known") + 1)).alias("_p"), F.count("*").alias("_n")).where("_n > 1")
     spread = F.col("_p") * (1 - F.col("_p"))
-    sums = members.join(shares, group).agg(
-        F.sum(F.pow(bad - known * F.col("_p"), 2) * F.col("_n") / (F.col("_n") - 1) - known * spread).alias("more"), F.sum(known * (known - 1) * spread).alias("pairs"))
-    c = F.coalesce(F.when(F.col("pairs") > 0, F.col("more") / F.col("pairs")), F.lit(0.1))
-    return sums.select(F.least(F.greatest(c, F.lit(CORRELATION[0])), F.lit(CORRELATION[1]))).scalar()
+    more, pairs = members.join(shares, group).agg(
+        F.sum(F.pow(bad - known * F.col("_p"), 2) * F.col("_n") / (F.col("_n") - 1) - known * spread), F.sum(known * (known - 1) * spread)).first()
+    return min(max(more / pairs if pairs else 0.1, CORRELATION[0]), CORRELATION[1])
 
 
 def host_reputation(outcomes: DataFrame, long_suffixes: Sequence[str] = (), deviations: float = 3.0) -> DataFrame:
@@ -95,21 +96,23 @@ def host_reputation(outcomes: DataFrame, long_suffixes: Sequence[str] = (), devi
     level = outcomes.groupBy("host").agg(
         F.count("bad").cast("double").alias("known"), F.coalesce(F.sum(F.col("bad").cast("double")), F.lit(0.0)).alias("bad"))
     levels = []
-    for key, group, name in (("host", "domain", domain), ("domain", "suffix", suffix), ("suffix", "world", F.lit(0))):
-        level = level.withColumn(group, name)
-        level = level.withColumn("alike", _correlation(level, group))
-        levels.append((key, group, level))
-        once = 1 / (1 + (F.col("known") - 1) * F.col("alike"))  # pages of one member tell less about the group than as many members would
+    for key, group, name in (("host", "domain", domain), ("domain", "suffix", suffix), ("suffix", "world", F.lit("all"))):
+        level = staged(level.withColumn(group, name), key)
+        alike = _correlation(level, group)
+        levels.append((key, group, level, 1 / alike - 1))
+        once = 1 / (1 + (F.col("known") - 1) * alike)  # pages of one member tell less about the group than as many members would
         level = level.groupBy(group).agg(F.sum(F.col("known") * once).alias("known"), F.sum(F.col("bad") * once).alias("bad"))
 
-    share = (F.col("bad") + 0.5) / (F.col("known") + 1)
-    prior = level.select("world", share.alias("prior"), (share * (1 - share) / (F.col("known") + 2)).alias("doubt"))
-    for key, group, level in reversed(levels):
-        weight = 1 / F.col("alike") - 1
+    _, known, bad = level.first() or ("all", 0.0, 0.0)
+    share = (bad + 0.5) / (known + 1)
+    prior, doubt = F.lit(share), F.lit(share * (1 - share) / (known + 2))
+    groups = None
+    for key, group, level, weight in reversed(levels):
         total = F.col("known") + weight
-        rated = (level.join(prior, group).withColumn("risk", (F.col("bad") + weight * F.col("prior")) / total)
-                 .withColumn("variance", F.col("risk") * (1 - F.col("risk")) / (total + 1) + F.pow(weight / total, 2) * F.col("doubt")))
-        prior = rated.select(key, F.col("risk").alias("prior"), F.col("variance").alias("doubt"))
+        rated = ((level if groups is None else level.join(groups, group)).withColumn("risk", (F.col("bad") + weight * prior) / total)
+                 .withColumn("variance", F.col("risk") * (1 - F.col("risk")) / (total + 1) + F.pow(weight / total, 2) * doubt))
+        groups = rated.select(key, F.col("risk").alias("prior"), F.col("variance").alias("doubt"))
+        prior, doubt = F.col("prior"), F.col("doubt")
     return rated.select("host", F.col("known").cast("long").alias("known"), "risk", (F.col("risk") - deviations * F.sqrt("variance")).alias("risk_bound"))
 
 
