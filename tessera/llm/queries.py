@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_layer
-from . import byte_bpe, embedding_dedup, jaccard_join, main_text, merkle_manifest, mixing, neural_lm, quality, secrets, token_files, url_reputation
+from . import byte_bpe, collocations, embedding_dedup, jaccard_join, main_text, merkle_manifest, mixing, neural_lm, quality, secrets, token_files, url_reputation
 from . import toxicity as toxic
 
 
@@ -89,3 +89,8 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     off = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0).cast("long")
     found = {"n_chars": F.col("n_chars").cast("long") + F.coalesce(off, F.lit(0))}
     return merkle_manifest.merkle_manifest(docs, docs.columns, key="doc_id", group="lang", found=found)
+
+
+def best_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best collocations of each language of the documents."""
+    return collocations.collocations(read_layer(spark, data_dir, "documents", ["lang", "text"]))
