@@ -14,8 +14,8 @@ promising first:
   only for languages whose best phrases are not all known yet. A language is
   settled when enough phrases score at least as high as all bounds left.
 
-Texts are counted in tasks that keep sums of bounded size and pass them on.
-They learn what to count from a bitmap of hashes, the same few megabytes for any
+Texts are counted in tasks, which number their words and count whole arrays of
+numbers at a time. They learn what to count from a bitmap of hashes, the same few megabytes for any
 corpus; it may let a phrase through that is not wanted, which exact joins on
 the sums remove. Ranks that decide how far a round goes come from histograms of
 scores, so no language is ever sorted as a whole.
@@ -27,13 +27,12 @@ rows count once each.
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Iterator
-from itertools import compress
-from operator import and_, or_
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,34 +43,25 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(BREAKS + string.ascii_uppercase.encode(), b"." * len(BREAKS) + string.ascii_lowercase.encode())
 #: Hashes of phrases to grow; a power of two, as Spark's bitmaps hold 32,768 bits each.
 MARKS = 2 ** 25
-#: Counts that a task holds before it passes them on, and bytes of text that it takes at a time.
-HELD, CHUNK = 500_000, 1 << 20
+#: Words that a task counts at once, and bytes of text that it takes at a time.
+BLOCK, CHUNK = 1_000_000, 1 << 20
 #: What a mark stands for: the phrase is to be grown by a word behind it, or one before it.
 BEHIND, BEFORE = 1, 2
 ONE = 1_000_000
 
 
-def mark(kind: int, lang: bytes, phrase: bytes) -> int:
-    return crc32(b"%d %b %b" % (kind, lang, phrase)) % MARKS
+class Vocabulary(dict):
+    """Numbers for words as they come up, and their hashes; 0 is the end of a run."""
 
+    def __init__(self):
+        super().__init__({b".": 0})
+        self.words, self.hashes = [b"."], [0]
 
-class Marks(dict):
-    """Which marks a phrase has, looked up in the bitmap when first asked for."""
-
-    def __init__(self, bitmap: bytes, lang: bytes):
-        super().__init__()
-        self.bitmap, self.lang = bitmap, lang
-
-    def __missing__(self, words: bytes | tuple[bytes, bytes]) -> int:
-        phrase = words if isinstance(words, bytes) else b" ".join(words)
-        found = 0
-        if b"." not in phrase:
-            for kind in (BEHIND, BEFORE):
-                at = mark(kind, self.lang, phrase)
-                found |= kind * (self.bitmap[at >> 3] >> (at & 7) & 1)
-        if len(self) < HELD:
-            self[words] = found
-        return found
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self.words)
+        self.words.append(word)
+        self.hashes.append(crc32(word))
+        return number
 
 
 def word_runs(text: bytes) -> Iterator[list[bytes]]:
@@ -83,72 +73,99 @@ def word_runs(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def phrases(words: list[bytes], length: int, marks: Marks) -> Iterator:
-    """The phrases of ``length`` words that are worth counting."""
-    if length == 1:
-        return iter(words)
-    if length == 2:  # both words are frequent
-        known = list(map(marks.__getitem__, words))
-        return compress(zip(words, words[1:]), map(and_, known, known[1:]))
-    pairs = list(zip(words, words[1:]))
-    known = list(map(marks.__getitem__, pairs))
-    return compress(zip(pairs, words[2:]), map(or_, map(BEHIND.__and__, known), map(BEFORE.__and__, known[1:])))
+def _marked(bitmap: np.ndarray, lang: bytes, kind: int, *words: np.ndarray) -> np.ndarray:
+    """Whether phrases, given by the hashes of their words, have a mark."""
+    at = np.int64(crc32(lang) + kind)
+    for word in words:
+        at = at * 31 + word
+    at = at % MARKS
+    return (bitmap[at >> 3] >> (at & 7) & 1).astype(bool)
 
 
-def _joined(length: int, phrase) -> bytes:
-    return phrase if length == 1 else b" ".join(phrase if length == 2 else (*phrase[0], phrase[1]))
+def bitmap_of(marked: DataFrame) -> bytes:
+    """The marks of all rows (``kind``, ``lang`` and ``phrase``, of two words at most) as bits: ``MARKS`` of them, however many rows there are."""
+    crc = lambda text: F.crc32(text.cast("binary"))
+    at = crc(F.col("lang")) + F.col("kind")
+    one = at * 31 + crc(_words("phrase", 1))
+    at = F.when(F.col("phrase") == "", at).when(F.instr("phrase", " ") == 0, one).otherwise(one * 31 + crc(_words("phrase", -1))) % MARKS
+    rows = (marked.select(F.bitmap_bucket_number(at + 1).alias("part"), F.bitmap_bit_position(at + 1).alias("bit"))
+            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    out = bytearray(MARKS // 8)
+    for row in rows:
+        start = (row["part"] - 1) * len(row["bits"])
+        out[start:start + len(row["bits"])] = row["bits"]
+    return bytes(out)
 
 
-def phrase_counts(docs: DataFrame, length: int, bitmap: bytes | None = None) -> DataFrame:
+def count_block(numbers: np.ndarray, vocabulary: Vocabulary, length: int, lang: bytes, bitmap: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The phrases of ``length`` words that are worth counting, and how often they occur."""
+    words = [numbers[i:len(numbers) - length + 1 + i].astype(np.int64) for i in range(length)]
+    wanted = np.logical_and.reduce([w > 0 for w in words])
+    hashes = np.array(vocabulary.hashes)
+    if length == 2:  # both words are frequent
+        frequent = _marked(bitmap, lang, BEHIND, hashes)
+        wanted &= frequent[words[0]] & frequent[words[1]]
+    elif length == 3:
+        x, y, z = (hashes[w] for w in words)
+        wanted &= _marked(bitmap, lang, BEHIND, x, y) | _marked(bitmap, lang, BEFORE, y, z)
+    codes, *rest = (w[wanted] for w in words)
+    if rest:
+        codes = codes << 32 | rest[0]
+    if length == 3:  # three numbers do not fit into one: the first two become their place among all pairs
+        starts, codes = np.unique(codes, return_inverse=True)
+        codes = codes << 32 | rest[1]
+    codes, times = np.unique(codes, return_counts=True)
+    known = pa.array(vocabulary.words, pa.binary())
+    for i in range(0, len(codes), 100_000):
+        part = codes[i:i + 100_000]
+        columns = [part]
+        if length > 1:
+            columns = [part >> 32, part & 0xFFFFFFFF]
+        if length == 3:
+            first = starts[columns[0]]
+            columns = [first >> 32, first & 0xFFFFFFFF, columns[1]]
+        phrase = [known.take(pa.array(c)) for c in columns]
+        yield (pc.binary_join_element_wise(*phrase, b" ") if length > 1 else phrase[0]), times[i:i + 100_000]
+
+
+def phrase_counts(docs: DataFrame, length: int, bitmap: bytes = b"") -> DataFrame:
     """``lang``, ``phrase`` and ``a``, how often it occurs. Phrases of one word have the empty phrase beside them, for all words."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(bitmap or b"")
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[bytes, Counter] = {}
-        marks: dict[bytes, Marks] = {}
+        marks = np.frombuffer(shared.value, np.uint8)
+        vocabulary, blocks, held = Vocabulary(), {}, 0
 
-        def passed_on() -> Iterator[pa.RecordBatch]:
-            for lang, found in counts.items():
-                rows = [(p, n) for key, n in found.items() if b"." not in (p := _joined(length, key))]
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, numbers in blocks.items():
+                block = np.concatenate(numbers)
+                found = count_block(block, vocabulary, length, lang, marks)
                 if length == 1:
-                    rows.append((b"", sum(n for _, n in rows)))
-                for i in range(0, len(rows), 50_000):
-                    part, times = zip(*rows[i:i + 50_000])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(part), pa.binary()).cast(pa.string()), pa.array(part, pa.binary()).cast(pa.string()), pa.array(times, pa.int64())],
-                        ["lang", "phrase", "a"])
-            counts.clear()
+                    yield row_batch(lang, pa.array([b""], pa.binary()), [np.count_nonzero(block)])
+                yield from (row_batch(lang, *part) for part in found)
+
+        def row_batch(lang: bytes, phrase: pa.Array, times) -> pa.RecordBatch:
+            langs = pa.array([lang], pa.binary()).take(pa.array(np.zeros(len(phrase), np.int8)))
+            return pa.RecordBatch.from_arrays([langs.cast(pa.string()), phrase.cast(pa.string()), pa.array(times, pa.int64())], ["lang", "phrase", "a"])
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").cast(pa.binary()), batch.column("text").cast(pa.large_binary())):
                 lang = lang.as_py()
-                if lang not in marks:
-                    marks[lang] = Marks(shared.value, lang)
-                if length == 3 and not marks[lang][b""]:
+                if length == 3 and not _marked(marks, lang, BEHIND):
                     continue  # the language is settled
                 for words in word_runs(text.as_py()):
-                    counts.setdefault(lang, Counter()).update(phrases(words, length, marks[lang]))
-                    if sum(map(len, counts.values())) > HELD:
-                        yield from passed_on()
-        yield from passed_on()
+                    numbers = np.fromiter(map(vocabulary.__getitem__, words), np.int32, len(words))
+                    blocks.setdefault(lang, []).extend((numbers, np.zeros(1, np.int32)))
+                    held += len(words)
+                    if held > BLOCK:
+                        yield from counted()
+                        vocabulary, blocks, held = Vocabulary(), {}, 0
+        yield from counted()
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(run, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
-def bitmap_of(marked: DataFrame) -> bytes:
-    """The marks of all rows (``kind``, ``lang``, ``phrase``) as bits: ``MARKS`` of them, however many rows there are."""
-    at = F.crc32(F.concat_ws(" ", F.col("kind").cast("string"), "lang", "phrase").cast("binary")) % MARKS
-    rows = (marked.select(F.bitmap_bucket_number(at + 1).alias("part"), F.bitmap_bit_position(at + 1).alias("bit"))
-            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    out = bytearray(MARKS // 8)
-    for row in rows:
-        start = (row["part"] - 1) * len(row["bits"])
-        out[start:start + len(row["bits"])] = row["bits"]
-    return bytes(out)
-
-
 def _whole(x: Column) -> Column:
     return x.cast("decimal(19,0)")
 
@@ -165,8 +182,7 @@ def _words(phrase: str, n: int) -> Column:
 
 def _scored_pairs(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """Pairs with their counts, their ``score``, and ``bound``, the most that a phrase which starts with them can score."""
-    both = F.explode(F.array(F.lit(BEHIND), F.lit(BEFORE))).alias("kind")
-    pairs = phrase_counts(docs, 2, bitmap_of(words.select("lang", "phrase", both))).where(F.col("a") >= least)
+    pairs = phrase_counts(docs, 2, bitmap_of(words.select("lang", "phrase", F.lit(BEHIND).alias("kind")))).where(F.col("a") >= least)
     first = words.select("lang", F.col("phrase").alias("_first"), F.col("a").alias("l"))
     last = words.select("lang", F.col("phrase").alias("_last"), F.col("a").alias("r"))
     pairs = (pairs.withColumn("_first", _words("phrase", 1)).withColumn("_last", _words("phrase", -1))
