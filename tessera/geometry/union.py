@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from .validity import _candidate_pairs
+from .pairs import close_segments
 
 
 def _edges(polys: list) -> tuple[np.ndarray, np.ndarray]:
@@ -30,9 +30,10 @@ def _edges(polys: list) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _crossing_xs(s: np.ndarray) -> np.ndarray:
-    ii, jj = _candidate_pairs(s, None)
-    if not len(ii):
+    found = list(close_segments(s))
+    if not found:
         return np.zeros(0)
+    ii, jj = map(np.concatenate, zip(*found))
     a, b = s[ii], s[jj]
     d1x, d1y = a[:, 2] - a[:, 0], a[:, 3] - a[:, 1]
     d2x, d2y = b[:, 2] - b[:, 0], b[:, 3] - b[:, 1]

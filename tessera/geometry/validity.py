@@ -7,22 +7,23 @@ one: ``null`` (no bytes), ``malformed`` (bytes do not parse), ``empty``
 
 Polygon rules: finite coordinates; closed rings of at least four points
 with three distinct ones; simple rings (no self-crossing or self-touch);
-rings of one polygon meet in at most one point and never cross; holes lie
-inside the shell and not inside each other. Multi-polygon parts must not
-cross or overlap. Lines need at least two distinct points per part.
-
-Segment pairs are found with a sort-and-sweep on x extents, so long rings
-do not cost a quadratic number of tests.
+rings never cross and touch in single points only; holes lie inside the shell
+and not inside each other; the interior is in one piece. Touching rings can cut
+it: rings and the points where they meet form a graph, and a closed way in that
+graph fences something off. Multi-polygon parts must not cross or overlap. Lines
+need at least two distinct points per part.
+
+All segments of a shape are compared in one pass over the pairs that come
+close to each other, and rings are nested by one ray from each.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+from .pairs import above, close_segments, segments
 from .wkb import Geometry, try_decode
 
-EPS = 0.0
-
 
 def _dedupe(ring: np.ndarray) -> np.ndarray:
     if len(ring) < 2:
@@ -32,71 +33,10 @@ def _dedupe(ring: np.ndarray) -> np.ndarray:
     return ring[keep]
 
 
-def _segments(ring: np.ndarray) -> np.ndarray:
-    return np.hstack([ring[:-1], ring[1:]])
-
-
 def _orient(ax, ay, bx, by, cx, cy):
     return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 
 
-SMALL_PAIRS = 4096
-
-
-def _all_pairs(sa: np.ndarray, sb: np.ndarray, same: bool):
-    """Bounding-box-overlapping pairs from one broadcast comparison (small
-    inputs): only close pairs are returned, not every pair."""
-    axmin, axmax = np.minimum(sa[:, 0], sa[:, 2]), np.maximum(sa[:, 0], sa[:, 2])
-    aymin, aymax = np.minimum(sa[:, 1], sa[:, 3]), np.maximum(sa[:, 1], sa[:, 3])
-    bxmin, bxmax = np.minimum(sb[:, 0], sb[:, 2]), np.maximum(sb[:, 0], sb[:, 2])
-    bymin, bymax = np.minimum(sb[:, 1], sb[:, 3]), np.maximum(sb[:, 1], sb[:, 3])
-    m = ((axmax[:, None] >= bxmin[None, :]) & (bxmax[None, :] >= axmin[:, None])
-         & (aymax[:, None] >= bymin[None, :]) & (bymax[None, :] >= aymin[:, None]))
-    if same:
-        m &= np.triu(np.ones(m.shape, dtype=bool), 1)
-    ii, jj = np.nonzero(m)
-    return ii, jj
-
-
-def _candidate_pairs(sa: np.ndarray, sb: np.ndarray | None):
-    """Index pairs (i, j) of segments whose bounding boxes overlap.
-
-    With ``sb`` None, pairs are taken within ``sa`` with i < j.
-    """
-    same = sb is None
-    if same:
-        sb = sa
-    if len(sa) * len(sb) <= SMALL_PAIRS:
-        return _all_pairs(sa, sb, same)
-    axmin = np.minimum(sa[:, 0], sa[:, 2])
-    axmax = np.maximum(sa[:, 0], sa[:, 2])
-    bxmin = np.minimum(sb[:, 0], sb[:, 2])
-    bxmax = np.maximum(sb[:, 0], sb[:, 2])
-    order = np.argsort(bxmin, kind="stable")
-    sorted_min = bxmin[order]
-    # every b segment whose xmin <= a.xmax is a candidate; xmax filter below
-    hi = np.searchsorted(sorted_min, axmax, side="right")
-    counts = hi
-    total = int(counts.sum())
-    if total == 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    ii = np.repeat(np.arange(len(sa)), counts)
-    starts = np.repeat(np.cumsum(counts) - counts, counts)
-    jj = order[np.arange(total) - starts]
-    m = bxmax[jj] >= axmin[ii]
-    ii, jj = ii[m], jj[m]
-    aymin = np.minimum(sa[ii, 1], sa[ii, 3])
-    aymax = np.maximum(sa[ii, 1], sa[ii, 3])
-    bymin = np.minimum(sb[jj, 1], sb[jj, 3])
-    bymax = np.maximum(sb[jj, 1], sb[jj, 3])
-    m = (bymax >= aymin) & (bymin <= aymax)
-    ii, jj = ii[m], jj[m]
-    if same:
-        m = ii < jj
-        ii, jj = ii[m], jj[m]
-    return ii, jj
-
-
 def _classify(sa, sb, ii, jj):
     """For candidate pairs return (intersects, proper, collinear_overlap)."""
     a, b = sa[ii], sb[jj]
@@ -104,7 +44,7 @@ def _classify(sa, sb, ii, jj):
     d2 = _orient(b[:, 0], b[:, 1], b[:, 2], b[:, 3], a[:, 2], a[:, 3])
     d3 = _orient(a[:, 0], a[:, 1], a[:, 2], a[:, 3], b[:, 0], b[:, 1])
     d4 = _orient(a[:, 0], a[:, 1], a[:, 2], a[:, 3], b[:, 2], b[:, 3])
-    proper = (d1 * d2 < 0) & (d3 * d4 < 0)
+    proper = (np.sign(d1) * np.sign(d2) < 0) & (np.sign(d3) * np.sign(d4) < 0)
     collinear = (d1 == 0) & (d2 == 0)
     # touching: an endpoint of one lies on the other (bbox already overlaps)
     def on_seg(px, py, s, d):
@@ -131,46 +71,6 @@ def _classify(sa, sb, ii, jj):
     return proper | touch, proper, overlap, (t1, t2, t3, t4)
 
 
-def _ring_is_simple(ring: np.ndarray) -> bool:
-    segs = _segments(ring)
-    n = len(segs)
-    ii, jj = _candidate_pairs(segs, None)
-    if len(ii) == 0:
-        return True
-    hit, proper, overlap, _ = _classify(segs, segs, ii, jj)
-    adjacent = (jj == ii + 1) | ((ii == 0) & (jj == n - 1))
-    if np.any(overlap):
-        return False
-    if np.any(proper):
-        return False
-    return not np.any(hit & ~adjacent)
-
-
-def _touch_points(sa, sb, ii, jj, flags):
-    t1, t2, t3, t4 = flags
-    pts = [sa[ii[t1], 0:2], sa[ii[t2], 2:4], sb[jj[t3], 0:2], sb[jj[t4], 2:4]]
-    allp = np.concatenate(pts) if pts else np.zeros((0, 2))
-    if len(allp) == 0:
-        return 0
-    return len(np.unique(allp, axis=0))
-
-
-def _rings_meet_ok(r1: np.ndarray, r2: np.ndarray) -> bool:
-    """Two rings may touch in at most one point and never cross."""
-    s1, s2 = _segments(r1), _segments(r2)
-    ii, jj = _candidate_pairs(s1, s2)
-    if len(ii) == 0:
-        return True
-    hit, proper, overlap, flags = _classify(s1, s2, ii, jj)
-    if np.any(proper) or np.any(overlap):
-        return False
-    if not np.any(hit):
-        return True
-    sel = hit
-    flags = tuple(f & sel for f in flags)
-    return _touch_points(s1, s2, ii, jj, flags) <= 1
-
-
 def point_in_ring(px: np.ndarray, py: np.ndarray, ring: np.ndarray):
     """Return (inside, on_boundary) arrays for points against one closed ring."""
     x0, y0 = ring[:-1, 0], ring[:-1, 1]
@@ -189,82 +89,90 @@ def point_in_ring(px: np.ndarray, py: np.ndarray, ring: np.ndarray):
     return inside & ~on_b, on_b
 
 
-def _ring_strictly_inside_count(ring: np.ndarray, other: np.ndarray):
-    inside, on = point_in_ring(ring[:-1, 0], ring[:-1, 1], other)
-    return int(inside.sum()), int((~inside & ~on).sum())
+def _closed_way(meetings: set[tuple[int, tuple[float, float]]]) -> bool:
+    """Whether rings and meeting points, linked where a ring has a point, form a cycle."""
+    group: dict = {}
 
+    def top(x):
+        while group.setdefault(x, x) != x:
+            group[x] = x = group[group[x]]
+        return x
 
-def polygon_reason(rings: list) -> str | None:
-    """Reason a single polygon (list of rings) is not valid, or None."""
-    for ring in rings:
-        if not np.all(np.isfinite(ring)):
-            return "invalid"
-    for ring in rings:
-        if len(ring) < 2 or np.any(ring[0] != ring[-1]):
-            return "unclosed"
-    clean = []
-    for ring in rings:
-        d = _dedupe(ring)
-        if len(d) < 4:
-            return "invalid"
-        clean.append(d)
-    for ring in clean:
-        if not _ring_is_simple(ring):
-            return "invalid"
-    if ring_area(clean[0]) == 0.0:
-        return "invalid"
-    shell = clean[0]
-    holes = clean[1:]
-    for h in holes:
-        if not _rings_meet_ok(shell, h):
-            return "invalid"
-        _, outside = _ring_strictly_inside_count(h, shell)
-        if outside:
-            return "invalid"
-    for i in range(len(holes)):
-        for j in range(i + 1, len(holes)):
-            if not _rings_meet_ok(holes[i], holes[j]):
-                return "invalid"
-            a_in, _ = _ring_strictly_inside_count(holes[i], holes[j])
-            b_in, _ = _ring_strictly_inside_count(holes[j], holes[i])
-            if a_in or b_in:
-                return "invalid"
-    return None
+    for ring, point in meetings:
+        a, b = top(ring), top(point)
+        if a == b:
+            return True
+        group[a] = b
+    return False
 
 
-def _point_in_polygon(px, py, rings) -> np.ndarray:
-    inside, _ = point_in_ring(px, py, rings[0])
-    for h in rings[1:]:
-        hin, hon = point_in_ring(px, py, h)
-        inside &= ~(hin | hon)
-    return inside
+def _free_point(ring: np.ndarray, taken: set[tuple[float, float]]) -> np.ndarray:
+    """A point of the ring where no other ring touches it."""
+    for points in (ring[:-1], (ring[:-1] + ring[1:]) / 2, (3 * ring[:-1] + ring[1:]) / 4):
+        for p in points:
+            if tuple(p.tolist()) not in taken:
+                return p
+    return ring[0]
 
 
-def multipolygon_reason(polys: list) -> str | None:
-    # an unclosed ring anywhere outranks every other rule
+def _containing(rings: list, segs: np.ndarray, of: np.ndarray, touched: dict) -> set[tuple[int, int]]:
+    """Pairs of a ring and a ring that contains it."""
+    points = np.array([_free_point(r, touched.get(k, set())) for k, r in enumerate(rings)])
+    crossed = [np.unique(i * len(rings) + of[j], return_counts=True) for i, j in above(points[:, 0], points[:, 1], segs)]
+    times: dict[int, int] = {}
+    for keys, counts in crossed:
+        for key, count in zip(keys.tolist(), counts.tolist()):
+            times[key] = times.get(key, 0) + count
+    return {divmod(key, len(rings)) for key, count in times.items() if count % 2 and key // len(rings) != key % len(rings)}
+
+
+def areal_reason(polys: list) -> str | None:
+    """Reason polygons (lists of rings, the shell first) are not valid, or None."""
     for rings in polys:
         for ring in rings:
             if len(ring) < 2 or np.any(ring[0] != ring[-1]):
                 return "unclosed"
-    for rings in polys:
-        r = polygon_reason(rings)
-        if r:
-            return r
-    if len(polys) < 2:
+    rings = [_dedupe(ring) for rings in polys for ring in rings]
+    if any(len(r) < 4 or not np.isfinite(r).all() for r in rings):
+        return "invalid"
+    part = np.repeat(np.arange(len(polys)), [len(p) for p in polys])
+    shell = np.concatenate([[True], part[1:] != part[:-1]])
+
+    segs = np.vstack([segments(r) for r in rings])
+    sizes = np.array([len(r) - 1 for r in rings])
+    of = np.repeat(np.arange(len(rings)), sizes)
+    first = np.cumsum(sizes) - sizes
+    meetings: dict[int, set] = {}
+    touched: dict[int, set] = {}
+    for i, j in close_segments(segs):
+        hit, proper, overlap, ends = _classify(segs, segs, i, j)
+        if np.any(proper) or np.any(overlap):
+            return "invalid"
+        own = of[i] == of[j]
+        neighbours = own & ((j == i + 1) | ((i == first[of[i]]) & (j == i + sizes[of[i]] - 1)))
+        if np.any(hit & own & ~neighbours):
+            return "invalid"
+        for k in np.nonzero(hit & ~own)[0].tolist():
+            a, b = segs[i[k]], segs[j[k]]
+            x, y = next(p for p, at in zip((a[:2], a[2:], b[:2], b[2:]), ends) if at[k]).tolist()
+            for ring in (int(of[i[k]]), int(of[j[k]])):
+                touched.setdefault(ring, set()).add((x, y))
+                if part[of[i[k]]] == part[of[j[k]]]:
+                    meetings.setdefault(int(part[ring]), set()).add((ring, (x, y)))
+    if any(map(_closed_way, meetings.values())):
+        return "invalid"
+    if len(rings) == 1:
         return None
-    shells = [_dedupe(p[0]) for p in polys]
-    for i in range(len(polys)):
-        for j in range(i + 1, len(polys)):
-            s1, s2 = _segments(shells[i]), _segments(shells[j])
-            ii, jj = _candidate_pairs(s1, s2)
-            if len(ii):
-                _, proper, overlap, _ = _classify(s1, s2, ii, jj)
-                if np.any(proper) or np.any(overlap):
-                    return "invalid"
-            if np.any(_point_in_polygon(shells[i][:-1, 0], shells[i][:-1, 1], polys[j])):
-                return "invalid"
-            if np.any(_point_in_polygon(shells[j][:-1, 0], shells[j][:-1, 1], polys[i])):
-                return "invalid"
+    within: dict[int, list[int]] = {}
+    for inner, outer in _containing(rings, segs, of, touched):
+        within.setdefault(inner, []).append(outer)
+    for ring in range(len(rings)):
+        outer = np.array(within.get(ring, []), dtype=np.int64)
+        own = outer[part[outer] == part[ring]]
+        if (len(own) if shell[ring] else len(own) != 1 or not shell[own[0]]):
+            return "invalid"
+        if shell[ring] and np.any(np.bincount(part[outer]) % 2):  # inside another part and not in a hole of it
+            return "invalid"
     return None
 
 
@@ -282,7 +190,7 @@ def geometry_reason(g: Geometry) -> str | None:
     if g.is_empty:
         return "empty"
     if g.kind in ("Polygon", "MultiPolygon"):
-        return multipolygon_reason(g.parts)
+        return areal_reason(g.parts)
     if g.kind in ("LineString", "MultiLineString"):
         return line_reason(g.parts)
     for p in g.parts:
