@@ -1,12 +1,14 @@
-"""Polygon and line clipping against convex cells.
+"""Cutting polygons to convex cells, with valid polygons as the result.
 
-Polygons are clipped ring by ring against half-planes (Sutherland-Hodgman).
-Clipping every ring of a polygon against a convex cell and adding the signed
-ring areas gives the exact area of the intersection, also for concave shells
-and holes; the clipped rings may contain zero-width slivers along the cell
-border, which carry no area.
+A region is a list of closed rings whose inside lies to their left: shells run
+counter-clockwise and holes clockwise. Cutting it at a line walks the rings from
+where they enter the kept side to where they leave it. Along the line, the
+region lies between one point of leaving and one of entering; these pairs are
+joined, so a shape that a cell cuts into pieces becomes several rings with
+nothing between them. Points on the line count as beyond it. Where two of them
+coincide, the way they come from decides their order.
 
-Each half-plane pass is vectorised over the ring's edges with numpy.
+Signed ring areas add up to the region's area.
 """
 
 from __future__ import annotations
@@ -15,102 +17,144 @@ import math
 
 import numpy as np
 
-from .validity import ring_area
-
-
-def clip_ring_halfplane(ring: np.ndarray, a: float, b: float, c: float) -> np.ndarray:
-    """Keep the part of a closed ring where ``a*x + b*y <= c``."""
-    if len(ring) < 4:
-        return ring[:0]
-    p = ring[:-1]
-    q = ring[1:]
-    sp = a * p[:, 0] + b * p[:, 1] - c
-    sq = a * q[:, 0] + b * q[:, 1] - c
-    pin = sp <= 0
-    qin = sq <= 0
-    if pin.all():
-        return ring
-    if not (pin | qin).any():
-        return ring[:0]
-    cross = pin != qin
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        t = sp / (sp - sq)
-        ix = p[:, 0] + t * (q[:, 0] - p[:, 0])
-        iy = p[:, 1] + t * (q[:, 1] - p[:, 1])
-    n = len(p)
-    # for edge i emit its start if inside, then the crossing point if any
-    out = np.empty((2 * n, 2))
-    keep = np.zeros(2 * n, dtype=bool)
-    out[0::2] = p
-    keep[0::2] = pin
-    out[1::2, 0] = ix
-    out[1::2, 1] = iy
-    keep[1::2] = cross
-    pts = out[keep]
-    if len(pts) < 3:
-        return ring[:0]
-    return np.vstack([pts, pts[:1]])
-
-
-def clip_ring_box(ring: np.ndarray, x0: float, y0: float, x1: float, y1: float) -> np.ndarray:
-    """Clip to a box; infinite sides are skipped."""
-    r = ring
-    for a, b, c in ((-1.0, 0.0, -x0), (1.0, 0.0, x1), (0.0, -1.0, -y0), (0.0, 1.0, y1)):
-        if math.isinf(c):
-            continue
-        r = clip_ring_halfplane(r, a, b, c)
-        if len(r) < 4:
-            return r
-    return r
-
-
-def clip_polygon_box(rings: list, x0, y0, x1, y1) -> list:
-    """Clip a polygon's rings to an axis-aligned box; drops emptied rings.
-
-    An emptied shell empties the polygon.
-    """
-    out = []
-    for i, ring in enumerate(rings):
-        r = clip_ring_box(ring, x0, y0, x1, y1)
-        if len(r) < 4:
-            if i == 0:
-                return []
+from .pairs import close_segments, segments
+from .validity import point_in_ring, ring_area, touching_ends
+
+
+def _with_meeting_points(rings: list) -> list:
+    """``rings`` with a point of their own wherever another ring touches one of their sides."""
+    segs = np.vstack([segments(r) for r in rings])
+    of = np.repeat(np.arange(len(rings)), [len(r) - 1 for r in rings])
+    first = np.searchsorted(of, np.arange(len(rings)))
+    new: dict[int, list] = {}
+    for i, j in close_segments(segs):
+        i, j = i[of[i] != of[j]], j[of[i] != of[j]]
+        for point, side, at in zip((segs[i, :2], segs[i, 2:], segs[j, :2], segs[j, 2:]), (j, j, i, i), touching_ends(segs, segs, i, j)):
+            for p, k in zip(point[at].tolist(), side[at].tolist()):
+                if p != segs[k, :2].tolist() and p != segs[k, 2:].tolist():
+                    new.setdefault(k, []).append(p)
+    for k in sorted(new, reverse=True):
+        start = segs[k, :2]
+        points = sorted({tuple(p) for p in new[k]}, key=lambda p: abs(p[0] - start[0]) + abs(p[1] - start[1]))
+        rings[of[k]] = np.insert(rings[of[k]], k - first[of[k]] + 1, points, axis=0)
+    return rings
+
+
+def region(rings: list) -> list:
+    """A polygon's rings (shell first, then holes), turned so that the inside lies to the left."""
+    rings = [ring if (ring_area(ring) > 0) == (k == 0) else ring[::-1] for k, ring in enumerate(rings)]
+    return _with_meeting_points(rings) if len(rings) > 1 else rings
+
+
+def region_area(rings: list) -> float:
+    return sum(map(ring_area, rings))
+
+
+def _crossings(ring: np.ndarray, s: np.ndarray, inner: np.ndarray, outer: np.ndarray, line: tuple[float, float, float]):
+    """Points where edges from ``inner`` to ``outer`` vertices reach the line, and their order along it."""
+    a, b, c = line
+    p, q = ring[inner], ring[outer]
+    t = (s[inner] / (s[inner] - s[outer]))[:, None]
+    at = np.where(s[outer][:, None] == 0, q, p + t * (q - p))
+    if b == 0:
+        at[:, 0] = c / a
+    elif a == 0:
+        at[:, 1] = c / b
+    along = at @ (-b, a)
+    return at, along, (p @ (-b, a) - along) / -s[inner]
+
+
+def cut(rings: list, a: float, b: float, c: float) -> list:
+    """The part of a region where ``a * x + b * y < c``."""
+    sides = [ring @ (a, b) - c for ring in rings]
+    if all(s.max() <= 0 for s in sides):
+        return rings
+    kept, ways, starts, ends = [], [], [], []
+    for ring, s in zip(rings, sides):
+        inside = s < 0
+        if inside.all():
+            kept.append(ring)
             continue
-        out.append(r)
-    return out
-
-
-def clip_polygon_convex(rings: list, planes: np.ndarray) -> list:
-    """Clip rings to the convex region ``planes[:, :2] @ xy <= planes[:, 2]``."""
-    out = []
-    for i, ring in enumerate(rings):
-        r = ring
-        for a, b, c in planes:
-            r = clip_ring_halfplane(r, a, b, c)
-            if len(r) < 4:
-                break
-        if len(r) < 4:
-            if i == 0:
-                return []
+        enter = np.nonzero(~inside[:-1] & inside[1:])[0]
+        if not len(enter):
             continue
-        out.append(r)
+        leave = np.nonzero(inside[:-1] & ~inside[1:])[0]
+        if leave[0] < enter[0]:
+            leave = np.roll(leave, -1)
+        first = _crossings(ring, s, enter + 1, enter, (a, b, c))
+        last = _crossings(ring, s, leave, leave + 1, (a, b, c))
+        for k, (i, j) in enumerate(zip((enter + 1).tolist(), leave.tolist())):
+            middle = ring[i:j + 1] if i <= j else np.vstack([ring[i:-1], ring[:j + 1]])
+            ways.append(np.vstack([first[0][k], middle, last[0][k]]))
+        starts.append(first[1:])
+        ends.append(last[1:])
+    if not ways:
+        return kept
+    order = [np.lexsort(np.hstack(x)[::-1]) for x in (starts, ends)]
+    after = np.empty(len(ways), dtype=np.int64)
+    after[order[1]] = order[0]  # from the n-th point of leaving to the n-th of entering
+    left = set(range(len(ways)))
+    while left:
+        k = left.pop()
+        parts = [ways[k]]
+        while (k := int(after[k])) in left:
+            left.remove(k)
+            parts.append(ways[k])
+        ring = np.vstack([*parts, parts[0][:1]])
+        ring = ring[np.concatenate([[True], np.any(ring[1:] != ring[:-1], axis=1)])]
+        if len(ring) > 3:
+            kept.append(ring)
+    return kept
+
+
+def clip_box(rings: list, x0: float, y0: float, x1: float, y1: float) -> list:
+    """The part of a region inside a box; infinite sides do not cut."""
+    for a, b, c in ((-1.0, 0.0, -x0), (1.0, 0.0, x1), (0.0, -1.0, -y0), (0.0, 1.0, y1)):
+        if rings and not math.isinf(c):
+            rings = cut(rings, a, b, c)
+    return rings
+
+
+def clip_convex(rings: list, planes: np.ndarray) -> list:
+    """The part of a region where ``planes[:, :2] @ xy < planes[:, 2]``."""
+    for a, b, c in planes.tolist():
+        if rings:
+            rings = cut(rings, a, b, c)
+    return rings
+
+
+def _simple_rings(ring: np.ndarray) -> list:
+    """A ring split where it comes back to one of its points."""
+    points = list(map(tuple, ring[:-1].tolist()))
+    if len(set(points)) == len(points):
+        return [ring]
+    out, way, at = [], [], {}
+    for point in [*points, points[0]]:
+        if point in at:
+            loop = way[at[point]:]
+            if len(loop) > 2:
+                out.append(np.array([*loop, point]))
+            for passed in loop[1:]:
+                del at[passed]
+            del way[at[point] + 1:]
+        else:
+            at[point] = len(way)
+            way.append(point)
     return out
 
 
-def rings_area(rings: list) -> float:
-    """Area of clipped rings: the shell's signed area minus the holes',
-    with orientation taken from the original rings."""
-    if not rings:
-        return 0.0
-    total = abs(ring_area(rings[0]))
-    for h in rings[1:]:
-        total -= abs(ring_area(h))
-    return total
-
-
-def oriented_area(rings: list, shell_sign: float, hole_signs: list) -> float:
-    """Area after clipping when rings keep their original orientation."""
-    if not rings:
-        return 0.0
-    return shell_sign * ring_area(rings[0]) + sum(
-        s * ring_area(h) for s, h in zip(hole_signs, rings[1:]))
+def polygons(rings: list) -> list:
+    """The region's polygons: lists of rings, the shell first and each hole with the shell around it."""
+    rings = [part for ring in rings for part in _simple_rings(ring)]
+    areas = [ring_area(ring) for ring in rings]
+    shells = sorted((area, k) for k, area in enumerate(areas) if area > 0)
+    out = {k: [rings[k]] for _, k in shells}
+    for hole, area in zip(rings, areas):
+        if area < 0:
+            around = [k for size, k in shells if size > -area]
+            if len(around) > 1:
+                held = [point_in_ring(hole[:-1, 0], hole[:-1, 1], rings[k]) for k in around]
+                around = [k for k, (inside, on) in zip(around, held) if (inside | on).all()]
+            if around:
+                out[around[0]].append(hole)
+    return list(out.values())

@@ -17,10 +17,11 @@ Hexagonal grid
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
-from .clip import clip_polygon_box, clip_polygon_convex, rings_area
+from .clip import clip_box, clip_convex, polygons, region, region_area
 from .validity import point_in_ring
 from .wkb import polygons_to_wkb
 
@@ -28,7 +29,30 @@ EARTH_AREA_M2 = 510_065_622.0e6
 AUTHALIC_RADIUS = math.sqrt(EARTH_AREA_M2 / (4.0 * math.pi))
 SQRT3 = math.sqrt(3.0)
 AXIAL_OFFSET = 1 << 27
-MIN_CHIP_AREA_FRACTION = 1e-12
+
+
+def blocks(parts: list, first: tuple[int, int], last: tuple[int, int], box) -> Iterator[tuple[int, int, list]]:
+    """Cut polygons into blocks: each one's indices and its polygons.
+
+    ``box(x0, y0, x1, y1)`` bounds a range of block indices. The range from
+    ``first`` to ``last`` is halved until single blocks are left, and each half
+    only gets the part inside it, so long outlines are not read once per block."""
+    todo = [([region(rings) for rings in parts], *first, *last)]
+    while todo:
+        regions, x0, y0, x1, y1 = todo.pop()
+        if (x0, y0) == (x1, y1):
+            yield x0, y0, [p for r in regions for p in polygons(r)]
+            continue
+        if x1 - x0 > y1 - y0:
+            middle = (x0 + x1) // 2
+            halves = (x0, y0, middle, y1), (middle + 1, y0, x1, y1)
+        else:
+            middle = (y0 + y1) // 2
+            halves = (x0, y0, x1, middle), (x0, middle + 1, x1, y1)
+        for half in halves:
+            inside = [r for r in (clip_box(r, *box(*half)) for r in regions) if r]
+            if inside:
+                todo.append((inside, *half))
 
 
 # ---------------------------------------------------------------- square grid
@@ -48,51 +72,50 @@ def square_chips(polys: list, w: float, block: tuple[int, int, int, int] | None
     (inclusive), so one huge shape can be split over many tasks.
     """
     cells: dict[tuple[int, int], list] = {}
-    min_area = w * w * MIN_CHIP_AREA_FRACTION
     for rings in polys:
         if not rings or len(rings[0]) < 4:
             continue
-        sh = rings[0]
+        rings, sh = region(rings), rings[0]
         xmin, ymin = sh[:, 0].min(), sh[:, 1].min()
         xmax, ymax = sh[:, 0].max(), sh[:, 1].max()
         cx0, cx1 = int(math.floor(xmin / w)), int(math.floor(xmax / w))
         cy0, cy1 = int(math.floor(ymin / w)), int(math.floor(ymax / w))
         if cx0 == cx1 and cy0 == cy1 and (block is None or (block[0] <= cx0 <= block[2] and block[1] <= cy0 <= block[3])):
             # the whole part lies in one cell: it is its own chip
-            a = rings_area(rings)
-            if a > min_area:
-                cells.setdefault((cx0, cy0), []).append((a, list(rings)))
+            a = region_area(rings)
+            if a > 0:
+                cells.setdefault((cx0, cy0), []).append((a, rings))
             continue
         if block is not None:
             cx0, cy0 = max(cx0, block[0]), max(cy0, block[1])
             cx1, cy1 = min(cx1, block[2]), min(cy1, block[3])
             if cx0 > cx1 or cy0 > cy1:
                 continue
-            part = clip_polygon_box(rings, cx0 * w, cy0 * w, (cx1 + 1) * w, (cy1 + 1) * w)
+            part = clip_box(rings, cx0 * w, cy0 * w, (cx1 + 1) * w, (cy1 + 1) * w)
         else:
             part = rings
         if not part:
             continue
         for ix in range(cx0, cx1 + 1):
-            strip = clip_polygon_box(part, ix * w, -math.inf, (ix + 1) * w, math.inf) if cx0 != cx1 else part
+            strip = clip_box(part, ix * w, -math.inf, (ix + 1) * w, math.inf) if cx0 != cx1 else part
             if not strip:
                 continue
             edge_rows, inside_rows = _strip_rows(strip, ix * w, (ix + 1) * w, w, cy0, cy1)
             for iy in inside_rows:
                 cells.setdefault((ix, iy), []).append((w * w, [_square(ix * w, iy * w, w)]))
             for iy in edge_rows:
-                piece = clip_polygon_box(strip, ix * w, iy * w, (ix + 1) * w, (iy + 1) * w)
+                piece = clip_box(strip, ix * w, iy * w, (ix + 1) * w, (iy + 1) * w)
                 if not piece:
                     continue
-                a = rings_area(piece)
-                if a <= min_area:
+                a = region_area(piece)
+                if a <= 0:
                     continue
                 cells.setdefault((ix, iy), []).append((a, piece))
     out = []
     full = w * w
     for (ix, iy), pieces in cells.items():
         a = sum(p[0] for p in pieces)
-        wkb = polygons_to_wkb([p[1] for p in pieces]) if with_wkb else None
+        wkb = polygons_to_wkb([x for p in pieces for x in polygons(p[1])]) if with_wkb else None
         out.append((ix, iy, a, a >= full * (1 - 1e-9), wkb))
     return out
 
@@ -211,7 +234,7 @@ def hex_planes(cx: float, cy: float, s: float) -> np.ndarray:
 
 
 def hex_vertices(cx: float, cy: float, s: float) -> np.ndarray:
-    ang = np.radians(30.0 + 60.0 * np.arange(7))
+    ang = np.radians(30.0 + 60.0 * (np.arange(7) % 6))
     return np.column_stack([cx + s * np.cos(ang), cy + s * np.sin(ang)])
 
 
@@ -233,20 +256,19 @@ def hex_chips(polys: list, s: float, block: tuple[int, int, int, int] | None = N
     """
     cells: dict[tuple[int, int], list] = {}
     full = 1.5 * SQRT3 * s * s
-    min_area = full * MIN_CHIP_AREA_FRACTION
     for rings in polys:
         if not rings or len(rings[0]) < 4:
             continue
-        sh = rings[0]
+        rings, sh = region(rings), rings[0]
         # a part whose vertices all fall in one hexagon lies inside it (the
         # cell is convex): the chip is the part itself, no clipping needed
         vq, vr = plane_to_axial(sh[:, 0], sh[:, 1], s)
         if (vq == vq[0]).all() and (vr == vr[0]).all():
             cq, cr = int(vq[0]), int(vr[0])
             if block is None or (block[0] <= cq <= block[2] and block[1] <= cr <= block[3]):
-                a = rings_area(rings)
-                if a > min_area:
-                    cells.setdefault((cq, cr), []).append((a, list(rings)))
+                a = region_area(rings)
+                if a > 0:
+                    cells.setdefault((cq, cr), []).append((a, rings))
             continue
         xmin, ymin = sh[:, 0].min(), sh[:, 1].min()
         xmax, ymax = sh[:, 0].max(), sh[:, 1].max()
@@ -255,10 +277,10 @@ def hex_chips(polys: list, s: float, block: tuple[int, int, int, int] | None = N
             r0, r1 = max(r0, block[1]), min(r1, block[3])
         for r in range(r0, r1 + 1):
             cy = 1.5 * s * r
-            strip = clip_polygon_box(rings, -math.inf, cy - s, math.inf, cy + s)
+            strip = clip_box(rings, -math.inf, cy - s, math.inf, cy + s)
             if not strip:
                 continue
-            sx0, sx1 = strip[0][:, 0].min(), strip[0][:, 0].max()
+            sx0, sx1 = min(x[:, 0].min() for x in strip), max(x[:, 0].max() for x in strip)
             q0, q1 = hex_qrange_for(sx0, sx1, r, s)
             if block is not None:
                 q0, q1 = max(q0, block[0]), min(q1, block[2])
@@ -272,20 +294,20 @@ def hex_chips(polys: list, s: float, block: tuple[int, int, int, int] | None = N
                 cx = s * SQRT3 * (q + r / 2.0)
                 if cx + half <= sx0 or cx - half >= sx1:
                     continue
-                piece = clip_polygon_box(strip, cx - half, cy - s, cx + half, cy + s)
+                piece = clip_box(strip, cx - half, cy - s, cx + half, cy + s)
                 if not piece:
                     continue
-                piece = clip_polygon_convex(piece, hex_planes(cx, cy, s))
+                piece = clip_convex(piece, hex_planes(cx, cy, s))
                 if not piece:
                     continue
-                a = rings_area(piece)
-                if a <= min_area:
+                a = region_area(piece)
+                if a <= 0:
                     continue
                 cells.setdefault((q, r), []).append((a, piece))
     out = []
     for (q, r), pieces in cells.items():
         a = sum(p[0] for p in pieces)
-        wkb = polygons_to_wkb([p[1] for p in pieces]) if with_wkb else None
+        wkb = polygons_to_wkb([x for p in pieces for x in polygons(p[1])]) if with_wkb else None
         out.append((q, r, a, a >= full * (1 - 1e-9), wkb))
     return out
 

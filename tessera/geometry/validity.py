@@ -115,6 +115,11 @@ def _free_point(ring: np.ndarray, taken: set[tuple[float, float]]) -> np.ndarray
     return ring[0]
 
 
+def touching_ends(sa: np.ndarray, sb: np.ndarray, ii: np.ndarray, jj: np.ndarray) -> tuple:
+    """For pairs of close segments: whether the first's start and end lie on the second, then the reverse."""
+    return _classify(sa, sb, ii, jj)[3]
+
+
 def _containing(rings: list, segs: np.ndarray, of: np.ndarray, touched: dict) -> set[tuple[int, int]]:
     """Pairs of a ring and a ring that contains it."""
     points = np.array([_free_point(r, touched.get(k, set())) for k, r in enumerate(rings)])

@@ -4,14 +4,15 @@ Plan shape, for both grids::
 
     describe (one decode per row, Arrow batch)
       -> keep usable shapes
-      -> explode the shape's extent into coarse blocks of cells (JVM side)
+      -> halve large shapes until each piece lies in one block of cells (Arrow batch)
       -> repartition on (shape key, block)   # one huge shape spreads out
       -> clip inside each block (Arrow batch) -> inline chips
 
 Blocks bound the work per task: a shape that covers a large area becomes
-many (shape, block) rows, each clipping only its own block, so a single
-giant polygon cannot pin one task. Small shapes give one block and the
-extra cost is a single shuffle of their WKB.
+many (shape, block) rows. Each holds only the part of the shape inside its
+block, so what is shuffled grows with the outline and not with the number of
+blocks it passes. Small shapes give one block and the extra cost is a single
+shuffle of their WKB.
 """
 
 from __future__ import annotations
@@ -52,6 +53,12 @@ HEX_CHIPS = T.ArrayType(T.StructType([
     T.StructField("chip_wkb", T.BinaryType()),
 ]))
 
+PIECES = T.ArrayType(T.StructType([
+    T.StructField("_bx", T.LongType()),
+    T.StructField("_by", T.LongType()),
+    T.StructField("_wkb", T.BinaryType()),
+]))
+
 HEX_LINE_CHIPS = T.ArrayType(T.StructType([
     T.StructField("cell_id", T.LongType()),
     T.StructField("plane_length", T.DoubleType()),
@@ -70,8 +77,33 @@ def usable(df: DataFrame, alias: str = "_g", kinds=POLYGONAL) -> DataFrame:
     return df.where(g.reason.isNull() & g.geom_type.isin(*kinds))
 
 
+def _pieces_udf(extent, box):
+    """Parts of shapes by block. ``extent`` gives the first and last block of
+    a shape's bounds, and ``box`` the bounds of a range of blocks."""
+    @F.pandas_udf(PIECES)
+    def pieces(wkb: pd.Series) -> pd.Series:
+        out = []
+        for b in wkb:
+            g = W.decode(b)
+            first, last = extent(*W.bounds(g))
+            if first == last:
+                out.append([{"_bx": first[0], "_by": first[1], "_wkb": b}])
+            else:
+                out.append([{"_bx": x, "_by": y, "_wkb": W.polygons_to_wkb(p)} for x, y, p in G.blocks(g.polygons, first, last, box) if p])
+        return pd.Series(out, dtype=object)
+    return pieces
+
+
 # ---------------------------------------------------------------- square grid
 
+def _square_blocks(span: float):
+    """Extent and bounds of square blocks with sides of ``span`` metres."""
+    def extent(x0, y0, x1, y1):
+        return (math.floor(x0 / span), math.floor(y0 / span)), (math.floor(x1 / span), math.floor(y1 / span))
+
+    return extent, lambda x0, y0, x1, y1: (x0 * span, y0 * span, (x1 + 1) * span, (y1 + 1) * span)
+
+
 def _square_udf(with_wkb: bool, block: int):
     @F.pandas_udf(SQUARE_CHIPS)
     def chips(wkb: pd.Series, w: pd.Series, bx: pd.Series, by: pd.Series) -> pd.Series:
@@ -97,7 +129,7 @@ def tessellate_bng(df: DataFrame, geom: str, resolution: int, keep: list[str],
     ``spread=False`` skips redistributing the input rows (for inputs that
     were just hash-partitioned by an aggregation); blocks are always spread.
     ``validate=False`` cuts any parsable, non-empty polygonal input (for
-    re-cutting chips, whose border slivers are not OGC-valid).
+    re-cutting chips, which are known to be valid).
     """
     w = G.square_cell_size(resolution)
     src = df.select(*keep, geom)
@@ -108,14 +140,7 @@ def tessellate_bng(df: DataFrame, geom: str, resolution: int, keep: list[str],
     else:
         d = describe(src, geom).where(F.col("_g.norm_wkb").isNotNull() & F.col("_g.xmin").isNotNull()
                                       & F.col("_g.geom_type").isin(*POLYGONAL))
-    span = float(w * block)
-    d = (d.select(*keep, F.col("_g.norm_wkb").alias("_wkb"),
-                  F.explode(F.sequence(F.floor(F.col("_g.xmin") / span).cast("long"),
-                                       F.floor(F.col("_g.xmax") / span).cast("long"))).alias("_bx"),
-                  F.col("_g.ymin").alias("_ymin"), F.col("_g.ymax").alias("_ymax"))
-         .select(*keep, "_wkb", "_bx",
-                 F.explode(F.sequence(F.floor(F.col("_ymin") / span).cast("long"),
-                                      F.floor(F.col("_ymax") / span).cast("long"))).alias("_by")))
+    d = d.select(*keep, F.inline(_pieces_udf(*_square_blocks(float(w * block)))(F.col("_g.norm_wkb"))))
     # always: a shape's blocks go to different tasks
     d = spread_rows(d, *keep, "_bx", "_by")
     chips = _square_udf(with_wkb, block)(F.col("_wkb"), F.lit(w), F.col("_bx"), F.col("_by"))
@@ -208,17 +233,21 @@ def _hex_udf(resolution: int, with_wkb: bool, block: int, std_parallel: float, m
     return chips
 
 
-def _hex_block_ranges(s: float, block: int):
-    """JVM expressions for the axial block ranges of a plane bounding box."""
+def _hex_blocks(s: float, block: int):
+    """Extent and bounds of blocks of hexagons, by axial indices. Bounds leave
+    room around the hexagons, so that no cut runs along their sides."""
     step = s * math.sqrt(3.0)
-    r0 = F.floor((F.col("_g.ymin") - s) / (1.5 * s)).cast("long")
-    r1 = F.ceil((F.col("_g.ymax") + s) / (1.5 * s)).cast("long")
-    q0 = (F.floor(F.col("_g.xmin") / step - r1 / 2.0) - 1).cast("long")
-    q1 = (F.ceil(F.col("_g.xmax") / step - r0 / 2.0) + 1).cast("long")
 
-    def to_block(c):
-        return F.floor(c / block).cast("long")
-    return to_block(q0), to_block(q1), to_block(r0), to_block(r1)
+    def extent(x0, y0, x1, y1):
+        r0, r1 = G.hex_rows_for(y0, y1, s)
+        q0, q1 = G.hex_qrange_for(x0, x1, r1, s)[0], G.hex_qrange_for(x0, x1, r0, s)[1]
+        return (q0 // block, r0 // block), (q1 // block, r1 // block)
+
+    def box(q0, r0, q1, r1):
+        q0, r0, q1, r1 = q0 * block, r0 * block, (q1 + 1) * block - 1, (r1 + 1) * block - 1
+        return step * (q0 + r0 / 2.0) - 2 * s, 1.5 * s * r0 - 2 * s, step * (q1 + r1 / 2.0) + 2 * s, 1.5 * s * r1 + 2 * s
+
+    return extent, box
 
 
 def tessellate_hex(df: DataFrame, keep: list[str], resolution: int = 7, with_wkb: bool = False,
@@ -236,13 +265,10 @@ def tessellate_hex(df: DataFrame, keep: list[str], resolution: int = 7, with_wkb
     d = usable(df, alias)
     if alias != "_g":
         d = d.withColumnRenamed(alias, "_g")
-    bq0, bq1, br0, br1 = _hex_block_ranges(s, block)
-    d = (d.select(*keep, F.col("_g.norm_wkb").alias("_wkb"), F.explode(F.sequence(bq0, bq1)).alias("_bq"),
-                  br0.alias("_br0"), br1.alias("_br1"))
-         .select(*keep, "_wkb", "_bq", F.explode(F.sequence("_br0", "_br1")).alias("_br")))
+    d = d.select(*keep, F.inline(_pieces_udf(*_hex_blocks(s, block))(F.col("_g.norm_wkb"))))
     if spread:
-        d = spread_rows(d, *keep, "_bq", "_br")
-    chips = _hex_udf(resolution, with_wkb, block, std_parallel, measure_srid)(F.col("_wkb"), F.col("_bq"), F.col("_br"))
+        d = spread_rows(d, *keep, "_bx", "_by")
+    chips = _hex_udf(resolution, with_wkb, block, std_parallel, measure_srid)(F.col("_wkb"), F.col("_bx"), F.col("_by"))
     cols = [*keep, "cell_id", "chip_area", "is_core"]
     if measure_srid is not None:
         cols.append("measured_area")

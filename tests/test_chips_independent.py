@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 
+from tessera.functions.geometry import st_invalid_reason
 from tessera.geometry import grids as G
 from tessera.geometry import validity as V
 from tessera.geometry import wkb as W
@@ -67,3 +68,10 @@ def test_hex_chips_against_slab_union(spark, small_dir):
             assert abs(area - want) <= 1e-6 * G.hex_cell_area(7)
             checked += 1
     assert checked > 100
+
+
+def test_all_chips_are_valid_shapes(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    for job in (uk.land_grade_chips, uk.warning_area_chips, uk.historic_flood_chips, soil.soil_flood_targets):
+        chips = job(spark, folder).select(st_invalid_reason("wkb").alias("reason"))
+        assert chips.where("reason IS NOT NULL").count() == 0, job.__name__
