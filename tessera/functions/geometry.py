@@ -12,6 +12,7 @@ area and length), so a pipeline pays for one decode per row.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -140,7 +141,7 @@ def _transform(s: pd.Series, src: pd.Series, dst: pd.Series) -> pd.Series:
 
 
 def st_transform(geom, src_srid, dst_srid) -> Column:
-    """Reproject WKB between supported EPSG codes (4326, 4269, 5070).
+    """Reproject WKB between supported EPSG codes (4326, 4269, 5070, 27700).
 
     Vertices are transformed one by one and their order kept; null when the
     input or either SRID is null, unparsable or unsupported.
@@ -151,6 +152,39 @@ def st_transform(geom, src_srid, dst_srid) -> Column:
     return _transform(g, a.cast("int"), z.cast("int"))
 
 
+TRANSFORM_REPORT_TYPE = T.StructType([
+    T.StructField("wkb", T.BinaryType()),
+    T.StructField("points", T.IntegerType()),
+    *(T.StructField(name, T.DoubleType()) for name in ("xmin", "ymin", "xmax", "ymax", "back_error")),
+])
+
+
+def st_transform_report(geom, src_srid: int, dst_srid: int) -> Column:
+    """Struct of the reprojected ``wkb``, its ``points`` and bounds, and ``back_error``: the
+    greatest distance, in source units, between a vertex and its way there and back.
+
+    All fields are null for null or unparsable shapes. Empty shapes stay
+    empty: 0 points, no bounds and no error."""
+    def one(b) -> dict:
+        g = W.try_decode(b)
+        if g is None:
+            return {}
+        there = W.map_coords(g, lambda xy: crs.transform(xy, src_srid, dst_srid))
+        out = {"wkb": W.encode(there), "points": W.num_points(g)}
+        if not g.is_empty:
+            lines = [ring for rings in g.parts for ring in rings] if g.kind in ("Polygon", "MultiPolygon") else g.parts
+            xy = np.concatenate(lines)
+            back = crs.transform(crs.transform(xy, src_srid, dst_srid), dst_srid, src_srid)
+            out |= dict(zip(("xmin", "ymin", "xmax", "ymax"), W.bounds(there))) | {"back_error": float(np.hypot(*(back - xy).T).max())}
+        return out
+
+    @F.pandas_udf(TRANSFORM_REPORT_TYPE)
+    def report(s: pd.Series) -> pd.DataFrame:
+        return struct_frame([one(b) for b in s], TRANSFORM_REPORT_TYPE)
+
+    return report.asNondeterministic()(F.col(geom) if isinstance(geom, str) else geom)
+
+
 def _measure_5070(g: W.Geometry, src: int) -> tuple[float, float]:
     g5 = W.map_coords(g, lambda xy: crs.transform(xy, src, 5070))
     return V.area(g5), V.length(g5)

@@ -7,6 +7,10 @@ Supported EPSG codes:
   ellipsoid, standard parallels 29.5 and 45.5 degrees, origin 23 N, 96 W,
   no false easting or northing. Formulas follow Snyder, *Map Projections: A
   Working Manual* (1987), equations 14-3 to 14-21.
+* 27700 — OSGB36 / British National Grid: transverse Mercator on the Airy 1830
+  ellipsoid by Krueger's series in the third flattening (to its fourth power),
+  and a seven-parameter shift between the datums of OSGB36 and WGS84. The shift
+  is within some metres of the official grid of corrections.
 
 Transforms are vectorised over ``(n, 2)`` arrays.
 """
@@ -20,6 +24,9 @@ import numpy as np
 GRS80 = (6378137.0, 1.0 / 298.257222101)
 CLARKE1866 = (6378206.4, 1.0 / 294.978698214)
 
+AIRY1830 = (6377563.396, 1.0 - 6356256.909 / 6377563.396)
+WGS84 = (6378137.0, 1.0 / 298.257223563)
+
 LONLAT_SRIDS = (4326, 4269)
 
 
@@ -80,7 +87,76 @@ class Albers:
         return np.degrees(self.lon0 + theta / self.n), np.degrees(phi)
 
 
+class TransverseMercator:
+    """Transverse Mercator projection on an ellipsoid."""
+
+    def __init__(self, lat0, lon0, scale, x0, y0, ellipsoid):
+        a, f = ellipsoid
+        n = f / (2.0 - f)
+        self.e = math.sqrt(f * (2.0 - f))
+        self.radius = scale * a / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
+        self.to_plane = (n / 2 - 2 * n**2 / 3 + 5 * n**3 / 16 + 41 * n**4 / 180, 13 * n**2 / 48 - 3 * n**3 / 5 + 557 * n**4 / 1440,
+                         61 * n**3 / 240 - 103 * n**4 / 140, 49561 * n**4 / 161280)
+        self.to_sphere = (n / 2 - 2 * n**2 / 3 + 37 * n**3 / 96 - n**4 / 360, n**2 / 48 + n**3 / 15 - 437 * n**4 / 1440,
+                          17 * n**3 / 480 - 37 * n**4 / 840, 4397 * n**4 / 161280)
+        self.lon0, self.x0, self.y0 = lon0, x0, 0.0
+        self.y0 = y0 - float(self.forward(lon0, lat0)[1])
+
+    def _shifted(self, z, series, sign):
+        """Krueger's series at the complex position ``z``."""
+        return z + sign * sum(c * np.sin(2 * k * z) for k, c in enumerate(series, 1))
+
+    def forward(self, lon, lat):
+        lam = np.radians(np.asarray(lon, dtype=float) - self.lon0)
+        s = np.sin(np.radians(np.asarray(lat, dtype=float)))
+        t = np.sinh(np.arctanh(s) - self.e * np.arctanh(self.e * s))  # tangent of the conformal latitude
+        z = self._shifted(np.arctan2(t, np.cos(lam)) + 1j * np.arcsinh(np.sin(lam) / np.hypot(t, np.cos(lam))), self.to_plane, 1)
+        return self.x0 + self.radius * z.imag, self.y0 + self.radius * z.real
+
+    def inverse(self, x, y):
+        z = (np.asarray(y, dtype=float) - self.y0 + 1j * (np.asarray(x, dtype=float) - self.x0)) / self.radius
+        z = self._shifted(z, self.to_sphere, -1)
+        conformal = np.arctanh(np.sin(z.real) / np.cosh(z.imag))
+        s = np.tanh(conformal)
+        for _ in range(8):  # each step gains more than two digits
+            s = np.tanh(conformal + self.e * np.arctanh(self.e * s))
+        return self.lon0 + np.degrees(np.arctan2(np.sinh(z.imag), np.cos(z.real))), np.degrees(np.arcsin(s))
+
+
+class DatumShift:
+    """Seven-parameter shift (metres, seconds of arc, parts per million) of longitudes and latitudes to another datum."""
+
+    def __init__(self, move, turn, ppm, source, target):
+        x, y, z = np.radians(np.array(turn) / 3600.0)
+        self.move, self.source, self.target = np.array(move), source, target
+        self.matrix = np.array([[0, -z, y], [z, 0, -x], [-y, x, 0]]) + (1 + ppm * 1e-6) * np.eye(3)
+
+    @staticmethod
+    def _to_space(lon, lat, ellipsoid):
+        a, f = ellipsoid
+        e2, lam, phi = f * (2 - f), np.radians(lon), np.radians(lat)
+        nu = a / np.sqrt(1 - e2 * np.sin(phi) ** 2)
+        return np.stack([nu * np.cos(phi) * np.cos(lam), nu * np.cos(phi) * np.sin(lam), nu * (1 - e2) * np.sin(phi)], -1)
+
+    @staticmethod
+    def _from_space(xyz, ellipsoid):
+        a, f = ellipsoid
+        e2, p = f * (2 - f), np.hypot(xyz[..., 0], xyz[..., 1])
+        phi = np.arctan2(xyz[..., 2], p * (1 - e2))
+        for _ in range(6):
+            phi = np.arctan2(xyz[..., 2] + e2 * a / np.sqrt(1 - e2 * np.sin(phi) ** 2) * np.sin(phi), p)
+        return np.degrees(np.arctan2(xyz[..., 1], xyz[..., 0])), np.degrees(phi)
+
+    def forward(self, lon, lat):
+        return self._from_space(self._to_space(lon, lat, self.source) @ self.matrix.T + self.move, self.target)
+
+    def inverse(self, lon, lat):
+        return self._from_space((self._to_space(lon, lat, self.target) - self.move) @ np.linalg.inv(self.matrix).T, self.source)
+
+
 CONUS_ALBERS = Albers()
+NATIONAL_GRID = TransverseMercator(lat0=49.0, lon0=-2.0, scale=0.9996012717, x0=400000.0, y0=-100000.0, ellipsoid=AIRY1830)
+OSGB36_TO_WGS84 = DatumShift((446.448, -125.157, 542.060), (0.1502, 0.2470, 0.8421), -20.4894, AIRY1830, WGS84)
 
 
 def to_lonlat(xy: np.ndarray, srid: int) -> np.ndarray:
@@ -91,6 +167,8 @@ def to_lonlat(xy: np.ndarray, srid: int) -> np.ndarray:
     if srid == 5070:
         lon, lat = CONUS_ALBERS.inverse(xy[:, 0], xy[:, 1])
         return np.column_stack([lon, lat])
+    if srid == 27700:
+        return np.column_stack(OSGB36_TO_WGS84.forward(*NATIONAL_GRID.inverse(xy[:, 0], xy[:, 1])))
     raise ValueError(f"unsupported SRID {srid}")
 
 
@@ -101,6 +179,8 @@ def from_lonlat(xy: np.ndarray, srid: int) -> np.ndarray:
     if srid == 5070:
         x, y = CONUS_ALBERS.forward(xy[:, 0], xy[:, 1])
         return np.column_stack([x, y])
+    if srid == 27700:
+        return np.column_stack(NATIONAL_GRID.forward(*OSGB36_TO_WGS84.inverse(xy[:, 0], xy[:, 1])))
     raise ValueError(f"unsupported SRID {srid}")
 
 
@@ -111,4 +191,4 @@ def transform(xy: np.ndarray, src: int, dst: int) -> np.ndarray:
 
 
 def is_supported(srid) -> bool:
-    return srid is not None and int(srid) in (4326, 4269, 5070)
+    return srid is not None and int(srid) in (*LONLAT_SRIDS, 5070, 27700)

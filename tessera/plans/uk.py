@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.geometry import st_describe, st_first_vertex
+from ..functions.geometry import st_describe, st_first_vertex, st_transform_report
 from ..functions.grids import bng_reference, bng_reference_xy
 from ..operators.components import connected_components
 from ..operators.partitioning import spread
@@ -240,6 +240,20 @@ def uk_invalid_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("layer", "fid", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def uk_layers_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three UK layers in longitude and latitude (WGS84), for web maps and
+    for joins with other lon/lat data.
+
+    One row per layer and ``fid``, with the shape's bounds and the greatest
+    error of a transformation back to the National Grid, in metres. Vertices
+    keep their order; validity is not judged."""
+    d = _all_layers(spark, data_dir)
+    d = spread(d, "layer", "fid").groupBy("layer", "fid").agg(F.first("geom_0").alias("geom_0"))
+    d = d.select("layer", "fid", st_transform_report("geom_0", 27700, 4326).alias("_g"))
+    return d.select("layer", "fid", "_g.wkb", "_g.points", F.col("_g.xmin").alias("lon_min"), F.col("_g.ymin").alias("lat_min"),
+                    F.col("_g.xmax").alias("lon_max"), F.col("_g.ymax").alias("lat_max"), F.col("_g.back_error").alias("back_error_m"))
+
+
 def bng_cell_of_first_vertex(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
     """Grid reference of each feature's first vertex (null off the grid)."""
     d = _all_layers(spark, data_dir).dropDuplicates(["layer", "fid"])
