@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import st_describe, st_first_vertex, st_transform_report
 from ..functions.grids import bng_reference, bng_reference_xy
 from ..operators.components import connected_components
+from ..operators.overlay import under_covers
 from ..operators.partitioning import spread
 from ..operators.tessellate import tessellate_bng
 from ..session import cut_lineage
@@ -381,3 +382,37 @@ def uk_cell_grade_cover(spark: SparkSession, data_dir: str, resolution: int = DE
     cell_area = float(10 ** (6 - resolution)) ** 2
     return cover.select(bng_reference("ix", "iy", resolution).alias("index_id"), grade.alias("alc_grade"),
                         F.least(F.lit(1.0), F.col("area") / cell_area).alias("share"))
+
+
+def _under(spark: SparkSession, data_dir: str, layer: str, covers: list[str], resolution: int) -> tuple[DataFrame, DataFrame]:
+    kinds = {layer: -1} | {name: k for k, name in enumerate(covers)}
+    chips = union_layer_chips(spark, data_dir, kinds, resolution, with_wkb=True)
+    return under_covers(chips.withColumnRenamed("_layer", "kind"), len(covers), resolution)
+
+
+def warning_area_flood_history(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """How often, when last and how much each flood warning area has flooded on record.
+
+    One row per valid warning area, flooded or not. A flood counts if it shares
+    area with the warning area; ``flooded_share`` is what all of them cover,
+    overlaps once. ``resolution`` only decides how the work is spread."""
+    areas, pairs = _under(spark, data_dir, "warning_areas", ["historic_floods"], resolution)
+    floods = read_layer(spark, data_dir, "historic_floods", ["fid", "start_date"]).withColumnRenamed("fid", "cover")
+    history = pairs.join(floods, "cover").groupBy("fid").agg(
+        F.count("*").alias("floods"), F.min("start_date").alias("first_start"), F.max("start_date").alias("last_start"))
+    names = read_layer(spark, data_dir, "warning_areas", ["fid", "ta_name"]).groupBy("fid").agg(F.first("ta_name").alias("ta_name"))
+    share = F.col("areas")[1] / (F.col("areas")[0] + F.col("areas")[1])
+    return (areas.join(names, "fid").join(history, "fid", "left")
+            .select("fid", "ta_name", F.coalesce("floods", F.lit(0)).cast("long").alias("floods"), "first_start", "last_start",
+                    share.alias("flooded_share")))
+
+
+def land_flood_exposure(spark: SparkSession, data_dir: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """Hectares of each land parcel that have flooded on record, that lie in
+    warning areas, and that flooded without being in one."""
+    areas, _ = _under(spark, data_dir, "land_grades", ["historic_floods", "warning_areas"], resolution)
+    grades = read_layer(spark, data_dir, "land_grades", ["fid", "alc_grade"])
+    part = lambda *sets: sum((F.col("areas")[k] for k in sets), F.lit(0.0)) / 10_000.0
+    return areas.join(grades, "fid").select(
+        "fid", "alc_grade", part(0, 1, 2, 3).alias("area_ha"), part(1, 3).alias("flooded_ha"), part(2, 3).alias("warned_ha"),
+        part(1).alias("unwarned_ha"))
