@@ -50,18 +50,24 @@ def region_area(rings: list) -> float:
     return sum(map(ring_area, rings))
 
 
-def _crossings(ring: np.ndarray, s: np.ndarray, inner: np.ndarray, outer: np.ndarray, line: tuple[float, float, float]):
-    """Points where edges from ``inner`` to ``outer`` vertices reach the line, and their order along it."""
+def _crossings(ring: np.ndarray, s: np.ndarray, inner: np.ndarray, outer: np.ndarray, line: tuple[float, float, float]) -> np.ndarray:
+    """Points where edges from ``inner`` to ``outer`` vertices reach the line."""
     a, b, c = line
-    p, q = ring[inner], ring[outer]
-    t = (s[inner] / (s[inner] - s[outer]))[:, None]
-    at = np.where(s[outer][:, None] == 0, q, p + t * (q - p))
+    p, q, before, after = ring[inner], ring[outer], s[inner], s[outer]
+    at = p + (before / (before - after))[:, None] * (q - p)
+    if not after.all():
+        at[after == 0] = q[after == 0]
     if b == 0:
         at[:, 0] = c / a
     elif a == 0:
         at[:, 1] = c / b
+    return at
+
+
+def _order(at: np.ndarray, inner: np.ndarray, depth: np.ndarray, a: float, b: float) -> np.ndarray:
+    """Order of crossings along the line; of those in one place, as they would lie a bit further in."""
     along = at @ (-b, a)
-    return at, along, (p @ (-b, a) - along) / -s[inner]
+    return np.lexsort(((inner @ (-b, a) - along) / -depth, along))
 
 
 def cut(rings: list, a: float, b: float, c: float) -> list:
@@ -80,19 +86,20 @@ def cut(rings: list, a: float, b: float, c: float) -> list:
             continue
         leave = np.nonzero(inside[:-1] & ~inside[1:])[0]
         if leave[0] < enter[0]:
-            leave = np.roll(leave, -1)
+            leave = np.append(leave[1:], leave[0])
         first = _crossings(ring, s, enter + 1, enter, (a, b, c))
         last = _crossings(ring, s, leave, leave + 1, (a, b, c))
         for k, (i, j) in enumerate(zip((enter + 1).tolist(), leave.tolist())):
-            middle = ring[i:j + 1] if i <= j else np.vstack([ring[i:-1], ring[:j + 1]])
-            ways.append(np.vstack([first[0][k], middle, last[0][k]]))
-        starts.append(first[1:])
-        ends.append(last[1:])
+            middle = (ring[i:j + 1],) if i <= j else (ring[i:-1], ring[:j + 1])
+            ways.append(np.concatenate([first[k:k + 1], *middle, last[k:k + 1]]))
+        starts.append((first, ring[enter + 1], s[enter + 1]))
+        ends.append((last, ring[leave], s[leave]))
     if not ways:
         return kept
-    order = [np.lexsort(np.hstack(x)[::-1]) for x in (starts, ends)]
-    after = np.empty(len(ways), dtype=np.int64)
-    after[order[1]] = order[0]  # from the n-th point of leaving to the n-th of entering
+    after = np.zeros(len(ways), dtype=np.int64)
+    if len(ways) > 1:  # from the n-th point of leaving to the n-th of entering
+        start, end = (_order(*map(np.concatenate, zip(*x)), a, b) for x in (starts, ends))
+        after[end] = start
     left = set(range(len(ways)))
     while left:
         k = left.pop()
@@ -100,8 +107,10 @@ def cut(rings: list, a: float, b: float, c: float) -> list:
         while (k := int(after[k])) in left:
             left.remove(k)
             parts.append(ways[k])
-        ring = np.vstack([*parts, parts[0][:1]])
-        ring = ring[np.concatenate([[True], np.any(ring[1:] != ring[:-1], axis=1)])]
+        ring = np.concatenate([*parts, parts[0][:1]])
+        moved = (ring[1:] != ring[:-1]).any(1)
+        if not moved.all():
+            ring = ring[np.append(True, moved)]
         if len(ring) > 3:
             kept.append(ring)
     return kept
