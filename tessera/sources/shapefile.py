@@ -202,6 +202,11 @@ def _read_shp(b: bytes) -> list:
     return out
 
 
+def shapes_of(records: bytes) -> list:
+    """WKB of shape records that follow each other, as in a ``.shp`` file after its header; None for null shapes."""
+    return _read_shp(bytes(100) + records)
+
+
 def _read_archives(batches):
     for pdf in batches:
         frames = []
