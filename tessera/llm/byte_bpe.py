@@ -32,8 +32,9 @@ from .common import slices, texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_BITS = 256
-#: Pieces kept with their ids per Python worker; the cache starts anew when full.
-CACHED_PIECES = 1 << 20
+#: Pieces kept with their ids per Python worker, some 110 MB in all. Those not
+#: asked for while half of them came in are forgotten.
+CACHED_PIECES = 600_000
 #: The rank of a pair that does not merge: above all others.
 NEVER = 1 << 40
 
@@ -124,6 +125,7 @@ class Codec:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.queue = RankQueue(max(self.tokens, default=0))
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
         pieces = self.find(text)
@@ -135,9 +137,9 @@ class Codec:
     def merge(self, piece: str) -> tuple[int, ...]:
         ids = self.known.get(piece)
         if ids is None:
-            ids = merge_piece(piece.encode(), self.ranks, self.queue)
-            if len(self.known) >= CACHED_PIECES:
-                self.known.clear()
+            ids = self.older.get(piece) or merge_piece(piece.encode(), self.ranks, self.queue)
+            if len(self.known) >= CACHED_PIECES // 2:
+                self.known, self.older = {}, self.known
             if len(piece) <= 64:
                 self.known[piece] = ids
         return ids
@@ -187,7 +189,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str, ids: str = "ids", decoded: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(ranks_path, ranks.value)
         for batch in slices(batches):
-            data = [codec.decode(x.values.to_pylist() if x.is_valid else []) for x in batch.column(ids)]
+            data = [codec.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch.column(ids)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(data, pa.binary())], [*kept, decoded])
 
     schema = T.StructType([*(encoded.schema[c] for c in kept), T.StructField(decoded, T.BinaryType())])
