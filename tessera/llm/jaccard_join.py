@@ -12,11 +12,14 @@ a query only if the query's overlap with that union could still suffice.
    first in any fixed order of tokens. The second scan emits just those, with
    the n-grams of common passages last and those of rare words first, so texts
    that differ hardly ever meet. They are the matrix: tokens by groups.
-3. Groups whose unions share enough of these tokens are opened for each other.
-   Whole sets meet in tasks of two groups; queries below the overlap bound are
-   left out, and the others are compared exactly. Only links that connect
-   something new go out.
-4. Connected components over the classes give every document its group.
+3. Sets that share too few of these tokens with all others are done. The rest
+   are opened in two rounds. First each group meets the one that leads most of
+   its tokens, which links families of near copies at a cost that grows with
+   their size. Then groups whose unions share enough tokens meet in pairs,
+   except for pairs that the first round has connected.
+4. Where groups meet, queries below the overlap bound are left out, and the
+   others are compared exactly. Only links that connect something new go out.
+5. Connected components over the classes give every document its group.
 
 A text with fewer words than an n-gram has its whole sequence as its only one.
 Null texts count as empty; a text without words has an empty set and links
@@ -43,6 +46,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SLOTS = 1 << 18
 SLOT = np.uint64(SLOTS - 1)
 GROUP_MEMBERS = 256
+#: Bits that tell, by hash, which texts are opened: 8 MB.
+SIEVE = 1 << 26
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -154,7 +159,7 @@ def _group(large: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def matrix(docs: DataFrame, large: DataFrame, common: Frequencies, words: int, percent: int) -> DataFrame:
-    """(token, group, size) for the first tokens of every set."""
+    """(token, group, set, size) for the first tokens of every set."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,24 +186,55 @@ def matrix(docs: DataFrame, large: DataFrame, common: Frequencies, words: int, p
                                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["digest", "least", "size", "tokens"])
 
     rows = docs.select("text").mapInArrow(run, "digest binary, least long, size long, tokens array<long>")
-    return staged(_group(large, rows).select("group", "size", F.explode("tokens").alias("token")), "token-groups")
+    return staged(_group(large, rows).select("group", F.xxhash64("digest").alias("set"), "size", F.explode("tokens").alias("token")), "token-groups")
 
 
-def open_groups(cells: DataFrame, percent: int) -> DataFrame:
+def shared_tokens(cells: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The sets (set, group) that share enough of their first tokens with others to have
+    a similar one, and their tokens (token, group, n, low, high): ``n`` sets of the group
+    have the token, with sizes from ``low`` to ``high``."""
+    shared = cells.groupBy("token").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b").select("token")
+    hits = staged(cells.join(staged(shared, "shared-tokens"), "token", "left_semi").distinct(), "shared-cells")
+    # the other set may be smaller, and then fewer tokens will do
+    able = hits.groupBy("set", "group", "size").agg(F.count("*").alias("n")).where(_enough(F.col("n"), F.ceil(F.col("size") * percent / 100), percent))
+    able = staged(able.select("set", "group"), "sharing-sets")
+    cells = hits.join(able.select("set"), "set", "left_semi").groupBy("token", "group").agg(
+        F.count("*").alias("n"), F.min("size").alias("low"), F.max("size").alias("high"))
+    return able, staged(cells, "group-tokens")
+
+
+def _enough(n, size, percent: int):
+    return n >= F.least(F.ceil(size * percent / 100), 4 + F.floor(size / 32))
+
+
+def nearest_groups(able: DataFrame, cells: DataFrame) -> DataFrame:
+    """(group, a, b): each group meets the one that leads most of its tokens. A token is
+    led by the group in which most sets have it. Group ``a`` meets its followers in
+    parts ``b`` of bounded size, so that a large family costs no more than its size."""
+    leads = cells.groupBy("token").agg(F.max(F.struct("n", "group")).alias("lead")).select("token", F.col("lead.group").alias("a"))
+    votes = cells.join(leads, "token").groupBy("group", "a").agg(F.count("*").alias("n"))
+    chosen = votes.groupBy("group").agg(F.max(F.struct("n", "a")).alias("best")).select("group", F.col("best.a").alias("a"))
+    chosen = staged(chosen.join(able.groupBy("group").agg(F.count("*").alias("n")), "group"), "nearest-groups")
+    parts = chosen.groupBy("a").agg(F.ceil(F.sum("n") / GROUP_MEMBERS).alias("parts"))
+    followers = chosen.join(parts, "a").select("group", "a", F.pmod(F.xxhash64("group"), "parts").alias("b"))
+    return staged(followers.unionByName(followers.select(F.col("a").alias("group"), "a", "b")).distinct(), "first-meetings")
+
+
+def other_groups(cells: DataFrame, whole: DataFrame, met: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of groups, a before b, whose unions share as many first
-    tokens as similar sets of theirs would, and that could hold sets of similar size."""
-    shared = cells.groupBy("token").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("token")
-    hits = staged(cells.join(staged(shared, "shared-tokens"), "token", "left_semi")
-                  .groupBy("token", "group").agg(F.min("size").alias("low"), F.max("size").alias("high")), "group-tokens")
-    enough = lambda n, size: n >= F.least(F.ceil(size * percent / 100), 4 + F.floor(size / 32))
-    # most groups share too few tokens with all others together
-    able = hits.groupBy("group").agg(F.count("*").alias("n"), F.min("low").alias("least")).where(enough(F.col("n"), F.col("least"))).select("group")
-    hits = hits.join(staged(able, "sharing-groups"), "group", "left_semi")
-    a, b = (hits.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "low", "high"))) for side in "ab")
-    return (a.join(b, "token").where("group_a < group_b").groupBy(F.col("group_a").alias("a"), F.col("group_b").alias("b")).agg(
+    tokens as similar sets of theirs would, and that could hold sets of similar size.
+    Pairs in ``met`` and those inside one component, as ``whole`` tells, are left out."""
+    cells = staged(cells.drop("n").join(whole, "group", "left"), "labelled-tokens")
+    label = F.coalesce("component", F.col("group").cast("string").cast("binary"))
+    open_ = cells.groupBy("token").agg(F.min(label).alias("x"), F.max(label).alias("y")).where("x < y").select("token")
+    cells = cells.join(open_, "token", "left_semi")
+    a, b = (cells.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "low", "high", "component"))) for side in "ab")
+    return (a.join(b, "token").where("group_a < group_b AND coalesce(component_a <> component_b, true)")
+            .groupBy(F.col("group_a").alias("a"), F.col("group_b").alias("b")).agg(
                 F.count("*").alias("n"), *(F.min(f"low_{x}").alias(f"low_{x}") for x in "ab"), *(F.max(f"high_{x}").alias(f"high_{x}") for x in "ab"))
-            .where(enough(F.col("n"), F.least("low_a", "low_b")))
+            .where(_enough(F.col("n"), F.least("low_a", "low_b"), percent))
             .where((100 * F.col("high_a") >= percent * F.col("low_b")) & (100 * F.col("high_b") >= percent * F.col("low_a")))
+            .join(met.select(F.least("group", "a").alias("a"), F.greatest("group", "a").alias("b")).distinct(), ["a", "b"], "left_anti")
             .select("a", "b"))
 
 
@@ -231,29 +267,46 @@ def compare_groups(sets: list[np.ndarray], first: np.ndarray, percent: int) -> l
     return links
 
 
-def similar_classes(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (u, v) between set digests, found by opening the given pairs of groups."""
-    opened = pairs.select(F.explode(F.array(F.struct("a", "b", F.col("a").alias("group")), F.struct("a", "b", F.col("b").alias("group")))).alias("p")).select("p.*")
-    # one text for each class of an opened group; ids keep copies from meeting in one task
-    wanted = staged(classes.join(opened.select("group").distinct(), "group", "left_semi")
-                    .select("digest", "group", "text_hash", F.coalesce("doc_id", F.lit(-1)).alias("_id")), "opened-classes")
-    names = ["digest", "group", "tokens"]
+def _sieve(hashes: DataFrame) -> np.ndarray:
+    """A bit for each of the hashes, in a table of fixed size."""
+    at = F.pmod(hashes.columns[0], F.lit(SIEVE)) + 1
+    rows = hashes.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).toArrow()
+    bits = np.zeros((SIEVE >> 15, 1 << 12), np.uint8)
+    for bucket, value in zip(rows.column("bucket").to_pylist(), rows.column("bits")):
+        bits[bucket - 1] = np.frombuffer(value.as_py(), np.uint8)
+    return bits.ravel()
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            tokens = [np.unique(shingles(word_hashes(text), words)).tobytes() for text in texts(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("group"), pa.array(tokens, pa.binary())], names)
 
-    members = staged(docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"), F.xxhash64("text").alias("text_hash"), "text")
-                     .join(wanted.hint("merge"), ["text_hash", "_id"]).select("digest", "group", "text")
-                     .mapInArrow(hashed, "digest binary, group long, tokens binary"), "opened-sets")
+def class_texts(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """(digest, group, text): one text for each class. Most other texts are left out before the join."""
+    wanted = staged(classes.select("digest", "group", "text_hash", F.coalesce("doc_id", F.lit(-1)).alias("_id")), "opened-classes")
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(wanted.select("text_hash")))
 
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("text_hash").to_numpy() % SIEVE
+            yield batch.filter(pa.array((sieve.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"), F.xxhash64("text").alias("text_hash"), "text")
+    # ids keep copies from meeting in one task
+    return staged(rows.mapInArrow(sift, rows.schema).join(wanted.hint("merge"), ["text_hash", "_id"]).select("digest", "group", "text"), "opened-texts")
+
+
+def similar_classes(members: DataFrame, meetings: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (u, v) between set digests. Groups with equal (a, b) in ``meetings`` meet: those
+    that are ``first`` are compared with the others, or with each other if all are."""
     def compare(table: pa.Table) -> pa.Table:
-        digests, tokens = table.column("digest").to_pylist(), [np.frombuffer(t, np.uint64) for t in table.column("tokens").to_pylist()]
-        links = compare_groups(tokens, table.column("group").to_numpy() == table.column("a")[0].as_py(), percent)
+        digests, tokens = table.column("digest").to_pylist(), [np.unique(shingles(word_hashes(text), words)) for text in texts(table)]
+        links = compare_groups(tokens, table.column("first").to_numpy(), percent)
         return pa.table({"u": pa.array([digests[i] for i, _ in links], pa.binary()), "v": pa.array([digests[j] for _, j in links], pa.binary())})
 
-    return opened.distinct().join(members, "group").groupBy("a", "b").applyInArrow(compare, "u binary, v binary")
+    return staged(meetings.join(members, "group").groupBy("a", "b").applyInArrow(compare, "u binary, v binary"), "set-links")
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(id, component) of all linked set digests."""
+    nodes = links.select(F.col("u").alias("id")).unionByName(links.select(F.col("v").alias("id"))).distinct()
+    return staged(connected_components(nodes, links), "set-components")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -267,14 +320,22 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     classes = staged(each.select("digest", "least", "copies", "one.doc_id", "one.text_hash"), "set-classes")
     large = staged(classes.groupBy("least").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("parts")).where("parts > 1"), "large-groups")
     classes = _group(large, classes)
-    between = open_groups(matrix(docs, large, frequencies(sets), words, percent), percent)
-    within = classes.groupBy(F.col("group").alias("a")).agg(F.count("*").alias("n")).where("n > 1").select("a", F.col("a").alias("b"))
-    links = staged(similar_classes(docs, classes, staged(between.unionByName(within), "opened-groups"), words, percent), "set-links")
-    nodes = links.select(F.col("u").alias("id")).unionByName(links.select(F.col("v").alias("id"))).distinct()
-    linked = connected_components(nodes, links).join(classes.select(F.col("digest").alias("id"), "doc_id"), "id")
+    able, cells = shared_tokens(matrix(docs, large, frequencies(sets), words, percent), percent)
+    members = class_texts(docs, classes.withColumn("set", F.xxhash64("digest")).join(able.select("set"), "set", "left_semi"))
+
+    met = nearest_groups(able, cells)
+    links = similar_classes(members, met.withColumn("first", F.lit(True)), words, percent)
+    found = members.select("digest", "group").join(components(links).withColumnRenamed("id", "digest"), "digest", "left")
+    label = F.coalesce("component", "digest")
+    whole = found.groupBy("group").agg(F.min(label).alias("component"), F.max(label).alias("_last")).where("component = _last").drop("_last")
+    pairs = staged(other_groups(cells, whole, met, percent), "other-meetings")
+    sides = F.array(*(F.struct(F.col(x).alias("group"), F.lit(x == "a").alias("first")) for x in "ab"))
+    links = links.unionByName(similar_classes(members, pairs.select("a", "b", F.inline(sides)), words, percent))
+
+    linked = components(links).join(classes.select(F.col("digest").alias("id"), "doc_id"), "id")
     least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = linked.join(least, "component").select(F.col("id").alias("digest"), "component_id").unionByName(
-        classes.where("copies > 1").join(nodes.withColumnRenamed("id", "digest"), "digest", "left_anti").select("digest", F.col("doc_id").alias("component_id")))
+        classes.where("copies > 1").join(linked.select(F.col("id").alias("digest")), "digest", "left_anti").select("digest", F.col("doc_id").alias("component_id")))
     return (sets.where("counts IS NULL").join(staged(labels, "set-labels"), "digest", "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 

@@ -64,3 +64,25 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 2, 4, None]
     assert jaccard_join.one_of_each(docs.limit(0)).count() == 0
+
+
+def test_a_family_of_edited_copies_meets_in_proportion_to_its_size(spark, monkeypatch):
+    """Invented copies of one text, each with words of its own: they fall into many groups."""
+    rnd = random.Random(4)
+    base = [f"w{i}" for i in range(80)]
+    rows = []
+    for i in range(160):
+        copy = list(base)
+        copy[rnd.randrange(80)] = f"own{i}"
+        rows.append((i, " ".join(copy)))
+    met = []
+    compare = jaccard_join.similar_classes
+
+    def counted(members, meetings, *rest):
+        met.append(meetings.count())
+        return compare(members, meetings, *rest)
+
+    monkeypatch.setattr(jaccard_join, "similar_classes", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.similar_documents(docs).collect()} == {0}
+    assert sum(met) <= 2 * len(rows)
