@@ -14,9 +14,10 @@ a query only if the query's overlap with that union could still suffice.
    that differ hardly ever meet. They are the matrix: tokens by groups.
 3. Sets that share too few of these tokens with all others are done. The rest
    are opened in two rounds. First each group meets the one that leads most of
-   its tokens, which links families of near copies at a cost that grows with
-   their size. Then groups whose unions share enough tokens meet in pairs,
-   except for pairs that the first round has connected.
+   its tokens, and the groups with the same leader form a few packs, which links
+   families of near copies. Then packs whose unions share enough tokens meet in
+   pairs, except for pairs that the first round has connected. As a family has
+   few packs, it is moved a few times, however many of its members stay apart.
 4. Where groups meet, queries below the overlap bound are left out, and the
    others are compared exactly. Only links that connect something new go out.
 5. Connected components over the classes give every document its group.
@@ -37,6 +38,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..operators.components import connected_components
 from .common import slices, staged, texts
@@ -46,6 +48,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SLOTS = 1 << 18
 SLOT = np.uint64(SLOTS - 1)
 GROUP_MEMBERS = 256
+#: Packs of a family: more only where one would hold over this many tokens.
+FAMILY_PACKS, PACK_TOKENS = 8, 1 << 20
 #: Bits that tell, by hash, which texts are opened: 8 MB.
 SIEVE = 1 << 26
 
@@ -158,14 +162,14 @@ def _group(large: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(large, "least", "left").withColumn("group", F.xxhash64("least", part)).drop("parts")
 
 
-def matrix(docs: DataFrame, large: DataFrame, common: Frequencies, words: int, percent: int) -> DataFrame:
-    """(token, group, set, size) for the first tokens of every set."""
+def matrix(docs: DataFrame, common: Frequencies, words: int, percent: int) -> DataFrame:
+    """(token, set, size) for the first tokens of every set, once or more."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for batch in slices(batches, 256):
-            digests, least, sizes, first = [], [], [], []
+            digests, sizes, first = [], [], []
             for text in texts(batch):
                 hashes = word_hashes(text)
                 tokens, at = np.unique(shingles(hashes, words), return_index=True)
@@ -177,28 +181,30 @@ def matrix(docs: DataFrame, large: DataFrame, common: Frequencies, words: int, p
                 chosen = first_tokens(tokens, shared.value.order(tokens, hashes, at, words), percent)
                 first.append(chosen)
                 digests.append(digest)
-                least.append(int(tokens[0] >> np.uint64(1)))
                 sizes.append(len(tokens))
             if first:
                 ends = np.cumsum([0, *map(len, first)])
                 values = pa.array(np.concatenate(first).view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(least, pa.int64()), pa.array(sizes, pa.int64()),
-                                                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["digest", "least", "size", "tokens"])
-
-    rows = docs.select("text").mapInArrow(run, "digest binary, least long, size long, tokens array<long>")
-    return staged(_group(large, rows).select("group", F.xxhash64("digest").alias("set"), "size", F.explode("tokens").alias("token")), "token-groups")
-
-
-def shared_tokens(cells: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The sets (set, group) that share enough of their first tokens with others to have
-    a similar one, and their tokens (token, group, n, low, high): ``n`` sets of the group
-    have the token, with sizes from ``low`` to ``high``."""
-    shared = cells.groupBy("token").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b").select("token")
-    hits = staged(cells.join(staged(shared, "shared-tokens"), "token", "left_semi").distinct(), "shared-cells")
+                yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()),
+                                                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["digest", "size", "tokens"])
+
+    rows = docs.select("text").mapInArrow(run, "digest binary, size long, tokens array<long>")
+    return rows.select(F.xxhash64("digest").alias("set"), "size", F.explode("tokens").alias("token"))
+
+
+def shared_tokens(cells: DataFrame, groups: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The sets (set, group, size) that share enough of their first tokens with others to
+    have a similar one, and their tokens (token, group, n, low, high): ``n`` sets of the
+    group have the token, with sizes from ``low`` to ``high``. ``groups`` has each set's group."""
+    # the tokens are by far the largest table: they are moved once
+    each = cells.repartition("token").groupBy("token", "set").agg(F.first("size").alias("size"))
+    token = Window.partitionBy("token")
+    shared = each.select("*", F.min("set").over(token).alias("_a"), F.max("set").over(token).alias("_b")).where("_a < _b")
+    hits = staged(shared.drop("_a", "_b"), "shared-cells")
     # the other set may be smaller, and then fewer tokens will do
-    able = hits.groupBy("set", "group", "size").agg(F.count("*").alias("n")).where(_enough(F.col("n"), F.ceil(F.col("size") * percent / 100), percent))
-    able = staged(able.select("set", "group"), "sharing-sets")
-    cells = hits.join(able.select("set"), "set", "left_semi").groupBy("token", "group").agg(
+    able = hits.groupBy("set", "size").agg(F.count("*").alias("n")).where(_enough(F.col("n"), F.ceil(F.col("size") * percent / 100), percent))
+    able = staged(able.join(groups, "set").select("set", "group", "size"), "sharing-sets")
+    cells = hits.join(able.select("set", "group"), "set").groupBy("token", "group").agg(
         F.count("*").alias("n"), F.min("size").alias("low"), F.max("size").alias("high"))
     return able, staged(cells, "group-tokens")
 
@@ -208,33 +214,34 @@ def _enough(n, size, percent: int):
 
 
 def nearest_groups(able: DataFrame, cells: DataFrame) -> DataFrame:
-    """(group, a, b): each group meets the one that leads most of its tokens. A token is
-    led by the group in which most sets have it. Group ``a`` meets its followers in
-    parts ``b`` of bounded size, so that a large family costs no more than its size."""
-    leads = cells.groupBy("token").agg(F.max(F.struct("n", "group")).alias("lead")).select("token", F.col("lead.group").alias("a"))
-    votes = cells.join(leads, "token").groupBy("group", "a").agg(F.count("*").alias("n"))
+    """(group, a, b): each group goes to pack ``b`` of the group ``a`` that leads most of
+    its tokens. Of the groups that have a token, the one with most sets leads it, so
+    that a family has few leaders."""
+    sets = able.groupBy("group").agg(F.count("*").alias("sets"), F.sum("size").alias("tokens"))
+    cells = cells.join(sets, "group").select("token", "group", "sets")
+    leads = cells.groupBy("token").agg(F.max(F.struct("sets", "group")).alias("lead"), F.count("*").alias("n")).where("n > 1")
+    votes = cells.join(leads.select("token", F.col("lead.group").alias("a")), "token").groupBy("group", "a").agg(F.count("*").alias("n"))
     chosen = votes.groupBy("group").agg(F.max(F.struct("n", "a")).alias("best")).select("group", F.col("best.a").alias("a"))
-    chosen = staged(chosen.join(able.groupBy("group").agg(F.count("*").alias("n")), "group"), "nearest-groups")
-    parts = chosen.groupBy("a").agg(F.ceil(F.sum("n") / GROUP_MEMBERS).alias("parts"))
-    followers = chosen.join(parts, "a").select("group", "a", F.pmod(F.xxhash64("group"), "parts").alias("b"))
-    return staged(followers.unionByName(followers.select(F.col("a").alias("group"), "a", "b")).distinct(), "first-meetings")
+    chosen = staged(sets.join(chosen, "group", "left").withColumn("a", F.coalesce("a", "group")), "nearest-groups")
+    packs = F.greatest(F.least(F.ceil(F.sum("sets") / GROUP_MEMBERS), F.lit(FAMILY_PACKS)), F.ceil(F.sum("tokens") / PACK_TOKENS))
+    return staged(chosen.join(chosen.groupBy("a").agg(packs.alias("packs")), "a").select("group", "a", F.pmod(F.xxhash64("group"), "packs").alias("b")), "packs")
 
 
-def other_groups(cells: DataFrame, whole: DataFrame, met: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of groups, a before b, whose unions share as many first
+def other_packs(cells: DataFrame, packs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of packs, a before b, whose unions share as many first
     tokens as similar sets of theirs would, and that could hold sets of similar size.
-    Pairs in ``met`` and those inside one component, as ``whole`` tells, are left out."""
-    cells = staged(cells.drop("n").join(whole, "group", "left"), "labelled-tokens")
-    label = F.coalesce("component", F.col("group").cast("string").cast("binary"))
+    Pairs inside one component are left out; ``whole`` has the packs that lie in one."""
+    cells = cells.join(packs, "group").groupBy("token", "pack").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    cells = staged(cells.join(whole, "pack", "left"), "labelled-tokens")
+    label = F.coalesce("component", "pack")
     open_ = cells.groupBy("token").agg(F.min(label).alias("x"), F.max(label).alias("y")).where("x < y").select("token")
     cells = cells.join(open_, "token", "left_semi")
-    a, b = (cells.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("group", "low", "high", "component"))) for side in "ab")
-    return (a.join(b, "token").where("group_a < group_b AND coalesce(component_a <> component_b, true)")
-            .groupBy(F.col("group_a").alias("a"), F.col("group_b").alias("b")).agg(
+    a, b = (cells.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("pack", "low", "high", "component"))) for side in "ab")
+    return (a.join(b, "token").where("pack_a < pack_b AND coalesce(component_a <> component_b, true)")
+            .groupBy(F.col("pack_a").alias("a"), F.col("pack_b").alias("b")).agg(
                 F.count("*").alias("n"), *(F.min(f"low_{x}").alias(f"low_{x}") for x in "ab"), *(F.max(f"high_{x}").alias(f"high_{x}") for x in "ab"))
             .where(_enough(F.col("n"), F.least("low_a", "low_b"), percent))
             .where((100 * F.col("high_a") >= percent * F.col("low_b")) & (100 * F.col("high_b") >= percent * F.col("low_a")))
-            .join(met.select(F.least("group", "a").alias("a"), F.greatest("group", "a").alias("b")).distinct(), ["a", "b"], "left_anti")
             .select("a", "b"))
 
 
@@ -293,18 +300,23 @@ def class_texts(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def similar_classes(members: DataFrame, meetings: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (u, v) between set digests. Groups with equal (a, b) in ``meetings`` meet: those
-    that are ``first`` are compared with the others, or with each other if all are."""
-    def compare(table: pa.Table) -> pa.Table:
+    """Links (a, b, u, v, whole) between set digests. Groups with equal (a, b) in ``meetings``
+    meet: those that are ``first`` are compared with the others, or with each other if all
+    are. ``whole`` tells that the meeting's links connect all of its sets."""
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         digests, tokens = table.column("digest").to_pylist(), [np.unique(shingles(word_hashes(text), words)) for text in texts(table)]
         links = compare_groups(tokens, table.column("first").to_numpy(), percent)
-        return pa.table({"u": pa.array([digests[i] for i, _ in links], pa.binary()), "v": pa.array([digests[j] for _, j in links], pa.binary())})
+        a, b, whole = (pa.array([x] * len(links), kind) for x, kind in (
+            (key[0].as_py(), pa.int64()), (key[1].as_py(), pa.int64()), (len(links) == len(digests) - 1, pa.bool_())))
+        u, v = (pa.array([digests[link[side]] for link in links], pa.binary()) for side in (0, 1))
+        return pa.table({"a": a, "b": b, "u": u, "v": v, "whole": whole})
 
-    return staged(meetings.join(members, "group").groupBy("a", "b").applyInArrow(compare, "u binary, v binary"), "set-links")
+    return staged(meetings.join(members, "group").groupBy("a", "b").applyInArrow(compare, "a long, b long, u binary, v binary, whole boolean"), "set-links")
 
 
 def components(links: DataFrame) -> DataFrame:
     """(id, component) of all linked set digests."""
+    links = links.select("u", "v")
     nodes = links.select(F.col("u").alias("id")).unionByName(links.select(F.col("v").alias("id"))).distinct()
     return staged(connected_components(nodes, links), "set-components")
 
@@ -320,17 +332,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     classes = staged(each.select("digest", "least", "copies", "one.doc_id", "one.text_hash"), "set-classes")
     large = staged(classes.groupBy("least").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("parts")).where("parts > 1"), "large-groups")
     classes = _group(large, classes)
-    able, cells = shared_tokens(matrix(docs, large, frequencies(sets), words, percent), percent)
+    groups = classes.select(F.xxhash64("digest").alias("set"), "group")
+    able, cells = shared_tokens(matrix(docs, frequencies(sets), words, percent), groups, percent)
     members = class_texts(docs, classes.withColumn("set", F.xxhash64("digest")).join(able.select("set"), "set", "left_semi"))
 
-    met = nearest_groups(able, cells)
-    links = similar_classes(members, met.withColumn("first", F.lit(True)), words, percent)
-    found = members.select("digest", "group").join(components(links).withColumnRenamed("id", "digest"), "digest", "left")
-    label = F.coalesce("component", "digest")
-    whole = found.groupBy("group").agg(F.min(label).alias("component"), F.max(label).alias("_last")).where("component = _last").drop("_last")
-    pairs = staged(other_groups(cells, whole, met, percent), "other-meetings")
-    sides = F.array(*(F.struct(F.col(x).alias("group"), F.lit(x == "a").alias("first")) for x in "ab"))
-    links = links.unionByName(similar_classes(members, pairs.select("a", "b", F.inline(sides)), words, percent))
+    nearest = nearest_groups(able, cells)
+    leaders = nearest.select(F.col("a").alias("group"), "a", "b")
+    links = similar_classes(members, nearest.unionByName(leaders).distinct().withColumn("first", F.lit(True)), words, percent)
+    packs = nearest.select("group", F.xxhash64("a", "b").alias("pack"))
+    # packs with the same leader have its sets in common
+    whole = links.where("whole").select(F.xxhash64("a", "b").alias("pack"), F.col("a").alias("component")).distinct()
+    pairs = staged(other_packs(cells, packs, whole, percent), "other-meetings")
+    sides = F.array(*(F.struct(F.col(x).alias("pack"), F.lit(x == "a").alias("first")) for x in "ab"))
+    meetings = pairs.select("a", "b", F.inline(sides)).join(packs, "pack").select("group", "a", "b", "first")
+    links = links.unionByName(similar_classes(members, meetings, words, percent))
 
     linked = components(links).join(classes.select(F.col("digest").alias("id"), "doc_id"), "id")
     least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -86,3 +86,28 @@ def test_a_family_of_edited_copies_meets_in_proportion_to_its_size(spark, monkey
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.component_id for r in jaccard_join.similar_documents(docs).collect()} == {0}
     assert sum(met) <= 2 * len(rows)
+
+
+def test_a_family_whose_members_stay_apart_is_moved_a_few_times(spark, monkeypatch):
+    """Invented copies of one text, half of them edited too much to be similar to others."""
+    monkeypatch.setattr(jaccard_join, "GROUP_MEMBERS", 4)
+    rnd = random.Random(6)
+    base = [f"w{i}" for i in range(80)]
+    rows = []
+    for i in range(240):
+        copy = list(base)
+        for at in rnd.sample(range(80), 1 + i % 2 * 2):
+            copy[at] = f"own{i}-{at}"
+        rows.append((i, " ".join(copy)))
+    moved = []
+    compare = jaccard_join.similar_classes
+
+    def counted(members, meetings, *rest):
+        moved.append(meetings.join(members, "group").count())
+        return compare(members, meetings, *rest)
+
+    monkeypatch.setattr(jaccard_join, "similar_classes", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in jaccard_join.similar_documents(docs).collect()]
+    assert sorted(got) == sorted(brute_force(rows, 5, 80))
+    assert sum(moved) <= 12 * len(rows)
