@@ -7,6 +7,8 @@ import re
 
 import pytest
 
+from tessera.operators import overlay
+from tessera.operators.partitioning import work_partitions
 from tessera.plans import features, layers, listing, raster, soil, uk
 
 JOBS = [
@@ -44,3 +46,12 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
     for f in ("EqualTo(variable,precip)", "GreaterThanOrEqual(band,1)", "LessThanOrEqual(band,9)"):
         assert f in pushed
     assert "path:string" not in " ".join(re.findall(r"ReadSchema: [^\n]*", plan))
+
+
+def test_overlay_is_spread_and_its_chips_are_not_broadcast(spark, small_dir, monkeypatch):
+    cut, steps = overlay.cut_lineage, []
+    monkeypatch.setattr(overlay, "cut_lineage", lambda df: steps.append((df, cut(df))) or steps[-1][1])
+    uk.warning_area_flood_history(spark, small_dir)
+    asked, compared = steps[-1]
+    assert "FlatMapGroupsInPandas" in _plan(asked) and "BroadcastHashJoin" not in _plan(asked)
+    assert compared.rdd.getNumPartitions() == work_partitions(compared)
