@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from .pairs import close_segments
+from .pairs import CHUNK, close_segments
 
 
 def _edges(polys: list) -> tuple[np.ndarray, np.ndarray]:
@@ -55,31 +55,18 @@ def union_area(polys: list) -> float:
     if not len(s):
         return 0.0
     xs = np.unique(np.concatenate([s[:, 0], s[:, 2], _crossing_xs(s)]))
-    total = 0.0
-    x0 = np.minimum(s[:, 0], s[:, 2])
-    x1 = np.maximum(s[:, 0], s[:, 2])
-    for xa, xb in zip(xs[:-1], xs[1:]):
-        xm = 0.5 * (xa + xb)
-        m = (x0 < xm) & (x1 > xm)
-        if not m.any():
-            continue
-        e = s[m]
-        ys = e[:, 1] + (xm - e[:, 0]) * (e[:, 3] - e[:, 1]) / (e[:, 2] - e[:, 0])
-        own = owner[m]
-        intervals = []
-        for k in np.unique(own):
-            yk = np.sort(ys[own == k])
-            intervals.extend(zip(yk[0::2], yk[1::2]))
-        if not intervals:
-            continue
-        intervals.sort()
-        covered, cur_a, cur_b = 0.0, intervals[0][0], intervals[0][1]
-        for a, b in intervals[1:]:
-            if a > cur_b:
-                covered += cur_b - cur_a
-                cur_a, cur_b = a, b
-            else:
-                cur_b = max(cur_b, b)
-        covered += cur_b - cur_a
-        total += covered * (xb - xa)
+    s = np.where((s[:, 0] < s[:, 2])[:, None], s, s[:, [2, 3, 0, 1]])
+    slope = (s[:, 3] - s[:, 1]) / (s[:, 2] - s[:, 0])
+    middle, width = (xs[:-1] + xs[1:]) / 2, np.diff(xs)
+    total, many = 0.0, max(1, CHUNK // len(s))
+    for at in range(0, len(middle), many):
+        m = middle[at:at + many, None]
+        slab, e = np.nonzero((s[:, 0] < m) & (s[:, 2] > m))
+        y = s[e, 1] + (m[slab, 0] - s[e, 0]) * slope[e]
+        # up a slab's middle line, each polygon is entered and left in turn
+        order = np.lexsort((y, owner[e], slab))
+        slab, y, step = slab[order], y[order], np.where(np.arange(len(order)) % 2, -1, 1)
+        order = np.lexsort((y, slab))
+        inside = np.cumsum(step[order])[:-1] > 0
+        total += (np.diff(y[order]) * width[at + slab[order][:-1]])[inside].sum()
     return float(total)

@@ -113,7 +113,8 @@ def union_layer_chips(spark: SparkSession, data_dir: str, layers: dict, resoluti
         grade = F.col("alc_grade") if name == "land_grades" else F.lit(None).cast("string")
         df = df.select(F.lit(tag).alias("_layer"), "fid", "geom_0", grade.alias("alc_grade"))
         raw = df if raw is None else raw.unionByName(df)
-    rows = spread(raw, "_layer", "fid").groupBy("_layer", "fid").agg(
+    # by fid alone: with one layer, Spark drops the constant and would shuffle again, into few tasks
+    rows = spread(raw, "fid").groupBy("_layer", "fid").agg(
         F.count(F.lit(1)).alias("copies"), F.first("geom_0").alias("geom_0"), F.first("alc_grade").alias("alc_grade"))
     return tessellate_bng(rows, "geom_0", resolution, ["_layer", "fid", "alc_grade", "copies"],
                           with_wkb=with_wkb, spread=False)
@@ -340,13 +341,15 @@ def union_cover(chips: DataFrame, resolution: int) -> DataFrame:
     a square crowded with shapes over many groups.
     """
     w = float(10 ** (6 - resolution))
+    chips = cut_lineage(chips)  # read three times, as are the finer ones
     simple, crowded = _cover_areas(chips, w)
     again = (chips.join(crowded, ["layer", "ix", "iy"], "left_semi")
              .select("layer", "fid", F.col("ix").alias("_pix"), F.col("iy").alias("_piy"), "wkb"))
-    sub = tessellate_bng(again, "wkb", resolution + 1, ["layer", "fid", "_pix", "_piy"],
-                         with_wkb=True, validate=False).drop("_pix", "_piy")
+    sub = cut_lineage(tessellate_bng(again, "wkb", resolution + 1, ["layer", "fid", "_pix", "_piy"],
+                                     with_wkb=True, validate=False).drop("_pix", "_piy"))
     sub_simple, sub_crowded = _cover_areas(sub, w / 10.0)
-    unions = (sub.join(sub_crowded, ["layer", "ix", "iy"], "left_semi").select("layer", "ix", "iy", "wkb")
+    # few bytes, much work: small shuffles would be merged into few tasks. Other keys than the join's, or Spark reuses its shuffle
+    unions = (spread(sub.join(sub_crowded, ["layer", "ix", "iy"], "left_semi").select("layer", "ix", "iy", "wkb"), "ix", "iy")
               .groupBy("layer", "ix", "iy").applyInPandas(_union_area_udf(),
                                                            "ix long, iy long, layer string, area double"))
     fine = sub_simple.unionByName(unions).select(

@@ -55,3 +55,8 @@ def test_overlay_is_spread_and_its_chips_are_not_broadcast(spark, small_dir, mon
     asked, compared = steps[-1]
     assert "FlatMapGroupsInPandas" in _plan(asked) and "BroadcastHashJoin" not in _plan(asked)
     assert compared.rdd.getNumPartitions() == work_partitions(compared)
+
+
+def test_unions_of_crowded_squares_are_spread(spark, small_dir):
+    plan = _plan(uk.uk_cell_grade_cover(spark, small_dir))
+    assert re.search(r"hashpartitioning\(ix#\w+, iy#\w+, \d+\), REPARTITION_BY_NUM", plan)
