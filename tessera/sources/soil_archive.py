@@ -40,6 +40,8 @@ from .shapefile import _dbf, _read_dbf
 
 POLYGON, NULL_SHAPE = 5, 0
 LAYERS = ("mupolygon", "component", "comonth")
+#: Rows that a reader holds as a frame at a time.
+ROWS = 10_000
 
 
 def _polygon_record(g) -> bytes:
@@ -159,26 +161,23 @@ def _read_polygons(b: bytes) -> list:
 
 def _reader(layer: str, names: list[str]):
     def run(batches):
-        for pdf in batches:
-            frames = []
-            for path in pdf["path"]:
-                local = path.replace("file:", "")
-                with zipfile.ZipFile(local) as z:
-                    members = set(z.namelist())
-                    if f"{layer}.dbf" not in members:
-                        continue
-                    cols, rows = _read_dbf(z.read(f"{layer}.dbf"))
-                    geoms = _read_polygons(z.read(f"{layer}.shp")) if layer == "mupolygon" else None
-                keep = [i for i, r in enumerate(rows) if r is not None]
-                f = pd.DataFrame([[None if v is None else json.loads(str(v)) for v in rows[i]] for i in keep],
+        for path in (path for pdf in batches for path in pdf["path"]):
+            local = path.replace("file:", "")
+            with zipfile.ZipFile(local) as z:
+                if f"{layer}.dbf" not in z.namelist():
+                    continue
+                cols, rows = _read_dbf(z.read(f"{layer}.dbf"))
+                geoms = _read_polygons(z.read(f"{layer}.shp")) if layer == "mupolygon" else None
+            keep = [i for i, r in enumerate(rows) if r is not None]
+            for at in range(0, len(keep), ROWS):
+                some = keep[at:at + ROWS]
+                f = pd.DataFrame([[None if v is None else json.loads(str(v)) for v in rows[i]] for i in some],
                                  columns=cols, dtype=object)
                 f = f.reindex(columns=[n[:10] for n in names])
                 f.columns = names
                 f.insert(0, "archive", os.path.basename(local))
-                f["geom_wkb"] = [geoms[i] for i in keep] if geoms is not None else None
-                frames.append(f)
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
+                f["geom_wkb"] = [geoms[i] for i in some] if geoms is not None else None
+                yield f
     return run
 
 

@@ -165,3 +165,16 @@ def test_feature_collection_split_by_byte_ranges(spark, tmp_dir):
     a = sorted(map(tuple, read_geojson(spark, f"{tmp_dir}/layer.geojson").select("fid", "geom_0").collect()))
     b = sorted(map(tuple, read_geojson_collections(spark, tmp_dir).select("fid", "geom_0").collect()))
     assert a == b and len(b) == 30
+
+
+def test_soil_archive_reader_holds_few_rows_at_a_time(tmp_dir, monkeypatch):
+    import pandas as pd
+
+    from tessera.sources import soil_archive
+
+    rows = pd.DataFrame({"area": "NY001", "layer": "comonth", "payload": [f'{{"cokey": "{k}"}}' for k in range(5)]})
+    path = soil_archive._write_area(tmp_dir, [], [], ["cokey"])(rows)["archive"][0]
+    monkeypatch.setattr(soil_archive, "ROWS", 2)
+    frames = list(soil_archive._reader("comonth", ["cokey"])([pd.DataFrame({"path": [path, path]})]))
+    assert [len(f) for f in frames] == [2, 2, 1] * 2
+    assert [k for f in frames for k in f["cokey"]] == list("01234") * 2
