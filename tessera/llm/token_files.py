@@ -17,10 +17,13 @@ a hash of their text. Null texts count as empty and consist of the end id.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +36,30 @@ from .common import shared_folder, slices, staged, texts
 
 #: Words kept with their ids per Python worker; the cache starts anew when full.
 CACHED_WORDS = 1 << 19
+CACHED_PIECES = 1 << 17
 BATCH_SEQUENCES = 256
 
 
+def ascii_splitter(definition: str) -> Callable[[str], list[str]] | None:
+    """How a tokenizer cuts a word of printable ASCII characters into the pieces that its
+    model takes; None if its definition does more than lower-casing and one regular split.
+
+    Composing letters and merging blanks change nothing in such a word, and
+    printable ASCII bytes stand for themselves in a byte-level model."""
+    parts = json.loads(definition)
+    normal = (parts["normalizer"] or {}).get("normalizers", [])
+    steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if ([n["type"] for n in normal] != ["NFC", "Replace", "Lowercase"] or normal[1]["pattern"] != {"Regex": r"\s+"}
+            or [s["type"] for s in steps] != ["Split", "ByteLevel"] or steps[1]["add_prefix_space"] or steps[1]["use_regex"]
+            or (steps[0]["behavior"], steps[0]["invert"]) != ("Removed", True) or "Regex" not in steps[0]["pattern"]):
+        return None
+    pattern = steps[0]["pattern"]["Regex"].replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9")
+    if r"\p" in pattern or "(" in pattern:
+        return None
+    found = re.compile(pattern, re.ASCII).findall
+    return lambda word: found(word.lower())
+
+
 class WordEncoder:
     """A tokenizer whose tokens never reach across blanks, with recent words' ids.
 
@@ -48,6 +72,23 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        self.split = ascii_splitter(definition)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        model, width = self.tokenizer.model, self.kind.itemsize
+        self.piece = lru_cache(CACHED_PIECES)(lambda piece: b"".join(t.id.to_bytes(width, "little") for t in model.tokenize(piece)))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Find the ids of new words: the model alone is asked where nothing else changes the word."""
+        others = []
+        for word in words:
+            text = word.decode()
+            if self.split and text.isascii() and text.isprintable() and not any(token in text for token in self.added):
+                self.known[word] = b"".join(map(self.piece, self.split(text)))
+            else:
+                others.append((word, text))
+        if others:
+            for (word, _), found in zip(others, self.tokenizer.encode_batch_fast([text for _, text in others], add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, self.kind).tobytes()
 
     def encode(self, text: str) -> bytes:
         words = text.encode().split()  # bytes split at ASCII blanks only
@@ -57,8 +98,7 @@ class WordEncoder:
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
                 new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                known[word] = np.array(found.ids, self.kind).tobytes()
+            self._learn(new)
         return b"".join(map(known.__getitem__, words))
 
 

@@ -28,6 +28,23 @@ def test_words_are_encoded_as_whole_texts_are(path):
         assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == oracle.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_plain_words_need_only_the_model(path):
+    """Most words are new to a worker; printable ASCII ones skip the tokenizer's Unicode steps."""
+    with open(path, encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    whole, asked = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, words, **options):
+            asked.extend(words)
+            return whole.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Watched()
+    text = "Don't they'LL say: \"12.5%\" (x_y)!! a<|endoftext|>b \x1ethe \x7f naïve 'S's ''re " + " ".join(map(chr, range(33, 127)))
+    assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sorted(asked) == sorted(["a<|endoftext|>b", "\x1ethe", "\x7f", "naïve"])
+
+
 def test_files_hold_all_documents_in_order(spark, path, tmp_dir):
     oracle = Tokenizer.from_file(path)
     rows = [(i * 7 % 401, t, 0) for i, t in enumerate(made_up_texts())] + [(500, None, 0), (501, "long " * 30_000, 0), (501, "twice", 0), (None, "no id", 0)]
