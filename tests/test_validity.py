@@ -82,3 +82,37 @@ def test_parts_of_a_multi_polygon():
 
 def test_segments_of_a_ring():
     assert segments(box(0, 0, 1, 1)).tolist()[0] == [0, 0, 1, 0]
+
+
+def test_shapes_judged_together_get_the_reasons_of_single_ones(monkeypatch):
+    """Plain small polygons are settled in one go; the others are judged one by one."""
+    import numpy as np
+
+    from tessera.geometry import validity as V
+    from tessera.geometry.wkb import Geometry
+
+    def polygon(*points):
+        return Geometry("Polygon", [[np.array(points, dtype=float)]])
+
+    rnd = np.random.default_rng(3)
+    angles = np.linspace(0, 2 * np.pi, 9)
+    circles = [polygon(*np.round(np.column_stack([np.cos(angles), np.sin(angles)]) * r, 6)[[*range(8), 0]]) for r in range(1, 40)]
+    odd = [
+        polygon((0, 0), (2, 2), (2, 0), (0, 2), (0, 0)),  # crosses itself
+        polygon((0, 0), (4, 0), (4, 4), (2, 0), (0, 4), (0, 0)),  # touches its own side
+        polygon((0, 0), (4, 0), (2, 0), (2, 3), (0, 0)),  # runs back on itself
+        polygon((0, 0), (1, 0), (1, 0), (1, 1), (0, 0)),  # repeats a point, valid
+        polygon((0, 0), (1, 0), (1, 1), (0, 1)),  # not closed
+        polygon((0, 0), (np.nan, 0), (1, 1), (0, 0)),
+        Geometry("Polygon", []),
+        Geometry("LineString", [np.zeros((2, 2))]),
+    ]
+    scribbles = [polygon(*(p := rnd.integers(0, 5, (n, 2))), p[0]) for n in (3, 4, 5, 6) for _ in range(200)]
+    shapes = [*circles, *odd, *scribbles]
+    want = [V.geometry_reason(g) for g in shapes]
+    one_by_one = []
+    single = V.geometry_reason
+    monkeypatch.setattr(V, "geometry_reason", lambda g: one_by_one.append(g) or single(g))
+    assert V.geometry_reasons(shapes) == want
+    assert not any(g is c for g in one_by_one for c in circles)
+    assert {None, "invalid", "unclosed", "empty"} == set(want)
