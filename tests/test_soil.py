@@ -54,3 +54,9 @@ def test_unknown_split_is_rejected(spark, small_dir):
         pass
     else:
         raise AssertionError("an unknown split name must be rejected")
+
+
+def test_polygons_are_cut_once_per_job(spark, small_dir):
+    """Rows that several joins read are kept, so the finished plan cuts no shapes again."""
+    for job in (soil.target_neighbour_mean(spark, small_dir), soil.soil_flood_targets(spark, small_dir, "all", table=None)):
+        assert "ArrowEvalPython" not in job._jdf.queryExecution().toString()
